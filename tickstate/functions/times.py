@@ -53,7 +53,7 @@ def epoch_millis(ts: ColumnOrName | None = None, ntz: bool = False) -> Column:
     if ts is None:
         return F.unix_millis(F.current_timestamp())
     if ntz:
-        return F.timestampdiff("MILLISECOND", _ntz_epoch(), col(ts))
+        return F.timestamp_diff("MILLISECOND", _ntz_epoch(), col(ts))
     return F.unix_millis(col(ts))
 
 
@@ -82,4 +82,4 @@ def parse_state_time(text: ColumnOrName) -> Column:
         return F.substring(t, start, length).try_cast("int")
 
     parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(t.rlike(_STATE_TIME_PATTERN), F.timestampdiff("SECOND", _ntz_epoch(), parsed))
+    return F.when(t.rlike(_STATE_TIME_PATTERN), F.timestamp_diff("SECOND", _ntz_epoch(), parsed))

@@ -46,7 +46,8 @@ def shortest_decimal(c: ColumnOrName, max_digits: int = 17) -> Column:
     NaN and infinities are written as Java writes them.
     """
     c = col(c)
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c.cast("string")).otherwise(
+    special = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(special, c.cast("string")).otherwise(
         _shortest_first(c, max_digits)
     )
 
@@ -55,6 +56,6 @@ def _shortest_first(c: Column, max_digits: int) -> Column:
     branches = None
     for digits in range(1, max_digits + 1):
         text = F.format_string(f"%.{digits}f", c)
-        cond = text.cast("double") == c
+        cond = text.try_cast("double") == c
         branches = F.when(cond, text) if branches is None else branches.when(cond, text)
     return branches.otherwise(F.format_string(f"%.{max_digits}f", c))

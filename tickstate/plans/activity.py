@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstate.operators import activity
+from tickstate.operators import activity, sessions
 from tickstate.operators.messages import counted_messages, with_delay
 from tickstate.plans.feed import feed
 
@@ -67,3 +67,9 @@ def client_watchlists(spark: SparkSession, base: str) -> DataFrame:
 def partition_offset_health(spark: SparkSession, base: str) -> DataFrame:
     """Offset gaps, redeliveries and record-time disorder per topic partition."""
     return activity.partition_health(feed(spark, base))
+
+
+def client_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each client's sessions, split at silences of more than thirty minutes of record time."""
+    events = counted(spark, base).filter("source_ip is not null")
+    return sessions.sessions(events, gap_seconds=1800)

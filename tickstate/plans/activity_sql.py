@@ -82,3 +82,15 @@ c AS (SELECT topic, "partition", count(*) AS rows, min("offset") AS min_offset,
 SELECT c.topic, c."partition", rows, distinct_offsets, rows - distinct_offsets AS redelivered, min_offset, max_offset,
        CAST(gaps AS BIGINT) AS gaps, first_ts, last_ts, backwards
 FROM c JOIN s USING (topic, "partition")"""
+
+CLIENT_SESSIONS_SQL = "WITH" + COUNTED_CTE + """,
+c AS (SELECT * FROM counted WHERE source_ip IS NOT NULL),
+t AS (SELECT DISTINCT source_ip, "timestamp" FROM c),
+f AS (SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
+                      OR "timestamp" - lag("timestamp") OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+      FROM t WINDOW w AS (PARTITION BY source_ip ORDER BY "timestamp")),
+g AS (SELECT *, sum(new_session) OVER (PARTITION BY source_ip ORDER BY "timestamp") AS sid FROM f),
+s AS (SELECT source_ip, sid, min("timestamp") AS session_start FROM g GROUP BY 1, 2),
+e AS (SELECT c.*, s.session_start FROM c JOIN g USING (source_ip, "timestamp") JOIN s USING (source_ip, sid))
+SELECT source_ip, session_start, max("timestamp") AS session_end, count(*) AS messages, count(DISTINCT stock_code) AS symbols
+FROM e GROUP BY 1, 2"""

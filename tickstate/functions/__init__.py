@@ -22,6 +22,7 @@ from tickstate.functions.times import (
     millis_to_timestamp,
     parse_state_time,
     utc_date,
+    utc_hour,
     utc_minute,
     utc_wall_clock,
 )
@@ -30,5 +31,5 @@ __all__ = [
     "bytes_to_text", "composite_key", "epoch_millis", "field_at", "format_epoch", "is_valid_text",
     "millis_to_seconds", "millis_to_timestamp", "null_default", "parse_digits", "parse_long",
     "parse_plain_decimal", "parse_state_time", "shortest_decimal", "split_fields", "text_to_bytes",
-    "utc_date", "utc_minute", "utc_wall_clock",
+    "utc_date", "utc_hour", "utc_minute", "utc_wall_clock",
 ]

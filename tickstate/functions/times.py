@@ -83,3 +83,8 @@ def parse_state_time(text: ColumnOrName) -> Column:
 
     parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(t.rlike(_STATE_TIME_PATTERN), F.timestamp_diff("SECOND", _ntz_epoch(), parsed))
+
+
+def utc_hour(ts: ColumnOrName) -> Column:
+    """The UTC hour of the day (0 to 23) of an instant."""
+    return F.floor(F.pmod(F.unix_seconds(col(ts)), F.lit(86400)) / F.lit(3600)).cast("int")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstate.operators import activity, sessions
+from tickstate.operators import activity, requests, sessions, sketches
 from tickstate.operators.messages import counted_messages, with_delay
 from tickstate.plans.feed import feed
+from tickstate.tables import read_table
 
 
 def counted(spark: SparkSession, base: str) -> DataFrame:
@@ -73,3 +74,24 @@ def client_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each client's sessions, split at silences of more than thirty minutes of record time."""
     events = counted(spark, base).filter("source_ip is not null")
     return sessions.sessions(events, gap_seconds=1800)
+
+
+def distinct_clients_per_symbol_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct clients per stock over the week, from mergeable HyperLogLog sketches."""
+    return sketches.approx_distinct_clients(counted(spark, base))
+
+
+def heavy_hitter_symbols_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Stocks with at least one percent of a day's messages, per UTC day."""
+    return sketches.heavy_hitters(counted(spark, base), 0.01)
+
+
+def requests_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The request log with repeated lines removed, one row per request id with its copy count."""
+    return requests.dedup_requests(read_table(spark, base, "quote_requests"))
+
+
+def latest_request_per_client_symbol(spark: SparkSession, base: str) -> DataFrame:
+    """The most recent logged request for each client and symbol."""
+    cols = ["request_id", "source_ip", "stock_code", "requested_at", "channel"]
+    return requests.latest_request(read_table(spark, base, "quote_requests", cols))

@@ -94,3 +94,23 @@ s AS (SELECT source_ip, sid, min("timestamp") AS session_start FROM g GROUP BY 1
 e AS (SELECT c.*, s.session_start FROM c JOIN g USING (source_ip, "timestamp") JOIN s USING (source_ip, sid))
 SELECT source_ip, session_start, max("timestamp") AS session_end, count(*) AS messages, count(DISTINCT stock_code) AS symbols
 FROM e GROUP BY 1, 2"""
+
+REQUESTS_DEDUP_SQL = """
+SELECT request_id, source_ip, stock_code, requested_at, channel, user_agent, count(*) AS copies
+FROM quote_requests GROUP BY ALL"""
+
+LATEST_REQUEST_PER_CLIENT_SYMBOL_SQL = """
+SELECT source_ip, stock_code, arg_max(request_id, (requested_at, request_id)) AS request_id, max(requested_at) AS requested_at,
+       arg_max({'c': channel}, (requested_at, request_id)).c AS channel, count(*) AS requests
+FROM quote_requests GROUP BY source_ip, stock_code"""
+
+HEAVY_HITTER_SYMBOLS_SQL = "WITH" + COUNTED_CTE + """,
+d AS (SELECT CAST("timestamp" AS DATE) AS day, stock_code, count(*) AS messages_est FROM counted GROUP BY 1, 2)
+SELECT day, stock_code, messages_est FROM d
+WHERE messages_est >= 0.01 * (SELECT count(*) FROM counted c WHERE CAST(c."timestamp" AS DATE) = d.day)"""
+
+EXACT_DISTINCT_CLIENTS_SQL = "WITH" + COUNTED_CTE + """
+SELECT stock_code, count(DISTINCT source_ip) AS clients FROM counted WHERE source_ip IS NOT NULL GROUP BY 1"""
+
+EXACT_DELAY_RANKS_SQL = "WITH" + DELAYS_CTE + """
+SELECT "partition", delay_ms FROM delays"""

@@ -88,3 +88,33 @@ def test_quote_files_read_from_folder(spark, tmp_path):
         ("quotes/trade_date=2026-03-02/part-0.csv", 5): ("0002.HK", None, "N/A", None, None),
         ("quotes/trade_date=2026-03-03/part-0.csv", 2): ("0003.HK", "Gamma", "2", "3", "2026-03-03"),
     }
+
+
+def test_text_lines_numbered_across_splits(spark, tmp_path):
+    from tickstate.sources.csv import read_text_lines
+
+    # Made-up files: CRLF and LF endings, blank lines, a lone carriage return inside a line.
+    texts = {"a/one.csv": "".join(f"line {i}\r\n" for i in range(1, 200)) + "\r\n",
+             "b/two.csv": "x\n\ny\rz\n" + "".join(f"row {i}\n" for i in range(4, 150)),
+             "three.csv": "only line"}
+    for name, text in texts.items():
+        p = tmp_path / name
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(text.encode("utf-8"))
+    expected = set()
+    for name, text in texts.items():
+        parts = text.split("\n")
+        if parts[-1] == "":
+            parts = parts[:-1]
+        expected |= {(name, i + 1, line) for i, line in enumerate(parts)}
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 10
+        got = {tuple(r) for r in df.collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert got == expected

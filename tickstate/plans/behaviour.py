@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickstate.functions import utc_date
 from tickstate.operators import behaviour
 from tickstate.plans.activity import counted
+from tickstate.sinks.tables import write_table
+from tickstate.tables import new_work_dir
 
 
 def client_clustering(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
@@ -16,7 +18,9 @@ def client_clustering(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     Output: per client its cluster and the features it was clustered on. Gateways
     end up apart from bots and people because of their volume and breadth.
     """
-    clustered, _ = behaviour.cluster_clients(behaviour.client_features(counted(spark, base)), k=k)
+    work = new_work_dir(spark, "client_clustering")
+    features = spark.read.parquet(write_table(behaviour.client_features(counted(spark, base)), f"{work}/features"))
+    clustered, _ = behaviour.cluster_clients(features, k=k)
     return clustered
 
 

@@ -147,20 +147,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def feed_quarantine_malformed(spark: SparkSession, base: str) -> DataFrame:
     """Split the decoded feed into good rows and a quarantine with reasons, and write both.
 
-    Good rows go to the decoded table; quarantined rows keep their raw key and value.
-    The result is both outputs read back, one row per input message.
+    One pass writes both outputs, partitioned by ``outcome``: ``outcome=decoded`` holds
+    the good rows and ``outcome=quarantine`` the malformed ones with their raw key and
+    value. The result is both outputs read back, one row per input message.
     """
     out = new_work_dir(spark, "feed_quarantine_malformed")
     classified = classify_messages(feed(spark, base))
     cols = ["topic", "partition", "offset", "source_ip", "stock_code", "epoch_ms", "reason"]
-    good = classified.filter(F.col("reason").isNull()).select(*cols, "ts")
-    bad = classified.filter(F.col("reason").isNotNull()).select(*cols, "key", "value")
-    write_table(good, f"{out}/decoded")
-    write_table(bad, f"{out}/quarantine")
-    return (
-        spark.read.parquet(f"{out}/decoded").select(*cols)
-        .unionByName(spark.read.parquet(f"{out}/quarantine").select(*cols))
+    good = F.col("reason").isNull()
+    split = classified.select(
+        *cols, "ts", F.when(good, None).otherwise(F.col("key")).alias("key"),
+        F.when(good, None).otherwise(F.col("value")).alias("value"),
+        F.when(good, "decoded").otherwise("quarantine").alias("outcome"),
     )
+    write_table(split, out, partition_by=["outcome"])
+    return spark.read.parquet(out).select(*cols)
 
 
 def feed_reencode_clean(spark: SparkSession, base: str) -> DataFrame:

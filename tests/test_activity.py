@@ -16,6 +16,8 @@ CASES = [
     ("feed_minute_throughput", "FEED_MINUTE_THROUGHPUT_SQL"),
     ("client_watchlists", "CLIENT_WATCHLISTS_SQL"),
     ("partition_offset_health", "PARTITION_OFFSET_HEALTH_SQL"),
+    ("requests_per_channel_daily", "REQUESTS_PER_CHANNEL_DAILY_SQL"),
+    ("symbol_hourly_profile", "SYMBOL_HOURLY_PROFILE_SQL"),
 ]
 
 

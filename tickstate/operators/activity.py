@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstate.functions import composite_key, utc_date, utc_minute
+from tickstate.functions import composite_key, utc_date, utc_hour, utc_minute
 from tickstate.operators.ordered import nearest_rank_percentiles, with_previous
 
 
@@ -132,3 +132,12 @@ def partition_health(messages: DataFrame, max_gap: int = 1_000_000, slice_width:
         *keys, "rows", "distinct_offsets", (F.col("rows") - F.col("distinct_offsets")).alias("redelivered"),
         "min_offset", "max_offset", "gaps", "first_ts", "last_ts", "backwards",
     )
+
+
+def hourly_profile(counted: DataFrame) -> DataFrame:
+    """Per symbol and UTC hour of day: messages and their share of the symbol's messages."""
+    per_hour = counted.groupBy("stock_code", utc_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_hour.groupBy("stock_code").agg(F.sum("messages").alias("_total"))
+    return per_hour.join(totals, "stock_code").select(
+        "stock_code", "hour", "messages", (F.col("messages") / F.col("_total")).alias("share")
+    )

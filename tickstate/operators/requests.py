@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstate.functions import utc_date
+
 REQUEST_COLUMNS = ["request_id", "source_ip", "stock_code", "requested_at", "channel", "user_agent"]
 
 
@@ -24,3 +26,15 @@ def latest_request(requests: DataFrame) -> DataFrame:
         "source_ip", "stock_code", F.col("_last.request_id").alias("request_id"),
         F.col("_last.requested_at").alias("requested_at"), F.col("_last.channel").alias("channel"), "requests",
     )
+
+
+def per_channel_daily(requests: DataFrame) -> DataFrame:
+    """Per (UTC day, channel) of distinct requests: requests, distinct clients and distinct symbols.
+
+    Repeated log lines are removed first; a NULL channel is its own group.
+    """
+    distinct = requests.select("request_id", "source_ip", "stock_code", "requested_at", "channel").distinct()
+    return distinct.groupBy(utc_date("requested_at").alias("day"), "channel").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("source_ip").alias("clients"),
+        F.count_distinct("stock_code").alias("symbols"),
+    )

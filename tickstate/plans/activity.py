@@ -95,3 +95,13 @@ def latest_request_per_client_symbol(spark: SparkSession, base: str) -> DataFram
     """The most recent logged request for each client and symbol."""
     cols = ["request_id", "source_ip", "stock_code", "requested_at", "channel"]
     return requests.latest_request(read_table(spark, base, "quote_requests", cols))
+
+
+def requests_per_channel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Gateway-log monitoring: distinct requests, clients and symbols per UTC day and channel."""
+    return requests.per_channel_daily(read_table(spark, base, "quote_requests"))
+
+
+def symbol_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    """When each stock is asked for: messages per UTC hour of day and their share of the stock's total."""
+    return activity.hourly_profile(counted(spark, base))

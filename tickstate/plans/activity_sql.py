@@ -114,3 +114,13 @@ SELECT stock_code, count(DISTINCT source_ip) AS clients FROM counted WHERE sourc
 
 EXACT_DELAY_RANKS_SQL = "WITH" + DELAYS_CTE + """
 SELECT "partition", delay_ms FROM delays"""
+
+REQUESTS_PER_CHANNEL_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT request_id, source_ip, stock_code, requested_at, channel FROM quote_requests)
+SELECT CAST(requested_at AS DATE) AS day, channel, count(*) AS requests, count(DISTINCT source_ip) AS clients,
+       count(DISTINCT stock_code) AS symbols
+FROM d GROUP BY 1, 2"""
+
+SYMBOL_HOURLY_PROFILE_SQL = "WITH" + COUNTED_CTE + """,
+h AS (SELECT stock_code, CAST(hour("timestamp") AS INTEGER) AS hour, count(*) AS messages FROM counted GROUP BY 1, 2)
+SELECT stock_code, hour, messages, messages / sum(messages) OVER (PARTITION BY stock_code) AS share FROM h"""

@@ -50,11 +50,10 @@ def hot_clients(counted: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def delay_stats(delays: DataFrame) -> DataFrame:
     """Per partition: messages, min, exact nearest-rank p50 and p99, and max delivery delay."""
-    extremes = delays.groupBy("partition").agg(F.min("delay_ms").alias("min_delay_ms"), F.max("delay_ms").alias("max_delay_ms"))
     pct = nearest_rank_percentiles(delays, "partition", "delay_ms", [50, 99])
-    return pct.join(extremes, "partition").select(
-        "partition", "messages", "min_delay_ms", F.col("p50").alias("p50_delay_ms"),
-        F.col("p99").alias("p99_delay_ms"), "max_delay_ms",
+    return pct.select(
+        "partition", "messages", F.col("min").alias("min_delay_ms"), F.col("p50").alias("p50_delay_ms"),
+        F.col("p99").alias("p99_delay_ms"), F.col("max").alias("max_delay_ms"),
     )
 
 

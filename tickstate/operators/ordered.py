@@ -14,30 +14,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: str, slice_col: Column,
+def with_previous(df: DataFrame, keys: Sequence[str], order: str, slice_col: Column | str,
                   carry: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<order>`` and ``prev_<c>`` for ``c`` in ``carry``: the values of the
     previous row of the same key in ``order``.
 
     ``slice_col`` must be non-decreasing in ``order`` within a key (for example
-    ``order div width``). Ties in ``order`` are broken arbitrarily.
+    ``order div width``); pass the name of an existing column to keep it and let
+    later steps partitioned the same way reuse the exchange. Ties in ``order`` are
+    broken arbitrarily.
     """
     cols = [order, *carry]
-    sliced = df.withColumn("_slice", slice_col)
-    w = Window.partitionBy(*keys, "_slice").orderBy(order)
+    if isinstance(slice_col, str):
+        sliced, slice_name = df, slice_col
+    else:
+        sliced, slice_name = df.withColumn("_slice", slice_col), "_slice"
+    w = Window.partitionBy(*keys, slice_name).orderBy(order)
     inner = sliced
     for c in cols:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
     inner = inner.withColumn("_first_in_slice", F.row_number().over(w) == 1)
-    last = sliced.groupBy(*keys, "_slice").agg(F.max(F.struct(*cols)).alias("_last"))
-    ws = Window.partitionBy(*keys).orderBy("_slice")
-    last = last.select(*keys, "_slice", F.lag("_last").over(ws).alias("_before"))
-    joined = inner.join(last, [*keys, "_slice"], "left")
+    last = sliced.groupBy(*keys, slice_name).agg(F.max(F.struct(*cols)).alias("_last"))
+    ws = Window.partitionBy(*keys).orderBy(slice_name)
+    last = last.select(*keys, slice_name, F.lag("_last").over(ws).alias("_before"))
+    joined = inner.join(last, [*keys, slice_name], "left")
     for c in cols:
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_first_in_slice"), F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}"))
         )
-    return joined.drop("_slice", "_first_in_slice", "_before", *[f"_lag_{c}" for c in cols])
+    dropped = ["_first_in_slice", "_before", *[f"_lag_{c}" for c in cols]]
+    if slice_name == "_slice":
+        dropped.append("_slice")
+    return joined.drop(*dropped)
 
 
 def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: Sequence[int],
@@ -46,7 +54,8 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: Se
 
     Values are first counted per (group, value) with map-side combining, then per
     coarse bucket; the buckets locate each target rank, and only the target buckets'
-    distinct values are ordered. Output: ``group``, ``messages`` and ``p<p>`` columns.
+    distinct values are ordered. Output: ``group``, ``messages``, ``min``, ``p<p>``
+    columns and ``max``.
     """
     hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     hist = hist.withColumn("_b", F.floor(F.col(value) / F.lit(bucket_width)))
@@ -67,5 +76,8 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: Se
     wv = Window.partitionBy(group, "_p").orderBy(value)
     inside = inside.withColumn("_pos", F.col("_before") + F.sum("_c").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
     picked = inside.filter(F.col("_pos") >= F.col("_rank")).groupBy(group, "_p", "_n").agg(F.min(value).alias("_v"))
-    wide = picked.groupBy(group, "_n").pivot("_p", list(percents)).agg(F.first("_v"))
-    return wide.select(group, F.col("_n").alias("messages"), *[F.col(str(p)).alias(f"p{p}") for p in percents])
+    wide = picked.groupBy(group, "_n").agg(*[F.max(F.when(F.col("_p") == p, F.col("_v"))).alias(f"p{p}") for p in percents])
+    extremes = hist.groupBy(group).agg(F.min(value).alias("min"), F.max(value).alias("max"))
+    return wide.join(extremes, group).select(
+        group, F.col("_n").alias("messages"), "min", *[f"p{p}" for p in percents], "max"
+    )

@@ -22,7 +22,7 @@ def with_session_start(events: DataFrame, key: str = "source_ip", ts: str = "tim
     silence longer than ``gap_seconds`` (a silence of exactly the gap continues it)."""
     gap, width = gap_seconds * MICROS, slice_seconds * MICROS
     times = events.select(key, F.unix_micros(ts).alias("_t")).distinct().withColumn("_s", F.floor(F.col("_t") / width))
-    paired = with_previous(times, [key], "_t", F.col("_s"))
+    paired = with_previous(times, [key], "_t", "_s")
     flagged = paired.withColumn("_new", F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") > gap))
     start_so_far = F.max(F.when(F.col("_new"), F.col("_t"))).over(
         Window.partitionBy(key, "_s").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)

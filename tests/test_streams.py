@@ -110,3 +110,24 @@ def test_requests_publish_stream(spark, odd):
     from tickstate.plans import state_sql
 
     assert_same_rows(rows_of(streams.requests_publish_stream(spark, odd)), duckdb_rows(state_sql.REQUESTS_PUBLISH_SQL, odd))
+
+
+def test_upserts_continue_on_a_compacted_target(spark, odd, tmp_path):
+    full = split_feed(str(tmp_path / "all"), odd, 4)
+    src = tmp_path / "feed"
+    src.mkdir()
+    for i in range(2):
+        os.link(os.path.join(full, f"part-{i:03d}.parquet"), src / f"part-{i:03d}.parquet")
+    work = str(tmp_path / "work")
+    target = streams.run_enrich_upsert(spark, str(src), odd, work)
+    new_target = enrich_upsert.compact_enriched_state(spark, target, str(tmp_path / "compacted"))
+    for i in range(2, 4):
+        os.link(os.path.join(full, f"part-{i:03d}.parquet"), src / f"part-{i:03d}.parquet")
+    stream = read_message_stream(spark, str(src), max_files_per_trigger=1)
+    query = enrich_upsert.start_enrich_upsert(stream, lambda: feed.dimension(spark, odd), new_target, f"{work}/checkpoint")
+    run_to_end(query)
+    from tickstate.sinks.upsert import batch_ids
+
+    assert batch_ids(spark, new_target) == [1, 2, 3]
+    assert_same_rows(rows_of(enrich_upsert.read_enriched_state(spark, new_target)),
+                     duckdb_rows(feed_sql.FEED_STATE_BACKFILL_SQL, odd))

@@ -73,9 +73,14 @@ def test_foreach_batch_rows_once(spark, odd, tmp_path):
 
 
 def test_landing_and_dedup_streams(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tickstate.functions import utc_date
+
     landed = streams.feed_raw_landing_stream(spark, odd)
     raw = spark.read.parquet(f"{odd}/feed_messages.parquet")
-    assert landed.count() == raw.count()
+    assert rows_of(landed) == rows_of(raw.withColumn("day", utc_date("timestamp")))
+    assert landed.filter(F.col("day") != F.to_date(F.col("timestamp"))).count() == 0
     distinct = streams.feed_dedup_stream(spark, odd)
     assert rows_of(distinct) == rows_of(raw.drop("timestampType").distinct())
 
@@ -131,3 +136,15 @@ def test_upserts_continue_on_a_compacted_target(spark, odd, tmp_path):
     assert batch_ids(spark, new_target) == [1, 2, 3]
     assert_same_rows(rows_of(enrich_upsert.read_enriched_state(spark, new_target)),
                      duckdb_rows(feed_sql.FEED_STATE_BACKFILL_SQL, odd))
+
+
+def test_closed_sessions_are_those_past_the_gap(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    stream = read_message_stream(spark, f"{odd}/feed_messages.parquet")
+    run_to_end(sessions.start_client_sessions(stream, str(tmp_path / "s"), str(tmp_path / "ck")))
+    every = sessions.read_client_sessions(spark, str(tmp_path / "s"))
+    closed = sessions.read_closed_sessions(spark, str(tmp_path / "s"))
+    last = every.agg(F.max("session_end")).first()[0]
+    open_now = every.filter(F.unix_micros("session_end") + F.lit(1800 * 10 ** 6) >= F.lit(int(last.timestamp() * 10 ** 6)))
+    assert rows_of(closed) + rows_of(open_now) == rows_of(every)

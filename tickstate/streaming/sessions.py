@@ -61,3 +61,14 @@ def read_client_sessions(spark: SparkSession, target: str) -> DataFrame:
     """Every client's current sessions: start, end, messages and distinct symbols."""
     latest = _latest_lists(spark.read.parquet(target))
     return latest.select("source_ip", "session_start", "session_end", "messages", F.size("items").cast("long").alias("symbols"))
+
+
+def read_closed_sessions(spark: SparkSession, target: str, gap_seconds: int = 1800) -> DataFrame:
+    """The sessions that can no longer grow: those that ended more than the gap before the
+    latest event seen. Late events aside, a closed session is final, so consumers can
+    take each one once."""
+    current = read_client_sessions(spark, target)
+    latest = current.agg(F.max(F.unix_micros("session_end"))).first()[0]
+    if latest is None:
+        return current
+    return current.filter(F.unix_micros("session_end") + F.lit(gap_seconds * 1_000_000) < F.lit(latest))

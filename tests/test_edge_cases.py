@@ -129,3 +129,14 @@ def test_latest_is_idempotent_and_partition_free(spark, rows, parts):
     assert sorted(map(tuple, latest_state(df.repartition(parts)).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     again = latest_state(once.withColumn("partition", once["stock_code"].isNull().cast("int")).withColumn("offset", once["stock_code"].isNull().cast("long")))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_salted_join_equals_plain_join(spark, odd):
+    from tickstate.plans import feed
+
+    decoded = feed.decoded(spark, odd).drop("epoch_ms")
+    dim = feed.dimension(spark, odd)
+    plain = join_enrich(decoded, dim)
+    salted = join_enrich(decoded, dim, salt=7)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

@@ -19,6 +19,8 @@ def join_enrich(
     dimension: DataFrame,
     left_key: str = "stock_code",
     right_key: str = "Symbol",
+    salt: int = 1,
+    salt_from: tuple[str, ...] = ("partition", "offset"),
 ) -> DataFrame:
     """Left outer equi-join of the feed to the dimension on the exact symbol.
 
@@ -27,10 +29,20 @@ def join_enrich(
     Spark broadcasts the dimension when its estimated (and, with adaptive execution,
     measured) size is under the broadcast threshold, and otherwise shuffles both
     sides, with adaptive skew handling splitting hot symbols on the feed side.
+
+    ``salt > 1`` salts the join for a dimension too large to broadcast when skew
+    handling is unavailable: each feed row gets a salt from a hash of its
+    ``salt_from`` columns, each dimension row is repeated once per salt, and the
+    join key becomes (symbol, salt), so a hot symbol is spread over ``salt`` tasks.
     """
     dim = dimension.withColumnRenamed(right_key, "_dim_key")
-    joined = feed.join(dim, feed[left_key] == dim["_dim_key"], "left")
-    return joined.drop("_dim_key")
+    if salt <= 1:
+        return feed.join(dim, feed[left_key] == dim["_dim_key"], "left").drop("_dim_key")
+    salted_feed = feed.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salt)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+    cond = (salted_feed[left_key] == salted_dim["_dim_key"]) & (salted_feed["_salt"] == salted_dim["_salt"])
+    joined = salted_feed.join(salted_dim, cond, "left")
+    return joined.drop(salted_dim["_salt"]).drop(salted_feed["_salt"]).drop("_dim_key")
 
 
 def project_state_row(enriched: DataFrame, zone: str | None = "UTC", carry: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -50,9 +50,12 @@ def enriched_state_rows(spark: SparkSession, base: str) -> DataFrame:
     return project_state_row(enriched(spark, base))
 
 
-def state_from_messages(messages: DataFrame, dim: DataFrame) -> DataFrame:
-    """The keyed state of a set of messages: latest enriched row per rowkey by arrival."""
-    rows = project_state_row(join_enrich(decode_messages(messages).drop("epoch_ms"), dim))
+def state_from_messages(messages: DataFrame, dim: DataFrame, salt: int = 1) -> DataFrame:
+    """The keyed state of a set of messages: latest enriched row per rowkey by arrival.
+
+    ``salt`` is passed to :func:`join_enrich` for dimensions too large to broadcast.
+    """
+    rows = project_state_row(join_enrich(decode_messages(messages).drop("epoch_ms"), dim, salt=salt))
     return latest_state(rows)
 
 

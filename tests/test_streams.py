@@ -148,3 +148,37 @@ def test_closed_sessions_are_those_past_the_gap(spark, odd, tmp_path):
     last = every.agg(F.max("session_end")).first()[0]
     open_now = every.filter(F.unix_micros("session_end") + F.lit(1800 * 10 ** 6) >= F.lit(int(last.timestamp() * 10 ** 6)))
     assert rows_of(closed) + rows_of(open_now) == rows_of(every)
+
+
+def test_dimension_is_reloaded_for_every_batch(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    full = split_feed(str(tmp_path / "all"), odd, 2)
+    src = tmp_path / "feed"
+    src.mkdir()
+    os.link(os.path.join(full, "part-000.parquet"), src / "part-000.parquet")
+    dim_path = str(tmp_path / "dim")
+    feed.dimension(spark, odd).write.parquet(dim_path)
+
+    def load():
+        return spark.read.parquet(dim_path)
+
+    work = str(tmp_path / "work")
+    target = f"{work}/state"
+    run_to_end(enrich_upsert.start_enrich_upsert(read_message_stream(spark, str(src), max_files_per_trigger=1), load,
+                                                 target, f"{work}/checkpoint"))
+    first = {r["rowkey"]: r["last_price"] for r in enrich_upsert.read_enriched_state(spark, target).collect()}
+    # Every price changes before the second file arrives.
+    feed.dimension(spark, odd).withColumn("LastPrice", F.col("LastPrice") + 1000).write.mode("overwrite").parquet(dim_path)
+    os.link(os.path.join(full, "part-001.parquet"), src / "part-001.parquet")
+    run_to_end(enrich_upsert.start_enrich_upsert(read_message_stream(spark, str(src), max_files_per_trigger=1), load,
+                                                 target, f"{work}/checkpoint"))
+    second_batch = spark.read.parquet(f"{target}/batch_id=1").select("rowkey").distinct()
+    touched = {r[0] for r in second_batch.collect()}
+    after = {r["rowkey"]: r["last_price"] for r in enrich_upsert.read_enriched_state(spark, target).collect()}
+    for key, price in after.items():
+        if key in touched:
+            assert price is None or price >= 1000
+        else:
+            assert price == first[key]
+    assert touched and set(first) - touched

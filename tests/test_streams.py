@@ -91,6 +91,8 @@ def test_symbol_counts_stream_in_batches(spark, odd, tmp_path, slide, window):
     stream = read_message_stream(spark, src, max_files_per_trigger=1)
     run_to_end(windows.start_symbol_counts(stream, str(tmp_path / "c"), str(tmp_path / "ck"), window=window, slide=slide))
     got = windows.read_symbol_counts(spark, str(tmp_path / "c"))
+    compacted = windows.read_symbol_counts(spark, windows.compact_symbol_counts(spark, str(tmp_path / "c"), str(tmp_path / "c2")))
+    assert rows_of(compacted) == rows_of(got)
     minutes = 5 if slide else 1
     sql = "WITH" + activity_sql.COUNTED_CTE + f""",
     ev AS (SELECT stock_code, make_timestamp(epoch_ms * 1000) AS t FROM counted
@@ -109,6 +111,8 @@ def test_client_sessions_batch_and_stream(spark, odd, tmp_path):
     stream = read_message_stream(spark, src, max_files_per_trigger=1)
     run_to_end(sessions.start_client_sessions(stream, str(tmp_path / "s"), str(tmp_path / "ck")))
     assert_same_rows(rows_of(sessions.read_client_sessions(spark, str(tmp_path / "s"))), expected)
+    compacted = sessions.compact_client_sessions(spark, str(tmp_path / "s"), str(tmp_path / "s2"))
+    assert_same_rows(rows_of(sessions.read_client_sessions(spark, compacted)), expected)
 
 
 def test_requests_publish_stream(spark, odd):

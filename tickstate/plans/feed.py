@@ -168,13 +168,13 @@ def feed_quarantine_malformed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_reencode_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Republish the well-formed, de-duplicated feed as canonical messages and write them."""
+    """Republish the well-formed, de-duplicated feed as canonical messages on a clean topic or folder."""
     d = drop_redeliveries(feed(spark, base).select("topic", "partition", "offset", *decoded_columns()))
     kept = d.filter(
         (F.length("source_ip") > 0) & (F.length("stock_code") > 0) & format_epoch("ts").isNotNull()
     )
     msgs = encode_messages(kept, carry=("partition", "offset"))
-    path = write_table(msgs, new_work_dir(spark, "feed_reencode_clean"))
+    path = publish(msgs, path=new_work_dir(spark, "feed_reencode_clean"))
     return spark.read.parquet(path)
 
 

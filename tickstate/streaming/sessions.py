@@ -72,3 +72,19 @@ def read_closed_sessions(spark: SparkSession, target: str, gap_seconds: int = 18
     if latest is None:
         return current
     return current.filter(F.unix_micros("session_end") + F.lit(gap_seconds * 1_000_000) < F.lit(latest))
+
+
+def compact_client_sessions(spark: SparkSession, target: str, new_target: str) -> str:
+    """Rewrite a session target as one snapshot batch holding every client's current list.
+
+    The snapshot takes the last batch id, so the stream, restarted on ``new_target``
+    with its checkpoint, reads only the snapshot and the batches after it.
+    """
+    ids = upsert.batch_ids(spark, target)
+    if not ids:
+        raise ValueError(f"nothing to compact in {target}")
+    if upsert.batch_ids(spark, new_target):
+        raise ValueError(f"{new_target} already holds batches")
+    current = _latest_lists(spark.read.parquet(target))
+    current.write.mode("errorifexists").parquet(f"{new_target}/{upsert.BATCH_COLUMN}={ids[-1]}")
+    return new_target

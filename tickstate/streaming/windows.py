@@ -46,3 +46,8 @@ def read_symbol_counts(spark: SparkSession, target: str) -> DataFrame:
     """The latest count of every (window, symbol) written so far."""
     return upsert.read_state(spark, target, ["window_start", "stock_code"], [],
                              ["window_start", "window_end", "stock_code", "messages"])
+
+
+def compact_symbol_counts(spark: SparkSession, target: str, new_target: str) -> str:
+    """Rewrite a window-count target as one snapshot batch; later batches apply on top."""
+    return upsert.compact(spark, target, new_target, ["window_start", "stock_code"], [])

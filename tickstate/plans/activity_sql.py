@@ -17,15 +17,15 @@ delays AS (
 )"""
 
 REQUESTS_PER_SYMBOL_DAILY_SQL = "WITH" + COUNTED_CTE + """
-SELECT CAST("timestamp" AS DATE) AS day, stock_code, count(*) AS messages, count(DISTINCT source_ip) AS clients
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, stock_code, count(*) AS messages, count(DISTINCT source_ip) AS clients
 FROM counted GROUP BY 1, 2"""
 
 REQUESTS_PER_CLIENT_DAILY_SQL = "WITH" + COUNTED_CTE + """
-SELECT CAST("timestamp" AS DATE) AS day, source_ip, count(*) AS messages, count(DISTINCT stock_code) AS symbols
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, source_ip, count(*) AS messages, count(DISTINCT stock_code) AS symbols
 FROM counted GROUP BY 1, 2"""
 
 TOP_SYMBOLS_PER_DAY_SQL = "WITH" + COUNTED_CTE + """,
-daily AS (SELECT CAST("timestamp" AS DATE) AS day, stock_code, count(*) AS messages FROM counted GROUP BY 1, 2)
+daily AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, stock_code, count(*) AS messages FROM counted GROUP BY 1, 2)
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY messages DESC, stock_code) AS INTEGER) AS rank,
        stock_code, messages
 FROM daily QUALIFY rank <= 10"""
@@ -54,7 +54,7 @@ FROM delays WHERE delay_ms > 3600000"""
 CLIENT_SYMBOL_ACTIVITY_SQL = "WITH" + COUNTED_CTE + """
 SELECT coalesce(source_ip, '') || '|' || coalesce(stock_code, '') AS rowkey, count(*) AS messages,
        min("timestamp") AS first_seen, max("timestamp") AS last_seen,
-       CAST(count(DISTINCT CAST("timestamp" AS DATE)) AS INTEGER) AS distinct_days
+       CAST(count(DISTINCT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS distinct_days
 FROM counted GROUP BY 1"""
 
 FEED_MINUTE_THROUGHPUT_SQL = """
@@ -105,9 +105,9 @@ SELECT source_ip, stock_code, arg_max(request_id, (requested_at, request_id)) AS
 FROM quote_requests GROUP BY source_ip, stock_code"""
 
 HEAVY_HITTER_SYMBOLS_SQL = "WITH" + COUNTED_CTE + """,
-d AS (SELECT CAST("timestamp" AS DATE) AS day, stock_code, count(*) AS messages_est FROM counted GROUP BY 1, 2)
+d AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, stock_code, count(*) AS messages_est FROM counted GROUP BY 1, 2)
 SELECT day, stock_code, messages_est FROM d
-WHERE messages_est >= 0.01 * (SELECT count(*) FROM counted c WHERE CAST(c."timestamp" AS DATE) = d.day)"""
+WHERE messages_est >= 0.01 * (SELECT count(*) FROM counted c WHERE CAST(c."timestamp" AT TIME ZONE 'UTC' AS DATE) = d.day)"""
 
 EXACT_DISTINCT_CLIENTS_SQL = "WITH" + COUNTED_CTE + """
 SELECT stock_code, count(DISTINCT source_ip) AS clients FROM counted WHERE source_ip IS NOT NULL GROUP BY 1"""
@@ -117,10 +117,10 @@ SELECT "partition", delay_ms FROM delays"""
 
 REQUESTS_PER_CHANNEL_DAILY_SQL = """
 WITH d AS (SELECT DISTINCT request_id, source_ip, stock_code, requested_at, channel FROM quote_requests)
-SELECT CAST(requested_at AS DATE) AS day, channel, count(*) AS requests, count(DISTINCT source_ip) AS clients,
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, channel, count(*) AS requests, count(DISTINCT source_ip) AS clients,
        count(DISTINCT stock_code) AS symbols
 FROM d GROUP BY 1, 2"""
 
 SYMBOL_HOURLY_PROFILE_SQL = "WITH" + COUNTED_CTE + """,
-h AS (SELECT stock_code, CAST(hour("timestamp") AS INTEGER) AS hour, count(*) AS messages FROM counted GROUP BY 1, 2)
+h AS (SELECT stock_code, CAST(hour("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS messages FROM counted GROUP BY 1, 2)
 SELECT stock_code, hour, messages, messages / sum(messages) OVER (PARTITION BY stock_code) AS share FROM h"""

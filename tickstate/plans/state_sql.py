@@ -90,7 +90,7 @@ GROUP BY 1"""
 ENRICHMENT_MATCH_RATE_SQL = "WITH" + DECODED_MESSAGES_CTE + """,
 counted AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", source_ip, stock_code FROM decoded
             WHERE length(stock_code) > 0)
-SELECT CAST("timestamp" AS DATE) AS day, count(*) AS messages,
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
        count(*) FILTER (WHERE stock_code IN (SELECT symbol FROM stock_docs WHERE symbol IS NOT NULL)) AS matched,
        matched / messages AS match_rate
 FROM counted GROUP BY 1"""

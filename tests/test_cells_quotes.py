@@ -27,6 +27,7 @@ def test_matches_sql(spark, odd, job, sql):
 def test_report_lines_edge_cases(spark):
     from tickstate.operators.cells import extract_cells, report_lines
 
+    # Made-up employee cells: several name versions, a row without the wanted cells, a repeated cell.
     rows = [("e1", "personal", "name", 1, "Ann"), ("e1", "personal", "name", 2, "Anna"),
             ("e1", "personal", "registerts", 1, "1605242152"), ("e2", "personal", "name", 1, "Bo"),
             ("e3", "work", "name", 1, "Ops"), ("e3", "work", "name", 1, "Ops")]

@@ -3,6 +3,8 @@ the classpath each fails at data-source lookup, before any connection is attempt
 
 import pytest
 
+# Host names, topics and collections below are made up for the tests; nothing is contacted.
+
 from tickstate.sinks.publish import publish
 from tickstate.sources.cells import read_cells
 from tickstate.sources.documents import read_documents

@@ -97,7 +97,8 @@ def test_text_lines_numbered_across_splits(spark, tmp_path):
     # Made-up files: CRLF and LF endings, blank lines, a lone carriage return inside a line.
     texts = {"a/one.csv": "".join(f"line {i}\r\n" for i in range(1, 200)) + "\r\n",
              "b/two.csv": "x\n\ny\rz\n" + "".join(f"row {i}\n" for i in range(4, 150)),
-             "three.csv": "only line"}
+             "three.csv": "only line",
+             "odd names/a b+c%d.csv": "first\nsecond\n"}
     for name, text in texts.items():
         p = tmp_path / name
         p.parent.mkdir(parents=True, exist_ok=True)

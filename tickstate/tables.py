@@ -30,14 +30,18 @@ def shared_root(spark: SparkSession) -> str:
     error, because a machine-local folder is not visible to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-    app = spark.sparkContext.applicationId
+    app = context.applicationId if context is not None else "session"
     if app not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tickstate-")
     return _LOCAL_ROOTS[app]

@@ -186,3 +186,28 @@ def test_dimension_is_reloaded_for_every_batch(spark, odd, tmp_path):
         else:
             assert price == first[key]
     assert touched and set(first) - touched
+
+
+def test_landing_and_dedup_survive_a_restart(spark, odd, tmp_path):
+    full = split_feed(str(tmp_path / "all"), odd, 4)
+    src = tmp_path / "feed"
+    src.mkdir()
+    raw = spark.read.parquet(f"{odd}/feed_messages.parquet")
+
+    def run():
+        stream = read_message_stream(spark, str(src), max_files_per_trigger=1)
+        run_to_end(feeds.start_raw_landing(stream, str(tmp_path / "landed"), str(tmp_path / "ck_land")))
+        stream = read_message_stream(spark, str(src), max_files_per_trigger=1)
+        run_to_end(feeds.start_dedup(stream, str(tmp_path / "distinct"), str(tmp_path / "ck_dedup")))
+
+    for i in range(2):
+        os.link(os.path.join(full, f"part-{i:03d}.parquet"), src / f"part-{i:03d}.parquet")
+    run()
+    run()
+    for i in range(2, 4):
+        os.link(os.path.join(full, f"part-{i:03d}.parquet"), src / f"part-{i:03d}.parquet")
+    run()
+    landed = spark.read.parquet(str(tmp_path / "landed")).drop("day")
+    assert rows_of(landed.select(*raw.columns)) == rows_of(raw)
+    distinct = spark.read.parquet(str(tmp_path / "distinct"))
+    assert rows_of(distinct) == rows_of(raw.drop("timestampType").distinct())

@@ -18,3 +18,12 @@ def test_decode_matches_sql(spark, odd):
 
 def test_enriched_rows_match_sql(spark, odd):
     assert_same_rows(rows_of(feed.enriched_state_rows(spark, odd)), duckdb_rows(feed_sql.ENRICHED_STATE_ROWS_SQL, odd))
+
+
+def test_state_history_matches_sql_and_backfill(spark, odd):
+    history = feed.state_history(spark, odd)
+    assert_same_rows(rows_of(history), duckdb_rows(feed_sql.STATE_HISTORY_SQL, odd))
+    current = history.filter("is_current").select("rowkey", "stock_code", "stock_name", "last_price", "timestamp")
+    assert_same_rows(rows_of(current), duckdb_rows(feed_sql.FEED_STATE_BACKFILL_SQL, odd))
+    sliced = feed.state_history(spark, odd, slice_width=7)
+    assert rows_of(sliced) == rows_of(history)

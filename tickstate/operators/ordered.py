@@ -81,3 +81,28 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: Se
     return wide.join(extremes, group).select(
         group, F.col("_n").alias("messages"), "min", *[f"p{p}" for p in percents], "max"
     )
+
+
+def rank_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_col: Column | str) -> DataFrame:
+    """Add ``rank`` (1-based position in ascending ``order`` within each key) and ``rows_in_key``.
+
+    ``slice_col`` must be non-decreasing in ``order`` within a key. Rows are ranked
+    inside each (key, slice); the sizes of the earlier slices of the key, summed
+    over a window of per-slice counts, shift those ranks to positions in the key.
+    Ties in ``order`` are broken arbitrarily.
+    """
+    if isinstance(slice_col, str):
+        sliced, slice_name = df, slice_col
+    else:
+        sliced, slice_name = df.withColumn("_slice", slice_col), "_slice"
+    inner = sliced.withColumn("_in", F.row_number().over(Window.partitionBy(*keys, slice_name).orderBy(*order)))
+    sizes = sliced.groupBy(*keys, slice_name).agg(F.count(F.lit(1)).alias("_size"))
+    ws = Window.partitionBy(*keys).orderBy(slice_name)
+    sizes = sizes.select(
+        *keys, slice_name,
+        F.coalesce(F.sum("_size").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("rows_in_key"),
+    )
+    ranked = inner.join(sizes, [*keys, slice_name]).withColumn("rank", F.col("_before") + F.col("_in"))
+    dropped = ["_in", "_before"] + (["_slice"] if slice_name == "_slice" else [])
+    return ranked.drop(*dropped)

@@ -12,6 +12,7 @@ from tickstate.functions.times import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from tickstate.operators.dimension import dedup_dimension, project_dimension, validate_dimension
 from tickstate.operators.enrich import ARRIVAL_ORDER, STATE_COLUMNS, join_enrich, latest_state, project_state_row
 from tickstate.operators.latest import desc_nulls_last, latest_per_key
+from tickstate.operators.ordered import rank_in_order
 from tickstate.operators.messages import (
     counted_messages,
     decode_messages,
@@ -71,6 +72,24 @@ def feed_state_backfill(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def state_history(spark: SparkSession, base: str, slice_width: int = 1 << 20) -> DataFrame:
+    """Every version each state row took during the week, in arrival order.
+
+    One version per delivered message of a rowkey (redelivered copies collapse, and
+    of several matching documents the row that the backfill would keep wins);
+    ``version`` counts from 1 by offset, then partition, and ``is_current`` marks the
+    row the backfill keeps. Versions are numbered in offset slices, so a busy key
+    is spread over many tasks.
+    """
+    rows = project_state_row(join_enrich(decode_messages(feed(spark, base)).drop("epoch_ms"), dimension(spark, base)))
+    per_message = latest_per_key(rows, ["rowkey", "partition", "offset"], desc_nulls_last("stock_name", "last_price", "timestamp"))
+    ranked = rank_in_order(per_message, ["rowkey"], ["offset", "partition"], F.floor(F.col("offset") / F.lit(slice_width)))
+    return ranked.select(
+        *STATE_COLUMNS, "partition", "offset", F.col("rank").cast("long").alias("version"),
+        (F.col("rank") == F.col("rows_in_key")).alias("is_current"),
+    )
+
+
 def state_as_of(spark: SparkSession, base: str, cutoff: str = "2026-03-04 00:00:00") -> DataFrame:
     """The keyed state as it stood at ``cutoff`` (UTC): the backfill over earlier records only."""
     instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)

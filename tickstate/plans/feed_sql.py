@@ -95,3 +95,14 @@ SELECT source_ip, stock_code, epoch_ms / 1000.0 AS ts, "partition", "offset",
 FROM decoded LEFT JOIN stock_docs d ON decoded.stock_code = d.symbol"""
 
 DIMENSION_LOAD_SQL = "SELECT symbol AS Symbol, CompanyName, LastPrice, Volume FROM stock_docs"
+
+STATE_HISTORY_SQL = "WITH" + ENRICHED_STATE_ROWS_CTE + """,
+per_message AS (
+  SELECT * FROM enriched
+  QUALIFY row_number() OVER (PARTITION BY rowkey, "partition", "offset"
+                             ORDER BY stock_name DESC NULLS LAST, last_price DESC NULLS LAST, "timestamp" DESC NULLS LAST) = 1
+)
+SELECT rowkey, stock_code, stock_name, last_price, "timestamp", "partition", "offset",
+       row_number() OVER (PARTITION BY rowkey ORDER BY "offset", "partition") AS version,
+       row_number() OVER (PARTITION BY rowkey ORDER BY "offset", "partition") = count(*) OVER (PARTITION BY rowkey) AS is_current
+FROM per_message"""

@@ -18,6 +18,7 @@ CASES = [
     (feed.feed_quarantine_malformed, "FEED_QUARANTINE_MALFORMED_SQL"),
     (feed.feed_reencode_clean, "FEED_REENCODE_CLEAN_SQL"),
     (feed.requests_publish, "REQUESTS_PUBLISH_SQL"),
+    (state.client_symbol_churn, "CLIENT_SYMBOL_CHURN_SQL"),
 ]
 
 

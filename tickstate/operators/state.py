@@ -68,3 +68,20 @@ def audit_state_keys(state: DataFrame) -> DataFrame:
     ]
     problems = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(code)) for code, c in checks]), lambda x: x.isNotNull()))
     return parts.select("rowkey", "ip_part", "symbol_part", problems.alias("problems")).filter(F.size("problems") > 0)
+
+
+def key_churn(before: DataFrame, touched: DataFrame, key: str = "rowkey") -> DataFrame:
+    """Per client (the key's part before its last ``|``): keys kept, added and dropped.
+
+    ``before`` holds the stored keys and ``touched`` the keys the new period wrote;
+    a full outer join on the exact key classifies each one.
+    """
+    old = before.select(F.col(key).alias("_k"), F.lit(True).alias("_old"))
+    new = touched.select(F.col(key).alias("_k"), F.lit(True).alias("_new"))
+    both = old.join(new, "_k", "full")
+    client = F.when(F.instr("_k", "|") > 0, F.regexp_extract("_k", r"(?s)\A(.*)\|[^|]*\z", 1)).otherwise(F.col("_k"))
+    return both.groupBy(client.alias("source_ip")).agg(
+        F.count(F.when(F.col("_old") & F.col("_new"), 1)).alias("kept"),
+        F.count(F.when(F.col("_old").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("_new").isNull(), 1)).alias("dropped"),
+    )

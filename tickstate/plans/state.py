@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstate.operators.state import audit_state_keys, merge_state, refresh_prices, snapshot_diff, stale_keys
+from tickstate.operators.state import audit_state_keys, key_churn, merge_state, refresh_prices, snapshot_diff, stale_keys
 from tickstate.plans.feed import dimension, feed, state_from_messages
 from tickstate.sinks.tables import write_table
 from tickstate.tables import new_work_dir, read_table
@@ -58,3 +58,10 @@ def state_refresh_prices(spark: SparkSession, base: str) -> DataFrame:
 def state_key_audit(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows whose key is incomplete or disagrees with its stock code."""
     return audit_state_keys(stored_state(spark, base))
+
+
+def client_symbol_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Per client, how many stored stocks the week's feed touched again (kept), newly
+    asked for (added) and did not touch (dropped)."""
+    work = new_work_dir(spark, "client_symbol_churn")
+    return key_churn(stored_state(spark, base), _feed_state(spark, base, work))

@@ -117,3 +117,13 @@ REQUESTS_PUBLISH_SQL = """
 SELECT request_id, encode(source_ip) AS key,
        encode(coalesce(stock_code, '') || ',' || CAST(epoch_us(requested_at) // 1000 AS VARCHAR)) AS value
 FROM quote_requests"""
+
+CLIENT_SYMBOL_CHURN_SQL = "WITH" + FEED_STATE_CTE + """,
+both_keys AS (
+  SELECT coalesce(s.rowkey, f.rowkey) AS k, s.rowkey IS NOT NULL AS old, f.rowkey IS NOT NULL AS new
+  FROM (SELECT rowkey FROM stock_state) s FULL JOIN (SELECT rowkey FROM feed_state) f ON s.rowkey = f.rowkey
+)
+SELECT CASE WHEN strpos(k, '|') > 0 THEN regexp_extract(k, '^(?s:(.*))\\|[^|]*$', 1) ELSE k END AS source_ip,
+       count(*) FILTER (WHERE old AND new) AS kept, count(*) FILTER (WHERE NOT old) AS added,
+       count(*) FILTER (WHERE NOT new) AS dropped
+FROM both_keys GROUP BY 1"""

@@ -18,6 +18,7 @@ CASES = [
     ("partition_offset_health", "PARTITION_OFFSET_HEALTH_SQL"),
     ("requests_per_channel_daily", "REQUESTS_PER_CHANNEL_DAILY_SQL"),
     ("symbol_hourly_profile", "SYMBOL_HOURLY_PROFILE_SQL"),
+    ("producer_retry_report", "PRODUCER_RETRY_REPORT_SQL"),
 ]
 
 

@@ -140,3 +140,23 @@ def hourly_profile(counted: DataFrame) -> DataFrame:
     return per_hour.join(totals, "stock_code").select(
         "stock_code", "hour", "messages", (F.col("messages") / F.col("_total")).alias("share")
     )
+
+
+def retry_report(messages: DataFrame) -> DataFrame:
+    """Per topic partition: distinct payloads, payloads sent more than once, extra sends and
+    the most sends of one payload.
+
+    A producer retry re-sends the same key and value under a new offset, while a
+    redelivery repeats the same offset; sends are therefore distinct offsets per
+    (key, value). Both steps aggregate map-side, so a payload retried very often
+    costs no more than one sent once.
+    """
+    sends = messages.select("topic", "partition", "offset", "key", "value").distinct().groupBy(
+        "topic", "partition", "key", "value"
+    ).agg(F.count(F.lit(1)).alias("_sends"))
+    return sends.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count(F.when(F.col("_sends") > 1, 1)).alias("retried_payloads"),
+        F.sum(F.col("_sends") - 1).alias("extra_sends"),
+        F.max("_sends").alias("max_sends"),
+    )

@@ -105,3 +105,8 @@ def requests_per_channel_daily(spark: SparkSession, base: str) -> DataFrame:
 def symbol_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     """When each stock is asked for: messages per UTC hour of day and their share of the stock's total."""
     return activity.hourly_profile(counted(spark, base))
+
+
+def producer_retry_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often producers re-sent the same message under a new offset, per topic partition."""
+    return activity.retry_report(feed(spark, base))

@@ -211,3 +211,18 @@ def test_landing_and_dedup_survive_a_restart(spark, odd, tmp_path):
     assert rows_of(landed.select(*raw.columns)) == rows_of(raw)
     distinct = spark.read.parquet(str(tmp_path / "distinct"))
     assert rows_of(distinct) == rows_of(raw.drop("timestampType").distinct())
+
+
+def test_bounded_state_variants_match_when_the_delay_covers_the_data(spark, odd, tmp_path):
+    src = split_feed(str(tmp_path / "feed"), odd, 3)
+    raw = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    run_to_end(feeds.start_dedup(stream, str(tmp_path / "d"), str(tmp_path / "ck_d"), watermark_delay="30 days"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "d"))) == rows_of(raw.drop("timestampType").distinct())
+    exact_stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    run_to_end(windows.start_symbol_counts(exact_stream, str(tmp_path / "c1"), str(tmp_path / "ck_c1")))
+    bounded_stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    run_to_end(windows.start_symbol_counts(bounded_stream, str(tmp_path / "c2"), str(tmp_path / "ck_c2"),
+                                           watermark_delay="30 days"))
+    assert rows_of(windows.read_symbol_counts(spark, str(tmp_path / "c2"))) == rows_of(
+        windows.read_symbol_counts(spark, str(tmp_path / "c1")))

@@ -1,7 +1,7 @@
 """Sessionisation: split each client's activity at silences longer than a gap.
 
-Sessions depend only on each client's distinct event times, so those are
-numbered first; the previous time and the running session start are found with
+Sessions depend only on each client's distinct event times, so events are first
+grouped per (client, time) with their count and item set; the previous time and the running session start are found with
 sliced windows, so a client holding a large share of all rows is spread over
 many tasks instead of one.
 """
@@ -16,12 +16,10 @@ from tickstate.operators.ordered import with_previous
 MICROS = 1_000_000
 
 
-def with_session_start(events: DataFrame, key: str = "source_ip", ts: str = "timestamp", gap_seconds: int = 1800,
-                       slice_seconds: int = 3600) -> DataFrame:
-    """Add ``session_start``: a session starts at a client's first event and after every
-    silence longer than ``gap_seconds`` (a silence of exactly the gap continues it)."""
+def _start_times(times: DataFrame, key: str, gap_seconds: int, slice_seconds: int) -> DataFrame:
+    """Add ``_start`` (micros) to rows with one distinct event time ``_t`` (micros) per key."""
     gap, width = gap_seconds * MICROS, slice_seconds * MICROS
-    times = events.select(key, F.unix_micros(ts).alias("_t")).distinct().withColumn("_s", F.floor(F.col("_t") / width))
+    times = times.withColumn("_s", F.floor(F.col("_t") / width))
     paired = with_previous(times, [key], "_t", "_s")
     flagged = paired.withColumn("_new", F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") > gap))
     start_so_far = F.max(F.when(F.col("_new"), F.col("_t"))).over(
@@ -32,29 +30,59 @@ def with_session_start(events: DataFrame, key: str = "source_ip", ts: str = "tim
     slices = slices.withColumn("_carried", F.max("_last_start").over(
         Window.partitionBy(key).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ))
-    starts = local.join(slices.select(key, "_s", "_carried"), [key, "_s"]).select(
-        key, "_t", F.coalesce("_local", "_carried").alias("_start")
-    )
+    out = local.join(slices.select(key, "_s", "_carried"), [key, "_s"])
+    out = out.withColumn("_start", F.coalesce("_local", "_carried"))
+    return out.drop("_s", "prev__t", "_new", "_local", "_carried")
+
+
+def with_session_start(events: DataFrame, key: str = "source_ip", ts: str = "timestamp", gap_seconds: int = 1800,
+                       slice_seconds: int = 3600) -> DataFrame:
+    """Add ``session_start``: a session starts at a client's first event and after every
+    silence longer than ``gap_seconds`` (a silence of exactly the gap continues it)."""
+    times = events.select(key, F.unix_micros(ts).alias("_t")).distinct()
+    starts = _start_times(times, key, gap_seconds, slice_seconds)
     out = events.withColumn("_t", F.unix_micros(ts)).join(starts, [key, "_t"])
     return out.withColumn("session_start", F.timestamp_micros("_start")).drop("_t", "_start")
 
 
+def _tagged_times(events: DataFrame, key: str, ts: str, item: str, gap_seconds: int, slice_seconds: int) -> DataFrame:
+    """One row per (key, distinct event time) with its event count, item set and session start.
+
+    Events are grouped by time first, so the sessions never need joining back to them.
+    """
+    times = events.groupBy(key, F.unix_micros(ts).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_n"), F.collect_set(item).alias("_items")
+    )
+    return _start_times(times, key, gap_seconds, slice_seconds)
+
+
+def _session_rows(events: DataFrame, key: str, ts: str, item: str, gap_seconds: int, slice_seconds: int) -> DataFrame:
+    tagged = _tagged_times(events, key, ts, item, gap_seconds, slice_seconds)
+    return tagged.select(key, "_start", "_t", "_n", F.posexplode_outer("_items").alias("_pos", "_item"))
+
+
 def sessions(events: DataFrame, key: str = "source_ip", ts: str = "timestamp", item: str = "stock_code",
-             gap_seconds: int = 1800) -> DataFrame:
+             gap_seconds: int = 1800, slice_seconds: int = 3600) -> DataFrame:
     """One row per session: start, end (last event), message count and distinct items."""
-    tagged = with_session_start(events, key, ts, gap_seconds)
-    return tagged.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("messages"), F.count_distinct(item).alias("symbols")
+    rows = _session_rows(events, key, ts, item, gap_seconds, slice_seconds)
+    out = rows.groupBy(key, "_start").agg(
+        F.max("_t").alias("_end"), F.sum(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.col("_n"))).alias("messages"),
+        F.count_distinct("_item").alias("symbols"),
     )
+    return out.select(key, F.timestamp_micros("_start").alias("session_start"), F.timestamp_micros("_end").alias("session_end"),
+                      "messages", "symbols")
 
 
 def session_sets(events: DataFrame, key: str = "source_ip", ts: str = "timestamp", item: str = "stock_code",
-                 gap_seconds: int = 1800) -> DataFrame:
+                 gap_seconds: int = 1800, slice_seconds: int = 3600) -> DataFrame:
     """Like :func:`sessions`, but keeping the set of items so sessions can be merged later."""
-    tagged = with_session_start(events, key, ts, gap_seconds)
-    return tagged.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("messages"), F.collect_set(item).alias("items")
+    rows = _session_rows(events, key, ts, item, gap_seconds, slice_seconds)
+    out = rows.groupBy(key, "_start").agg(
+        F.max("_t").alias("_end"), F.sum(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.col("_n"))).alias("messages"),
+        F.collect_set("_item").alias("items"),
     )
+    return out.select(key, F.timestamp_micros("_start").alias("session_start"), F.timestamp_micros("_end").alias("session_end"),
+                      "messages", "items")
 
 
 def merge_session_sets(parts: DataFrame, key: str = "source_ip", gap_seconds: int = 1800) -> DataFrame:

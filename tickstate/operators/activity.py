@@ -6,13 +6,21 @@ each delivered message once, decoded, with a non-empty symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstate.functions import composite_key, utc_date, utc_hour, utc_minute
 from tickstate.operators.ordered import nearest_rank_percentiles, with_previous
 
 
+def at_least_share(part: Column, whole: Column, share: float) -> Column:
+    """``part >= share * whole`` compared exactly in integers (the share as a fraction)."""
+    f = Fraction(share).limit_denominator(1_000_000)
+    return part * F.lit(f.denominator) >= whole * F.lit(f.numerator)
+
+
 def per_symbol_daily(counted: DataFrame) -> DataFrame:
     """Messages and distinct clients per (UTC day, symbol)."""
     return counted.groupBy(utc_date("timestamp").alias("day"), "stock_code").agg(
@@ -45,7 +53,7 @@ def hot_clients(counted: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("messages")
     )
     shares = per_client.withColumn("share", F.col("messages") / F.lit(float(max(total, 1))))
-    return shares.filter(F.col("messages") >= F.lit(min_share * total))
+    return shares.filter(at_least_share(F.col("messages"), F.lit(total), min_share))
 
 
 def delay_stats(delays: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstate.functions import utc_date
+from tickstate.operators.activity import at_least_share
 
 
 def approx_distinct_clients(counted: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -27,4 +28,5 @@ def heavy_hitters(counted: DataFrame, min_share: float = 0.01) -> DataFrame:
     per = counted.groupBy(utc_date("timestamp").alias("day"), "stock_code").agg(F.count(F.lit(1)).alias("messages_est"))
     totals = per.groupBy("day").agg(F.sum("messages_est").alias("_day_total"))
     joined = per.join(totals, "day")
-    return joined.filter(F.col("messages_est") >= F.lit(min_share) * F.col("_day_total")).select("day", "stock_code", "messages_est")
+    keep = at_least_share(F.col("messages_est"), F.col("_day_total"), min_share)
+    return joined.filter(keep).select("day", "stock_code", "messages_est")

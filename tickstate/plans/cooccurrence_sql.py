@@ -25,7 +25,7 @@ SELECT symbol, component, count(*) OVER (PARTITION BY component) AS size FROM co
 
 SYMBOL_ASSOCIATION_RULES_SQL = "WITH" + BASKETS_CTE + """,
 n AS (SELECT count(DISTINCT source_ip) AS n FROM baskets),
-k AS (SELECT CAST(ceil(n * 0.05 - 1e-9) AS BIGINT) AS k FROM n),
+k AS (SELECT (n * 5 + 99) // 100 AS k FROM n),
 s1 AS (SELECT [stock_code] AS items, count(*) AS freq FROM baskets GROUP BY stock_code HAVING count(*) >= (SELECT k FROM k)),
 f1 AS (SELECT b.* FROM baskets b WHERE [stock_code] IN (SELECT items FROM s1)),
 s2 AS (SELECT [a.stock_code, b.stock_code] AS items, count(*) AS freq FROM f1 a JOIN f1 b

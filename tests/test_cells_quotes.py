@@ -120,3 +120,17 @@ def test_text_lines_numbered_across_splits(spark, tmp_path):
         for k, v in old.items():
             spark.conf.set(k, v)
     assert got == expected
+
+
+def test_csv_write_and_read_edge_values(spark, tmp_path):
+    from tickstate.sinks.tables import write_csv
+    from tickstate.sources.csv import read_csv
+
+    cases = [("0101", "0101"), ('a,"b"', 'a,"b"'), (None, None), ("", None), (" x ", "x")]
+    df = spark.createDataFrame([(i, w) for i, (w, _) in enumerate(cases)], "id int, v string")
+    path = write_csv(df, str(tmp_path / "out"), mode="errorifexists")
+    with pytest.raises(Exception):
+        write_csv(df, path, mode="errorifexists")
+    write_csv(df, path, mode="overwrite")
+    back = {r["id"]: r["v"] for r in read_csv(spark, path, schema="id int, v string").collect()}
+    assert back == {i: expected for i, (_, expected) in enumerate(cases)}

@@ -65,13 +65,11 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: Se
         buckets.withColumn("_upto", F.sum("_bc").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_n", F.sum("_bc").over(Window.partitionBy(group)))
     )
-    targets = None
-    for p in percents:
-        rank = F.floor((F.col("_n") * F.lit(p) + F.lit(99)) / F.lit(100))
-        t = buckets.withColumn("_rank", rank).filter(
-            (F.col("_upto") - F.col("_bc") < F.col("_rank")) & (F.col("_rank") <= F.col("_upto"))
-        ).select(group, "_b", "_n", "_rank", (F.col("_upto") - F.col("_bc")).alias("_before"), F.lit(p).alias("_p"))
-        targets = t if targets is None else targets.unionByName(t)
+    with_p = buckets.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in percents])))
+    rank = F.floor((F.col("_n") * F.col("_p") + F.lit(99)) / F.lit(100))
+    targets = with_p.withColumn("_rank", rank).filter(
+        (F.col("_upto") - F.col("_bc") < F.col("_rank")) & (F.col("_rank") <= F.col("_upto"))
+    ).select(group, "_b", "_n", "_rank", (F.col("_upto") - F.col("_bc")).alias("_before"), "_p")
     inside = hist.join(targets, [group, "_b"])
     wv = Window.partitionBy(group, "_p").orderBy(value)
     inside = inside.withColumn("_pos", F.col("_before") + F.sum("_c").over(wv.rowsBetween(Window.unboundedPreceding, 0)))

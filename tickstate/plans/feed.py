@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datetime import datetime, timezone
-
 from tickstate.functions import epoch_millis, field_at, format_epoch, is_valid_text, utc_date
 from tickstate.functions.times import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from tickstate.operators.dimension import dedup_dimension, project_dimension, validate_dimension
 from tickstate.operators.enrich import ARRIVAL_ORDER, STATE_COLUMNS, join_enrich, latest_state, project_state_row
 from tickstate.operators.latest import desc_nulls_last, latest_per_key
-from tickstate.operators.ordered import rank_in_order
 from tickstate.operators.messages import (
     counted_messages,
     decode_messages,
@@ -21,6 +20,7 @@ from tickstate.operators.messages import (
     encode_messages,
     payload_fields,
 )
+from tickstate.operators.ordered import rank_in_order
 from tickstate.sinks.publish import publish
 from tickstate.sinks.tables import write_table
 from tickstate.tables import new_work_dir, read_table
@@ -213,5 +213,5 @@ __all__ = [
     "STATE_COLUMNS", "classify_messages", "decoded", "dimension", "dimension_dedup", "dimension_load",
     "dimension_validate", "enriched", "enriched_state_rows", "enrichment_match_rate", "feed_quarantine_malformed",
     "feed_reencode_clean", "feed_state_backfill", "latest_by_event_time", "requests_as_messages",
-    "requests_publish", "state_as_of", "state_from_messages", "unknown_symbol_counts",
+    "requests_publish", "state_as_of", "state_from_messages", "state_history", "unknown_symbol_counts",
 ]

@@ -34,7 +34,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, slice_col: Col
     for c in cols:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
     inner = inner.withColumn("_first_in_slice", F.row_number().over(w) == 1)
-    last = sliced.groupBy(*keys, slice_name).agg(F.max(F.struct(*cols)).alias("_last"))
+    # Summarise the windowed rows: they are already partitioned by (key, slice), so no new exchange.
+    last = inner.groupBy(*keys, slice_name).agg(F.max(F.struct(*cols)).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy(slice_name)
     last = last.select(*keys, slice_name, F.lag("_last").over(ws).alias("_before"))
     joined = inner.join(last, [*keys, slice_name], "left")
@@ -94,7 +95,7 @@ def rank_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     else:
         sliced, slice_name = df.withColumn("_slice", slice_col), "_slice"
     inner = sliced.withColumn("_in", F.row_number().over(Window.partitionBy(*keys, slice_name).orderBy(*order)))
-    sizes = sliced.groupBy(*keys, slice_name).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = inner.groupBy(*keys, slice_name).agg(F.count(F.lit(1)).alias("_size"))
     ws = Window.partitionBy(*keys).orderBy(slice_name)
     sizes = sizes.select(
         *keys, slice_name,

@@ -33,9 +33,9 @@ def employee_cell_report(spark: SparkSession, base: str) -> DataFrame:
     """Write one labelled text line per employee row and return the lines with their keys."""
     lines = ops.report_lines(ops.extract_cells(employee_cells(spark, base)))
     out = new_work_dir(spark, "employee_cell_report")
-    write_table(lines, f"{out}/keyed")
-    write_text(lines, f"{out}/report")
-    return spark.read.parquet(f"{out}/keyed")
+    keyed = spark.read.parquet(write_table(lines, f"{out}/keyed"))
+    write_text(keyed, f"{out}/report")
+    return keyed
 
 
 def cells_version_history(spark: SparkSession, base: str) -> DataFrame:

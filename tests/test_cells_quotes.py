@@ -134,3 +134,14 @@ def test_csv_write_and_read_edge_values(spark, tmp_path):
     write_csv(df, path, mode="overwrite")
     back = {r["id"]: r["v"] for r in read_csv(spark, path, schema="id int, v string").collect()}
     assert back == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
+def test_report_text_dataset_holds_every_line(spark, small):
+    import glob
+    import os
+
+    keyed = cells.employee_cell_report(spark, small)
+    folder = keyed.inputFiles()[0].split("/keyed/")[0].replace("file://", "").replace("file:", "")
+    text = spark.read.text(os.path.join(folder, "report"))
+    assert glob.glob(os.path.join(folder, "report", "part-*"))
+    assert sorted(r[0] for r in text.collect()) == sorted(r["line"] for r in keyed.collect())

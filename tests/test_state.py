@@ -43,3 +43,13 @@ def test_reencoded_messages_decode_back(spark, odd):
     back = decode_messages(out.withColumn("topic", out["partition"]))
     assert back.filter("source_ip is null or epoch_ms is null or stock_code = ''").count() == 0
     assert back.count() == out.count()
+
+
+def test_publish_fails_when_the_target_exists(spark, tmp_path):
+    from tickstate.sinks.publish import publish
+
+    msgs = spark.createDataFrame([(b"10.0.0.1", b"0101.HK,1000")], "key binary, value binary")
+    path = publish(msgs, path=str(tmp_path / "topic"))
+    with pytest.raises(Exception):
+        publish(msgs, path=path)
+    assert spark.read.parquet(path).count() == 1

@@ -33,3 +33,18 @@ def test_nearest_rank_percentiles(spark, rows, width):
         assert (r["messages"], r["min"], r["max"]) == (n, vs[0], vs[-1])
         for p in (1, 50, 90, 100):
             assert r[f"p{p}"] == vs[(n * p + 99) // 100 - 1]
+
+
+def test_event_session_starts_agree_with_sessions(spark, odd):
+    from tickstate.operators.sessions import sessions, with_session_start
+    from tickstate.plans.activity import counted
+
+    events = counted(spark, odd).filter("source_ip is not null")
+    tagged = with_session_start(events, slice_seconds=600)
+    per_start = tagged.groupBy("source_ip", "session_start").agg(
+        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("stock_code").alias("symbols"),
+    )
+    assert tagged.count() == events.count()
+    got = sorted(map(tuple, per_start.collect()), key=repr)
+    assert got == sorted(map(tuple, sessions(events).select(*per_start.columns).collect()), key=repr)

@@ -93,14 +93,9 @@ def test_symbol_counts_stream_in_batches(spark, odd, tmp_path, slide, window):
     got = windows.read_symbol_counts(spark, str(tmp_path / "c"))
     compacted = windows.read_symbol_counts(spark, windows.compact_symbol_counts(spark, str(tmp_path / "c"), str(tmp_path / "c2")))
     assert rows_of(compacted) == rows_of(got)
-    minutes = 5 if slide else 1
-    sql = "WITH" + activity_sql.COUNTED_CTE + f""",
-    ev AS (SELECT stock_code, make_timestamp(epoch_ms * 1000) AS t FROM counted
-           WHERE epoch_ms IS NOT NULL AND floor(epoch_ms / 1000.0) BETWEEN -62135596800 AND 253402300799),
-    w AS (SELECT stock_code, time_bucket(INTERVAL 1 MINUTE, t) - INTERVAL (k) MINUTE AS ws
-          FROM ev, range({minutes}) r(k))
-    SELECT ws AS window_start, ws + INTERVAL {minutes} MINUTE AS window_end, stock_code, count(*) AS messages
-    FROM w GROUP BY 1, 3"""
+    from tickstate.plans import streams_sql
+
+    sql = streams_sql.SYMBOL_COUNTS_SLIDING_STREAM_SQL if slide else streams_sql.SYMBOL_COUNTS_TUMBLING_STREAM_SQL
     assert_same_rows(rows_of(got), duckdb_rows(sql, odd))
 
 
@@ -226,3 +221,15 @@ def test_bounded_state_variants_match_when_the_delay_covers_the_data(spark, odd,
                                            watermark_delay="30 days"))
     assert rows_of(windows.read_symbol_counts(spark, str(tmp_path / "c2"))) == rows_of(
         windows.read_symbol_counts(spark, str(tmp_path / "c1")))
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("feed_dedup_stream", "FEED_DEDUP_STREAM_SQL"),
+    ("feed_raw_landing_stream", "FEED_RAW_LANDING_STREAM_SQL"),
+    ("symbol_counts_tumbling_stream", "SYMBOL_COUNTS_TUMBLING_STREAM_SQL"),
+    ("symbol_counts_sliding_stream", "SYMBOL_COUNTS_SLIDING_STREAM_SQL"),
+])
+def test_stream_jobs_match_sql(spark, odd, job, sql):
+    from tickstate.plans import streams_sql
+
+    assert_same_rows(rows_of(getattr(streams, job)(spark, odd)), duckdb_rows(getattr(streams_sql, sql), odd))

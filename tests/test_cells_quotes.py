@@ -12,6 +12,7 @@ CASES = [
     (cells.cells_version_history, cells_sql.CELLS_VERSION_HISTORY_SQL),
     (cells.cells_to_map, cells_sql.CELLS_TO_MAP_SQL),
     (cells.cells_qualifier_profile, cells_sql.CELLS_QUALIFIER_PROFILE_SQL),
+    (cells.table_to_cells, cells_sql.TABLE_TO_CELLS_SQL),
     (quotes.quote_csv_rows, quotes_sql.QUOTE_CSV_READ_SQL),
     (quotes.quote_csv_typed_validate, quotes_sql.QUOTE_CSV_TYPED_VALIDATE_SQL),
     (quotes.quote_csv_latest_close, quotes_sql.QUOTE_CSV_LATEST_CLOSE_SQL),

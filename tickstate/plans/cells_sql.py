@@ -50,3 +50,13 @@ SELECT family, qualifier, count(*) AS row_keys, CAST(sum(versions) AS BIGINT) AS
        CAST(sum(empty) AS BIGINT) AS empty_values, CAST(sum(bad) AS BIGINT) AS bad_utf8,
        min(first_v) AS first_version, max(last_v) AS last_version
 FROM per_cell GROUP BY 1, 2"""
+
+TABLE_TO_CELLS_SQL = """
+WITH v AS (
+  SELECT rowkey, 'STOCK_CODE' AS qualifier, stock_code AS text FROM stock_state
+  UNION ALL SELECT rowkey, 'STOCK_NAME', stock_name FROM stock_state
+  UNION ALL SELECT rowkey, 'LAST_PRICE', CAST(last_price AS VARCHAR) FROM stock_state
+  UNION ALL SELECT rowkey, 'TIMESTAMP', "timestamp" FROM stock_state
+)
+SELECT encode(rowkey) AS row_key, '0' AS family, qualifier, CAST(1772409600000 AS BIGINT) AS version, encode(text) AS value
+FROM v WHERE text IS NOT NULL"""

@@ -17,6 +17,7 @@ CASES = [
     (quotes.quote_csv_typed_validate, quotes_sql.QUOTE_CSV_TYPED_VALIDATE_SQL),
     (quotes.quote_csv_latest_close, quotes_sql.QUOTE_CSV_LATEST_CLOSE_SQL),
     (quotes.quote_csv_file_audit, quotes_sql.QUOTE_CSV_FILE_AUDIT_SQL),
+    (quotes.table_csv_write, quotes_sql.TABLE_CSV_WRITE_SQL),
 ]
 
 

@@ -64,3 +64,14 @@ SELECT file_name,
        count(*) FILTER (WHERE is_data) AS data_rows, count(*) FILTER (WHERE is_data AND width <> 5) AS wrong_width,
        bool_or(suffix(line, chr(13))) AS crlf
 FROM f GROUP BY 1"""
+
+
+def _csv_text_sql(column: str) -> str:
+    """Text after a CSV write and read with default options: edges up to space trimmed, empty read as NULL."""
+    return f"""NULLIF(regexp_replace({column}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"""
+
+
+TABLE_CSV_WRITE_SQL = f"""
+SELECT {_csv_text_sql('rowkey')} AS rowkey, {_csv_text_sql('stock_code')} AS stock_code,
+       {_csv_text_sql('stock_name')} AS stock_name, last_price, {_csv_text_sql('"timestamp"')} AS "timestamp"
+FROM stock_state"""

@@ -18,6 +18,7 @@ CASES = [
     (quotes.quote_csv_latest_close, quotes_sql.QUOTE_CSV_LATEST_CLOSE_SQL),
     (quotes.quote_csv_file_audit, quotes_sql.QUOTE_CSV_FILE_AUDIT_SQL),
     (quotes.table_csv_write, quotes_sql.TABLE_CSV_WRITE_SQL),
+    (quotes.feed_enrich_csv_prices, quotes_sql.FEED_ENRICH_CSV_PRICES_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tickstate.plans.feed_sql import ARRIVAL_ORDER_SQL, DECODED_MESSAGES_CTE, STATE_TIME_SQL
+
 QUOTE_ROWS_CTE = """
 cleaned AS (
   SELECT file_name, line_no,
@@ -75,3 +77,21 @@ TABLE_CSV_WRITE_SQL = f"""
 SELECT {_csv_text_sql('rowkey')} AS rowkey, {_csv_text_sql('stock_code')} AS stock_code,
        {_csv_text_sql('stock_name')} AS stock_name, last_price, {_csv_text_sql('"timestamp"')} AS "timestamp"
 FROM stock_state"""
+
+
+def _feed_enrich_csv_prices_sql() -> str:
+    return "WITH" + DECODED_MESSAGES_CTE + "," + TYPED_CTE + f""",
+close AS (
+  SELECT symbol, arg_max(price, (day, file_name, line_no)) AS last_price
+  FROM validated WHERE reason IS NULL AND price IS NOT NULL GROUP BY 1
+),
+enriched AS (
+  SELECT coalesce(source_ip, '') || '|' || coalesce(stock_code, '') AS rowkey, stock_code,
+         CAST(NULL AS VARCHAR) AS stock_name, close.last_price, {STATE_TIME_SQL} AS "timestamp", "partition", "offset"
+  FROM decoded LEFT JOIN close ON decoded.stock_code = close.symbol
+)
+SELECT rowkey, stock_code, stock_name, last_price, "timestamp" FROM enriched
+QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY {ARRIVAL_ORDER_SQL}) = 1"""
+
+
+FEED_ENRICH_CSV_PRICES_SQL = _feed_enrich_csv_prices_sql()

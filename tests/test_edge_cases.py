@@ -140,3 +140,27 @@ def test_salted_join_equals_plain_join(spark, odd):
     salted = join_enrich(decoded, dim, salt=7)
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def python_parse_long(text):
+    """The integer rule in plain Python: optional sign, ASCII digits, optional dot and digits."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", text, flags=re.ASCII)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="+-.0123456789 ex\n", max_size=24),
+                          st.integers(-(2 ** 70), 2 ** 70).map(str)), min_size=1, max_size=40))
+def test_parse_long_matches_the_rule(spark, texts):
+    from tickstate.functions import parse_long
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_long("t")).collect()]
+    assert got == [python_parse_long(t) for t in texts]

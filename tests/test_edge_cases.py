@@ -164,3 +164,27 @@ def test_parse_long_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_long("t")).collect()]
     assert got == [python_parse_long(t) for t in texts]
+
+
+def python_state_time(epoch_ms):
+    """UTC text of epoch milliseconds truncated toward zero to seconds; None outside years 1 to 9999."""
+    from datetime import datetime, timedelta
+
+    if epoch_ms is None:
+        return None
+    seconds = int(epoch_ms / 1000) if abs(epoch_ms) < 2 ** 52 else None
+    if seconds is None or not (-62135596800 <= seconds <= 253402300799):
+        return None
+    return (datetime(1970, 1, 1) + timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S").rjust(19, "0")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-62135596800999, 253402300800999),
+                          st.sampled_from([-1500, -1, 0, 999, 1000, 253402300799999, 253402300800000, -62135596800000,
+                                           -62135596801000, 2 ** 63 - 1, -(2 ** 63)])), min_size=1, max_size=40))
+def test_state_time_matches_python(spark, values):
+    from tickstate.functions import format_epoch, millis_to_seconds
+
+    df = spark.createDataFrame([(v,) for v in values], "ms long")
+    got = [r[0] for r in df.select(format_epoch(millis_to_seconds("ms"))).collect()]
+    assert got == [python_state_time(v) for v in values]

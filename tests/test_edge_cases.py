@@ -188,3 +188,31 @@ def test_state_time_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "ms long")
     got = [r[0] for r in df.select(format_epoch(millis_to_seconds("ms"))).collect()]
     assert got == [python_state_time(v) for v in values]
+
+
+def python_shortest_plain(x):
+    """Shortest round-tripping decimal of ``x`` written without an exponent, always with a dot."""
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    return text if "." in text else text + ".0"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.floats(min_value=-1e15, max_value=1e15, allow_nan=False),
+                          st.integers(0, 10 ** 7).map(lambda n: n / 1000),
+                          st.floats(allow_nan=False, allow_infinity=False),
+                          st.sampled_from([0.1, 3.0, 24.5, 1e-7, 123456.789, -0.0, 5e-324, -9.927526082972116e+17])),
+                min_size=1, max_size=40))
+def test_shortest_decimal_matches_python(spark, values):
+    from tickstate.functions import shortest_decimal
+
+    from tickstate.functions.numbers import shortest_scientific
+
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    staged = df.select("x", shortest_scientific("x").alias("sci"))
+    got = [r[0] for r in staged.select(shortest_decimal("x", "sci")).collect()]
+    for v, text in zip(values, got):
+        expected = python_shortest_plain(float(v))
+        assert "." in text and "e" not in text.lower() and float(text) == float(v)
+        assert len(text.lstrip("-0.").replace(".", "").rstrip("0")) == len(expected.lstrip("-0.").replace(".", "").rstrip("0"))

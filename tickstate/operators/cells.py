@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstate.functions import bytes_to_text, is_valid_text, shortest_decimal
+from tickstate.functions.numbers import shortest_scientific
 from tickstate.operators.ordered import with_previous
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -101,12 +102,13 @@ def table_to_cells(table: DataFrame, key: str, family: str, version: int, column
     The qualifier is the column name in upper case; doubles are written as their
     shortest plain decimal, so pivoting the cells back restores the table exactly.
     """
-    as_text = []
-    for c in columns:
-        dtype = dict(table.dtypes)[c]
-        text = shortest_decimal(c) if dtype in ("double", "float") else F.col(c).cast("string")
-        as_text.append(text.alias(c.upper()))
-    wide = table.select(F.col(key).alias("_key"), *as_text)
+    doubles = [c for c in columns if dict(table.dtypes)[c] in ("double", "float")]
+    staged = table.select(key, *columns, *[shortest_scientific(c).alias(f"_sci_{c}") for c in doubles])
+    as_text = [
+        (shortest_decimal(c, f"_sci_{c}") if c in doubles else F.col(c).cast("string")).alias(c.upper())
+        for c in columns
+    ]
+    wide = staged.select(F.col(key).alias("_key"), *as_text)
     long = wide.unpivot(["_key"], [c.upper() for c in columns], "qualifier", "_text").filter(F.col("_text").isNotNull())
     return long.select(
         F.col("_key").cast("binary").alias("row_key"), F.lit(family).alias("family"), "qualifier",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -21,7 +20,9 @@ MIN_OVERLAP = 0.8
 MIN_SCORE = 0.6
 #: Items in one index; more items are searched as several indexes in turn.
 ITEMS_AT_ONCE = 20_000
-BLOCK = 32
+BLOCK = 8
+#: New words in each passage, in lengths of the longest item.
+PASSAGE = 3
 K1, B = 1.2, 0.75
 _WORD = regex.compile(r"[^\W_]+")
 
@@ -64,95 +65,45 @@ class ItemIndex:
             weights[word] = at, idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length))
             best[at] += weights[word][1]
         self.term = {word: i for i, word in enumerate(weights, 1)}
-        self.items, self.weights, self.last, self.high = [[]], [[]], [[]], [[]]
-        self.most = np.zeros(len(weights) + 1)
-        for i, (at, weight) in enumerate(weights.values(), 1):
+        none = np.zeros(0, dtype=np.int64), np.zeros(0)
+        self.postings, self.peaks = [none], [none]
+        for at, weight in weights.values():
             weight = weight / best[at]
-            cuts = np.arange(0, len(at), BLOCK)
-            self.items.append(at.tolist())
-            self.weights.append(weight.tolist())
-            self.last.append(at[np.minimum(cuts + BLOCK, len(at)) - 1].tolist())
-            self.high.append(np.maximum.reduceat(weight, cuts).tolist())
-            self.most[i] = weight.max()
-        self._set_common(len(items))
-
-    def _set_common(self, n_items: int) -> None:
-        """Set aside the most common terms that give no item more than half the threshold.
-
-        A passage can then only reach the threshold if its other terms may add up to the
-        missing half, which rules out most passages without a search.
-        """
-        given = np.zeros(n_items)
-        self.rare = self.most.copy()
-        self.needed = MIN_SCORE
-        for t in sorted(range(1, len(self.items)), key=lambda t: -len(self.items[t])):
-            given[self.items[t]] += self.weights[t]
-            if given.max() > MIN_SCORE / 2:
-                break
-            self.rare[t] = 0.0
-            self.needed = MIN_SCORE - given.max()
+            block = at // BLOCK
+            cuts = np.flatnonzero(np.diff(block, prepend=-1))
+            self.postings.append((at, weight))
+            self.peaks.append((block[cuts], np.maximum.reduceat(weight, cuts)))
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """Items scoring ``least`` or more for the distinct ``terms``, by block-max WAND.
 
-        The cursors stand in item order. The pivot is the first item that the terms up
-        to it could lift over the threshold; if the blocks around it cannot, all of these blocks are
-        skipped at once.
+        The highest weights of the terms in a block of items bound every score in
+        the block. Only blocks whose bound reaches the threshold are scored, so the
+        result is the same as scoring every item.
         """
-        found = []
-        cursors = [[self.items[t][0], t, 0] for t in terms]
-        while cursors:
-            cursors.sort()
-            reach, pivot = 0.0, -1
-            for i, (_, t, _) in enumerate(cursors):
-                reach += self.most[t]
-                if reach >= least:
-                    pivot = i
-                    break
-            if pivot < 0:
-                break
-            item = cursors[pivot][0]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
-                pivot += 1
-            bound, block_end = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else len(self.parts)
-            for _, t, at in cursors[: pivot + 1]:
-                block = bisect_left(self.last[t], item, at // BLOCK)
-                if block < len(self.last[t]):
-                    bound += self.high[t][block]
-                    block_end = min(block_end, self.last[t][block] + 1)
-            if bound < least:
-                target = max(block_end, item + 1)
-            elif cursors[0][0] == item:
-                score = sum(self.weights[t][at] for _, t, at in cursors[: pivot + 1])
-                if score >= least:
-                    found.append((item, score))
-                target = item + 1
-            else:
-                target = item
-            for cursor in cursors[: pivot + 1]:
-                own = self.items[cursor[1]]
-                cursor[2] = bisect_left(own, target, cursor[2])
-                cursor[0] = own[cursor[2]] if cursor[2] < len(own) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
-        return found
+        blocks, highs = map(np.concatenate, zip(*(self.peaks[t] for t in terms)))
+        open_blocks = np.bincount(blocks, highs) >= least
+        if not open_blocks.any():
+            return []
+        items, weights = map(np.concatenate, zip(*(self.postings[t] for t in terms)))
+        kept = open_blocks[items // BLOCK]
+        scores = np.bincount(items[kept], weights[kept])
+        return [(i, float(scores[i])) for i in np.flatnonzero(scores >= least).tolist()]
 
     def leaks(self, words: list[str]) -> dict[int, tuple[float, float, float]]:
         """Item -> (score, question overlap, answer overlap) for the items that ``words`` repeats.
 
-        Passages are twice as long as the longest item and overlap by half, so each
-        possible copy lies whole in one of them.
+        Passages overlap by the length of the longest item, so each possible copy lies
+        whole in one of them.
         """
         terms = np.fromiter(map(self.term.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        total = np.concatenate([[0.0], np.cumsum(self.rare[terms])])
-        starts = np.arange(0, max(len(words) - self.longest, 1), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
+        starts = np.arange(0, max(len(words) - self.longest, 1), PASSAGE * self.longest)
+        ends = np.minimum(starts + (PASSAGE + 1) * self.longest, len(words))
         found: dict[int, tuple[float, float, float]] = {}
         for a, b in zip(starts, ends):
-            if total[b] - total[a] < self.needed:
-                continue
             distinct = np.unique(terms[a:b])
             distinct = distinct[distinct > 0]
-            if self.rare[distinct].sum() < self.needed:
+            if not len(distinct):
                 continue
             hits = self.search(distinct.tolist(), MIN_SCORE)
             if not hits:

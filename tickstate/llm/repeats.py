@@ -6,7 +6,8 @@ around an anchor that occurs twice can hold a repeat, and all windows that may b
 under one anchor. The steps are:
 
 1. count anchors and keep, for each document, those that occur again;
-2. cut out the stretch of each such anchor, and settle equal stretches by their digest;
+2. cut out the stretch of each such anchor, and settle equal stretches by their digest,
+   first within each document and then among all;
 3. compare the remaining different stretches in shards of bounded size;
 4. for anchors with very many different stretches, count single windows instead.
 """
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from tickstate.llm.stored import stored
 
 #: Different stretches under one anchor that are still compared in one shard.
-ANCHOR_LIMIT = 1000
-SHARD_BYTES = 4_000_000
+ANCHOR_LIMIT = 10_000
+SHARD_BYTES = 2_000_000
 _POSITION_BITS = 28
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 KEY = ["doc_id", "version"]
@@ -103,14 +104,19 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            each = [anchors(units.codes(t), window, gram)[0] for t in pdf["text"]]
-            sizes = [len(x) for x in each]
-            yield pd.DataFrame({"doc_id": np.repeat(pdf["doc_id"].to_numpy(), sizes), "version": np.repeat(pdf["version"].to_numpy(), sizes),
-                                "anchor": np.concatenate([np.zeros(0, dtype=np.int64), *each])})
+            each = [np.unique(anchors(units.codes(t), window, gram)[0], return_counts=True) for t in pdf["text"]]
+            sizes = [len(x) for x, _ in each]
+            yield pd.DataFrame({
+                "doc_id": np.repeat(pdf["doc_id"].to_numpy(), sizes),
+                "version": np.repeat(pdf["version"].to_numpy(), sizes),
+                "anchor": np.concatenate([np.zeros(0, dtype=np.int64), *(x for x, _ in each)]),
+                "twice": np.concatenate([np.zeros(0, dtype=bool), *(n > 1 for _, n in each)]),
+            })
 
-    thin = texts.mapInPandas(found, "doc_id long, version int, anchor long")
-    again = thin.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    wanted = thin.join(again, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("wanted"))
+    thin = texts.mapInPandas(found, "doc_id long, version int, anchor long, twice boolean")
+    again = thin.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("inside")).filter("n > 1 or inside")
+    wanted = thin.select(*KEY, "anchor").join(again.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_list("anchor").alias("wanted"))
+    wanted = stored(spark, wanted, "repeats")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -120,17 +126,34 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
                 kept = np.isin(anchor, chosen)
                 anchor, first, last = anchor[kept], first[kept], last[kept]
                 pieces = [text[a:b] for a, b in zip(starts[first].tolist(), ends[last + window - 1].tolist())]
-                yield pd.DataFrame({"doc_id": doc_id, "version": version, "anchor": anchor, "first": first.astype(np.int32), "last": last.astype(np.int32),
-                                    "digest": [xxhash.xxh3_128_digest(p) for p in pieces], "stretch": pieces})
+                digests = [xxhash.xxh3_128_digest(p) for p in pieces]
+                seen: dict[bytes, int] = {}
+                earliest = np.array([seen.setdefault(d, i) for i, d in enumerate(digests)], dtype=np.int64)
+                new = earliest == np.arange(len(digests))
+                settled = ~new
+                if not keep_first:
+                    settled[earliest[~new]] = True
+                spans = merge_ranges(list(zip(first[settled].tolist(), (last[settled] + window).tolist())))
+                at = np.flatnonzero(new)
+                yield pd.DataFrame({
+                    "doc_id": doc_id, "version": version,
+                    "anchor": [*anchor[at], *(0 for _ in spans)],
+                    "first": [*first[at].tolist(), *(a for a, _ in spans)],
+                    "last": [*last[at].tolist(), *(b for _, b in spans)],
+                    "digest": [*(digests[i] for i in at), *(None for _ in spans)],
+                    "stretch": [*(pieces[i] for i in at), *(None for _ in spans)],
+                })
 
     schema = "doc_id long, version int, anchor long, first int, last int, digest binary, stretch binary"
-    pieces = stored(spark, texts.join(wanted, KEY).mapInPandas(_in_batches(cut), schema), "repeats")
+    cuts = stored(spark, texts.join(wanted, KEY).mapInPandas(_in_batches(cut), schema), "repeats")
+    within = cuts.filter("digest is null").select(*KEY, F.col("first").alias("begin"), F.col("last").alias("end"))
+    pieces = cuts.filter("digest is not null")
     place = F.struct("doc_id", "version", "first")
     classes = pieces.groupBy("anchor", "digest").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
     classes = stored(spark, classes, "repeats")
     whole = pieces.select("anchor", "digest", *KEY, "first", "last").join(classes, ["anchor", "digest"])
     whole = whole.filter(place != F.col("earliest") if keep_first else F.col("n") > 1)
-    ranges = whole.select(*KEY, F.col("first").alias("begin"), (F.col("last") + window).alias("end"))
+    ranges = within.unionByName(whole.select(*KEY, F.col("first").alias("begin"), (F.col("last") + window).alias("end")))
 
     variety = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     first_places = classes.join(variety, "anchor").select("anchor", "digest", "earliest", "kinds")

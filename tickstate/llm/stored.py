@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstate.tables import new_work_dir
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     The result no longer depends on the steps before it, so an executor lost later
-    costs no recomputation, and a costly step read twice runs once.
+    costs no recomputation, and a costly step read twice runs once. Spark drops the
+    shuffle files of the write when it ends, since nothing reads them again.
     """
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)

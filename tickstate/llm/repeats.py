@@ -113,12 +113,13 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
                 "twice": np.concatenate([np.zeros(0, dtype=bool), *(n > 1 for _, n in each)]),
             })
 
-    thin = texts.mapInPandas(found, "doc_id long, version int, anchor long, twice boolean")
+    thin = stored(spark, texts.mapInPandas(found, "doc_id long, version int, anchor long, twice boolean"), "repeats")
     again = thin.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("inside")).filter("n > 1 or inside")
     wanted = thin.select(*KEY, "anchor").join(again.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_list("anchor").alias("wanted"))
     wanted = stored(spark, wanted, "repeats")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = _Columns()
         for pdf in batches:
             for doc_id, version, text, chosen in zip(pdf["doc_id"], pdf["version"], pdf["text"], pdf["wanted"]):
                 starts, ends = units.bounds(text)
@@ -126,26 +127,27 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
                 kept = np.isin(anchor, chosen)
                 anchor, first, last = anchor[kept], first[kept], last[kept]
                 pieces = [text[a:b] for a, b in zip(starts[first].tolist(), ends[last + window - 1].tolist())]
-                digests = [xxhash.xxh3_128_digest(p) for p in pieces]
+                digests = list(map(xxhash.xxh3_128_digest, pieces))
                 seen: dict[bytes, int] = {}
-                earliest = np.array([seen.setdefault(d, i) for i, d in enumerate(digests)], dtype=np.int64)
+                earliest = np.fromiter((seen.setdefault(d, i) for i, d in enumerate(digests)), dtype=np.int64, count=len(digests))
                 new = earliest == np.arange(len(digests))
-                settled = ~new
-                if not keep_first:
-                    settled[earliest[~new]] = True
-                spans = merge_ranges(list(zip(first[settled].tolist(), (last[settled] + window).tolist())))
-                at = np.flatnonzero(new)
-                yield pd.DataFrame({
-                    "doc_id": doc_id, "version": version,
-                    "anchor": [*anchor[at], *(0 for _ in spans)],
-                    "first": [*first[at].tolist(), *(a for a, _ in spans)],
-                    "last": [*last[at].tolist(), *(b for _, b in spans)],
-                    "digest": [*(digests[i] for i in at), *(None for _ in spans)],
-                    "stretch": [*(pieces[i] for i in at), *(None for _ in spans)],
-                })
+                if not new.all():
+                    settled = ~new
+                    if not keep_first:
+                        settled[earliest[~new]] = True
+                    spans = np.array(merge_ranges(list(zip(first[settled].tolist(), (last[settled] + window).tolist()))))
+                    rows.add(doc_id, version, np.zeros(len(spans), dtype=np.int64), spans[:, 0], spans[:, 1], [None] * len(spans), [None] * len(spans))
+                    at = np.flatnonzero(new).tolist()
+                    anchor, first, last = anchor[new], first[new], last[new]
+                    digests, pieces = [digests[i] for i in at], [pieces[i] for i in at]
+                rows.add(doc_id, version, anchor, first, last, digests, pieces)
+                if rows.size >= 20_000:
+                    yield rows.frame()
+                    rows = _Columns()
+        yield rows.frame()
 
     schema = "doc_id long, version int, anchor long, first int, last int, digest binary, stretch binary"
-    cuts = stored(spark, texts.join(wanted, KEY).mapInPandas(_in_batches(cut), schema), "repeats")
+    cuts = stored(spark, texts.join(wanted, KEY).mapInPandas(cut, schema), "repeats")
     within = cuts.filter("digest is null").select(*KEY, F.col("first").alias("begin"), F.col("last").alias("end"))
     pieces = cuts.filter("digest is not null")
     place = F.struct("doc_id", "version", "first")
@@ -163,26 +165,32 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
     shards = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1))
     few = compared.filter(F.col("kinds") <= ANCHOR_LIMIT).groupBy(shards.alias("shard"))
     result = "doc_id long, version int, begin int, end int"
-    return ranges.unionByName(few.applyInPandas(shard, result)).unionByName(
-        _by_window(compared.filter(F.col("kinds") > ANCHOR_LIMIT), units, keep_first)
-    )
+    many = _by_window(compared.filter(F.col("kinds") > ANCHOR_LIMIT), units, keep_first)
+    return stored(spark, ranges.unionByName(few.applyInPandas(shard, result)).unionByName(many).distinct(), "repeats")
 
 
-def _in_batches(cut):
-    """Join the small frames of single documents into larger ones."""
+class _Columns:
+    """Rows of many documents, gathered into one frame."""
 
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in cut(batches):
-            held.append(frame)
-            size += len(frame)
-            if size >= 20_000:
-                yield pd.concat(held)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held)
+    def __init__(self) -> None:
+        self.keys: list[tuple[int, int, int]] = []
+        self.numbers: list[np.ndarray] = []
+        self.digests: list[bytes | None] = []
+        self.stretches: list[bytes | None] = []
+        self.size = 0
 
-    return joined
+    def add(self, doc_id: int, version: int, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, digests: list, stretches: list) -> None:
+        self.keys.append((doc_id, version, len(anchor)))
+        self.numbers.append(np.stack([anchor, first, last]))
+        self.digests += digests
+        self.stretches += stretches
+        self.size += len(anchor)
+
+    def frame(self) -> pd.DataFrame:
+        ids, versions, sizes = np.array(self.keys, dtype=np.int64).reshape(-1, 3).T
+        anchor, first, last = np.concatenate([np.zeros((3, 0), dtype=np.int64), *self.numbers], axis=1)
+        return pd.DataFrame({"doc_id": np.repeat(ids, sizes), "version": np.repeat(versions, sizes), "anchor": anchor, "first": first,
+                             "last": last, "digest": pd.Series(self.digests, dtype=object), "stretch": pd.Series(self.stretches, dtype=object)})
 
 
 def _by_window(pieces: DataFrame, units: Units, keep_first: bool) -> DataFrame:
@@ -232,7 +240,7 @@ def merge_ranges(ranges: list) -> list[tuple[int, int]]:
 
 def without_ranges(texts: DataFrame, ranges: DataFrame, units: Units, joint: bytes) -> DataFrame:
     """Each text's ``n_units``, ``n_removed``, ``n_spans`` and the binary ``kept`` text without the ranges."""
-    spans = ranges.distinct().groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    spans = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
     @F.pandas_udf("n_units long, n_removed long, n_spans long, kept binary")
     def cut(text: pd.Series, marked: pd.Series) -> pd.DataFrame:

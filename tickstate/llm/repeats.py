@@ -83,13 +83,13 @@ def anchors(codes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.n
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``version`` and binary ``text``: two rows have one key only if they are equal.
+    """``doc_id``, ``version``, binary ``text`` and the input ``row``: rows share a key only if id and text are equal.
 
     A null id sorts before all others.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
-                       F.hash(text).alias("version"), text.cast("binary").alias("text"))
+                       F.hash(text).alias("version"), text.cast("binary").alias("text"), F.struct(*docs.columns).alias("row"))
 
 
 def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_first: bool,
@@ -113,6 +113,7 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
                 "twice": np.concatenate([np.zeros(0, dtype=bool), *(n > 1 for _, n in each)]),
             })
 
+    texts = texts.select(*KEY, "text")
     thin = stored(spark, texts.mapInPandas(found, "doc_id long, version int, anchor long, twice boolean"), "repeats")
     again = thin.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("inside")).filter("n > 1 or inside")
     wanted = thin.select(*KEY, "anchor").join(again.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_list("anchor").alias("wanted"))
@@ -239,7 +240,7 @@ def merge_ranges(ranges: list) -> list[tuple[int, int]]:
 
 
 def without_ranges(texts: DataFrame, ranges: DataFrame, units: Units, joint: bytes) -> DataFrame:
-    """Each text's ``n_units``, ``n_removed``, ``n_spans`` and the binary ``kept`` text without the ranges."""
+    """Each text's ``n_units``, ``n_removed``, ``n_spans`` and the binary ``kept`` text without the ranges, beside its ``row``."""
     spans = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
     @F.pandas_udf("n_units long, n_removed long, n_spans long, kept binary")
@@ -256,4 +257,4 @@ def without_ranges(texts: DataFrame, ranges: DataFrame, units: Units, joint: byt
             out.append((len(starts), sum(b - a for a, b in gone), len(gone), kept))
         return pd.DataFrame(out, columns=["n_units", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, KEY, "left").withColumn("cut", cut("text", "ranges")).select("doc_id", "cut.*")
+    return texts.join(spans, KEY, "left").withColumn("cut", cut("text", "ranges")).select("row", "doc_id", "cut.*")

@@ -185,11 +185,11 @@ BYTES = Units(MIN_BYTES, GRAM_BYTES, byte_codes, byte_bounds)
 def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document without the bytes that a 100-byte string covers which also starts earlier.
 
-    Returns ``doc_id``, ``n_units`` (bytes), ``n_removed``, ``n_spans`` (maximal removed
+    Returns the input ``row``, ``doc_id``, ``n_units`` (bytes), ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (binary: a cut can fall inside a character). Earlier means a smaller id, or an earlier start
     in the same document. Null texts are empty. Rows that are equal in id and text count as one
     document and each come back; other rows with one id are ordered by a hash of the
-    text. A null id comes back as the least long. Other columns are not read.
+    text. A null id comes back as the least long. Other columns stay in ``row``.
     """
     texts = keyed(docs, id_col, text_col)
     return without_ranges(texts, repeated_ranges(spark, texts, BYTES, True, later_copies), BYTES, b"")

@@ -79,11 +79,11 @@ def repeated_passages(group: pd.DataFrame) -> pd.DataFrame:
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document without the words of every passage of 35 words that also occurs elsewhere.
 
-    Returns ``doc_id``, ``n_units`` (words), ``n_removed``, ``n_spans`` and ``kept`` (binary, words joined by
+    Returns the input ``row``, ``doc_id``, ``n_units`` (words), ``n_removed``, ``n_spans`` and ``kept`` (binary, words joined by
     one space). Every occurrence goes, in one document or several. Words are runs of anything
     but ASCII white space, unchanged. Null texts have none. A repeated row is another
     document, so its passages occur twice. A null id comes back as the least long. Other
-    columns are not read.
+    columns stay in ``row``.
     """
     texts = keyed(docs, id_col, text_col)
     return without_ranges(texts, repeated_ranges(spark, texts, WORDS, False, repeated_passages), WORDS, b" ")

@@ -167,7 +167,8 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
     few = compared.filter(F.col("kinds") <= ANCHOR_LIMIT).groupBy(shards.alias("shard"))
     result = "doc_id long, version int, begin int, end int"
     many = _by_window(compared.filter(F.col("kinds") > ANCHOR_LIMIT), units, keep_first)
-    return stored(spark, ranges.unionByName(few.applyInPandas(shard, result)).unionByName(many).distinct(), "repeats")
+    parts = [stored(spark, part.distinct(), "repeats") for part in (ranges, few.applyInPandas(shard, result), many)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 class _Columns:

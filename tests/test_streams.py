@@ -31,14 +31,14 @@ def test_enrich_upsert_stream_matches_backfill(spark, odd):
 def test_enrich_upsert_in_batches_restart_and_replay(spark, odd, tmp_path):
     src = split_feed(str(tmp_path / "feed"), odd, 4)
     work = str(tmp_path / "work")
-    target = streams.run_enrich_upsert(spark, src, odd, work)
+    target = streams.run_enrich_upsert(spark, src, odd, work, max_files_per_trigger=1)
     expected = duckdb_rows(feed_sql.FEED_STATE_BACKFILL_SQL, odd)
     assert_same_rows(rows_of(enrich_upsert.read_enriched_state(spark, target)), expected)
     from tickstate.sinks.upsert import batch_ids
 
     assert len(batch_ids(spark, target)) == 4
     # A restart with the same checkpoint finds nothing new.
-    streams.run_enrich_upsert(spark, src, odd, work)
+    streams.run_enrich_upsert(spark, src, odd, work, max_files_per_trigger=1)
     assert len(batch_ids(spark, target)) == 4
     # Replaying batch 2 rewrites its folder and changes nothing.
     batch = spark.read.parquet(os.path.join(src, "part-002.parquet"))
@@ -57,7 +57,7 @@ def test_enrich_upsert_in_batches_restart_and_replay(spark, odd, tmp_path):
 
 def test_new_checkpoint_rejected_for_used_target(spark, odd, tmp_path):
     src = split_feed(str(tmp_path / "feed"), odd, 2)
-    target = streams.run_enrich_upsert(spark, src, odd, str(tmp_path / "a"))
+    target = streams.run_enrich_upsert(spark, src, odd, str(tmp_path / "a"), max_files_per_trigger=1)
     stream = read_message_stream(spark, src)
     with pytest.raises(ValueError):
         enrich_upsert.start_enrich_upsert(stream, lambda: feed.dimension(spark, odd), target, str(tmp_path / "new_ck"))
@@ -123,7 +123,7 @@ def test_upserts_continue_on_a_compacted_target(spark, odd, tmp_path):
     for i in range(2):
         os.link(os.path.join(full, f"part-{i:03d}.parquet"), src / f"part-{i:03d}.parquet")
     work = str(tmp_path / "work")
-    target = streams.run_enrich_upsert(spark, str(src), odd, work)
+    target = streams.run_enrich_upsert(spark, str(src), odd, work, max_files_per_trigger=1)
     new_target = enrich_upsert.compact_enriched_state(spark, target, str(tmp_path / "compacted"))
     for i in range(2, 4):
         os.link(os.path.join(full, f"part-{i:03d}.parquet"), src / f"part-{i:03d}.parquet")

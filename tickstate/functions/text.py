@@ -23,7 +23,12 @@ def is_valid_text(c: ColumnOrName) -> Column:
 
 
 def quote_regex(literal: str) -> str:
-    """A Java regular expression matching ``literal`` verbatim."""
+    """A Java regular expression matching ``literal`` verbatim.
+
+    A single ordinary character stays as it is, which Java splits at without a pattern.
+    """
+    if len(literal) == 1 and literal not in "\\.$|()[{^?*+":
+        return literal
     return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 

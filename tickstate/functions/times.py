@@ -39,7 +39,7 @@ def format_epoch(ts_seconds: ColumnOrName, fmt: str = STATE_TIME_FORMAT, zone: s
     secs = col(ts_seconds).try_cast("long")
     wall = utc_wall_clock(secs)
     if zone is not None and zone.upper() == "UTC" and fmt == STATE_TIME_FORMAT:
-        return F.when(epoch_seconds_in_range(secs), _state_text(wall))
+        return F.when(epoch_seconds_in_range(secs), wall.cast("string"))
     if zone is None:
         wall = F.timestamp_seconds(secs)
     elif zone.upper() != "UTC":
@@ -47,14 +47,6 @@ def format_epoch(ts_seconds: ColumnOrName, fmt: str = STATE_TIME_FORMAT, zone: s
     return F.when(epoch_seconds_in_range(secs), F.date_format(wall, fmt))
 
 
-def _state_text(wall: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` built from the fields of a ``timestamp_ntz``, with no zone conversion."""
-    return F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d",
-        F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall), F.second(wall),
-    )
-
-
 def epoch_millis(ts: ColumnOrName | None = None, ntz: bool = False) -> Column:
     """Whole milliseconds since 1970-01-01 UTC, rounded down; the current time by default.
 

@@ -102,10 +102,11 @@ def counted_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
 def with_delay(counted: DataFrame) -> DataFrame:
     """Add ``record_ms`` (floor milliseconds of the record time) and ``delay_ms``.
 
-    Rows without an event time are removed, since they have no delay.
+    Rows without an event time are removed, since they have no delay. A delay too large for
+    a long becomes the largest long.
     """
     return (
         counted.filter(F.col("epoch_ms").isNotNull())
         .withColumn("record_ms", epoch_millis("timestamp"))
-        .withColumn("delay_ms", F.col("record_ms") - F.col("epoch_ms"))
+        .withColumn("delay_ms", F.coalesce(F.try_subtract("record_ms", "epoch_ms"), F.lit((1 << 63) - 1)))
     )

@@ -27,13 +27,13 @@ REQUEST_LOG = StructType([
 ])
 
 
-def feed_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_message_stream(spark, table_path(base, "feed_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
-def run_enrich_upsert(spark: SparkSession, feed_path: str, base: str, work: str) -> str:
+def run_enrich_upsert(spark: SparkSession, feed_path: str, base: str, work: str, max_files_per_trigger: int | None = None) -> str:
     """Run the enrichment upsert over the message files at ``feed_path``; returns the target."""
-    stream = read_message_stream(spark, feed_path, max_files_per_trigger=1)
+    stream = read_message_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
     target = f"{work}/state"
     run_to_end(enrich_upsert.start_enrich_upsert(stream, lambda: dimension(spark, base), target, f"{work}/checkpoint"))
     return target
@@ -103,6 +103,6 @@ def client_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
 def requests_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     """Publish the request log as it grows, exactly once per log line, to a message folder."""
     work = new_work_dir(spark, "requests_publish_stream")
-    stream = read_message_stream(spark, table_path(base, "quote_requests"), schema=REQUEST_LOG, max_files_per_trigger=1)
+    stream = read_message_stream(spark, table_path(base, "quote_requests"), schema=REQUEST_LOG)
     run_to_end(feeds.start_publish_requests(stream, f"{work}/messages", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/messages").select("request_id", "key", "value")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstate.llm.stored import stored
+from tickstate.llm.stored import Scratch, stored
 
 #: Different stretches under one anchor that are still compared in one shard.
 ANCHOR_LIMIT = 10_000
@@ -114,10 +114,12 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
             })
 
     texts = texts.select(*KEY, "text")
-    thin = stored(spark, texts.mapInPandas(found, "doc_id long, version int, anchor long, twice boolean"), "repeats")
+    counted, pieces_found = Scratch(spark, "repeats"), Scratch(spark, "repeats")
+    thin = counted.stored(texts.mapInPandas(found, "doc_id long, version int, anchor long, twice boolean"))
     again = thin.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("inside")).filter("n > 1 or inside")
     wanted = thin.select(*KEY, "anchor").join(again.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_list("anchor").alias("wanted"))
-    wanted = stored(spark, wanted, "repeats")
+    wanted = pieces_found.stored(wanted)
+    counted.clear()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = _Columns()
@@ -148,12 +150,12 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
         yield rows.frame()
 
     schema = "doc_id long, version int, anchor long, first int, last int, digest binary, stretch binary"
-    cuts = stored(spark, texts.join(wanted, KEY).mapInPandas(cut, schema), "repeats")
+    cuts = pieces_found.stored(texts.join(wanted, KEY).mapInPandas(cut, schema))
     within = cuts.filter("digest is null").select(*KEY, F.col("first").alias("begin"), F.col("last").alias("end"))
     pieces = cuts.filter("digest is not null")
     place = F.struct("doc_id", "version", "first")
     classes = pieces.groupBy("anchor", "digest").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
-    classes = stored(spark, classes, "repeats")
+    classes = pieces_found.stored(classes)
     whole = pieces.select("anchor", "digest", *KEY, "first", "last").join(classes, ["anchor", "digest"])
     whole = whole.filter(place != F.col("earliest") if keep_first else F.col("n") > 1)
     ranges = within.unionByName(whole.select(*KEY, F.col("first").alias("begin"), (F.col("last") + window).alias("end")))
@@ -161,13 +163,14 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
     variety = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     first_places = classes.join(variety, "anchor").select("anchor", "digest", "earliest", "kinds")
     compared = pieces.join(first_places, ["anchor", "digest"]).filter(place == F.col("earliest")).filter("kinds > 1")
-    compared = stored(spark, compared.drop("earliest", "digest"), "repeats")
+    compared = pieces_found.stored(compared.drop("earliest", "digest"))
     total = compared.agg(F.sum(F.length("stretch"))).first()[0] or 0
     shards = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1))
     few = compared.filter(F.col("kinds") <= ANCHOR_LIMIT).groupBy(shards.alias("shard"))
     result = "doc_id long, version int, begin int, end int"
     many = _by_window(compared.filter(F.col("kinds") > ANCHOR_LIMIT), units, keep_first)
     parts = [stored(spark, part.distinct(), "repeats") for part in (ranges, few.applyInPandas(shard, result), many)]
+    pieces_found.clear()
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -17,7 +17,27 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     costs no recomputation, and a costly step read twice runs once. Spark drops the
     shuffle files of the write when it ends, since nothing reads them again.
     """
-    path = new_work_dir(spark, name)
+    return _written(spark, df, new_work_dir(spark, name))
+
+
+class Scratch:
+    """Stored tables under one new folder, which goes with :meth:`clear` once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark, self._folder, self._tables = spark, new_work_dir(spark, name), 0
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Like :func:`stored`, until the folder is cleared."""
+        self._tables += 1
+        return _written(self._spark, df, f"{self._folder}/{self._tables}")
+
+    def clear(self) -> None:
+        """Remove the folder that this object made, with all its tables."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_CLEAN_UP, None)
     spark.conf.set(_CLEAN_UP, "true")
     try:

@@ -94,6 +94,21 @@ def test_quote_files_read_from_folder(spark, tmp_path):
     }
 
 
+def test_first_line_is_the_header_and_fields_read_from_the_left(spark):
+    from tickstate.operators.quotes import file_audit, quote_rows
+
+    # Made-up quote lines: an unexpected header, a quote that never closes, empty fields at both ends.
+    lines = ["Symbol,x,y,z,w", '0001.HK,5" pipe,1.5,100,2026-03-02', ",,1,2,", '"0002.HK","a,b",3,4,2026-03-02']
+    df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    assert {r["line_no"]: tuple(r)[2:] for r in quote_rows(df).collect()} == {
+        2: ("0001.HK", '5" pipe,1.5,100,2026-03-02', None, None, None),
+        3: (None, None, "1", "2", None),
+        4: ("0002.HK", "a,b", "3", "4", "2026-03-02"),
+    }
+    audit = file_audit(df).first()
+    assert (audit["header_ok"], audit["data_rows"], audit["wrong_width"]) == (False, 3, 1)
+
+
 def test_text_lines_numbered_across_splits(spark, tmp_path):
     from tickstate.sources.csv import read_text_lines
 

@@ -56,29 +56,59 @@ def cluster_clients(features: DataFrame, k: int = 4, seed: int = 7) -> tuple[Dat
     return out.withColumn("cluster", F.col("cluster").cast("int")), model
 
 
-def rate_anomalies(counted: DataFrame, days: int, z: float = 4.0, min_messages: int = 10) -> DataFrame:
-    """Client minutes whose request count departs upward from the client's normal rate at that hour.
+def minute_counts(counted: DataFrame) -> DataFrame:
+    """Messages per client and minute with any; ``minute_no`` counts the minutes since 1970 (UTC)."""
+    return counted.filter(F.col("source_ip").isNotNull()).groupBy(
+        "source_ip", F.floor(F.unix_seconds("timestamp") / 60).alias("minute_no")
+    ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def rate_anomalies(per_minute: DataFrame, z: float = 4.0) -> DataFrame:
+    """Client minutes with far more or far fewer messages than the client's normal rate at that hour.
 
-    The normal rate of a (client, UTC hour) is the mean and standard deviation of
-    its per-minute counts over all ``days * 60`` minutes of that hour, silent
-    minutes counting as zero. A minute is flagged when its count is at least
-    ``min_messages`` and more than ``z`` standard deviations above the mean.
+    ``per_minute`` comes from :func:`minute_counts`; store it first, as it is read several
+    times. The normal rate of a client, day and UTC hour is learned from the same hour of
+    all *other* days, silent minutes counting as zero, so an anomaly never raises its own
+    baseline. The variance is at least that of random arrivals (the mean), plus one, so that a
+    few messages of a quiet client are no anomaly. A minute is flagged when it lies more than
+    ``z`` standard deviations above or below the mean; silent minutes have ``messages`` 0.
+    A feed of a single day has no other days and gives no rows.
     """
-    per_minute = counted.filter(F.col("source_ip").isNotNull()).groupBy(
-        "source_ip", utc_minute("timestamp").alias("minute")
-    ).agg(F.count(F.lit(1)).alias("messages"))
-    per_minute = per_minute.withColumn("hour", utc_hour("minute"))
-    slots = float(days * 60)
-    baseline = per_minute.groupBy("source_ip", "hour").agg(
-        (F.sum("messages") / F.lit(slots)).alias("expected"),
-        F.sum(F.col("messages") * F.col("messages")).alias("_sq"),
-    )
-    baseline = baseline.withColumn(
-        "stddev", F.sqrt(F.greatest(F.col("_sq") / F.lit(slots) - F.col("expected") * F.col("expected"), F.lit(0.0)))
-    )
-    scored = per_minute.join(baseline, ["source_ip", "hour"]).withColumn(
-        "z_score", F.when(F.col("stddev") > 0, (F.col("messages") - F.col("expected")) / F.col("stddev"))
-    )
-    return scored.filter((F.col("messages") >= min_messages) & (F.col("z_score") > z)).select(
-        "source_ip", "minute", "hour", "messages", "expected", "stddev", "z_score"
+    first, last = per_minute.agg(F.min("minute_no"), F.max("minute_no")).first()
+    first, last = first or 0, last or 0
+    # Minutes that the feed covers in each hour of the day, over all days.
+    covered = [0] * 24
+    for h in range(first // 60, last // 60 + 1):
+        covered[h % 24] += min(last, h * 60 + 59) - max(first, h * 60) + 1
+    covered_minutes = F.get(F.array(*[F.lit(n) for n in covered]), F.col("hour"))
+    from_minute = F.greatest(F.lit(first), F.col("hour_no") * 60)
+    to_minute = F.least(F.lit(last), F.col("hour_no") * 60 + 59)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        others = covered_minutes - (to_minute - from_minute + 1)
+        mean = F.when(others > 0, (F.col("_all") - F.coalesce("_sum", F.lit(0))) / others)
+        square = (F.col("_all_squares") - F.coalesce("_squares", F.lit(0))) / F.nullif(others, F.lit(0))
+        return rows.withColumn("expected", mean).withColumn(
+            "stddev", F.sqrt(F.greatest(square - F.col("expected") * F.col("expected"), F.col("expected")) + 1)
+        ).withColumn("z_score", (F.col("messages") - F.col("expected")) / F.col("stddev"))
+
+    hour_of_day = (F.col("hour_no") % 24).cast("int").alias("hour")
+    minutes = per_minute.select("*", F.floor(F.col("minute_no") / 60).alias("hour_no"))
+    hours = minutes.groupBy("source_ip", "hour_no").agg(
+        F.sum("messages").alias("_sum"), F.sum(F.col("messages") * F.col("messages")).alias("_squares")
     )
+    usual = hours.groupBy("source_ip", hour_of_day).agg(F.sum("_sum").alias("_all"), F.sum("_squares").alias("_all_squares"))
+    active = scored(minutes.join(hours, ["source_ip", "hour_no"]).withColumn("hour", hour_of_day).join(usual, ["source_ip", "hour"]))
+
+    # Silence can only stand out where the mean exceeds z squared, so only those hours are filled with their silent minutes.
+    busy = usual.filter(F.col("_all") > (covered_minutes - 60) * (z * z))
+    start = F.lit(first // 60) + F.pmod(F.col("hour") - F.lit(first // 60), F.lit(24))
+    busy = busy.withColumn("hour_no", F.explode(F.sequence(start.cast("long"), F.lit(last // 60).cast("long"), F.lit(24).cast("long"))))
+    silent = scored(busy.join(hours, ["source_ip", "hour_no"], "left").withColumn("messages", F.lit(0).cast("long")))
+    silent = silent.filter(F.col("z_score") < -z).withColumn(
+        "minute_no", F.explode(F.sequence(from_minute.cast("long"), to_minute.cast("long")))
+    ).join(per_minute.select("source_ip", "minute_no"), ["source_ip", "minute_no"], "left_anti")
+
+    columns = ["source_ip", F.timestamp_seconds(F.col("minute_no") * 60).alias("minute"), "hour", "messages",
+               "expected", "stddev", "z_score"]
+    return active.filter(F.abs("z_score") > z).select(*columns).unionByName(silent.select(*columns))

@@ -17,18 +17,18 @@ def merge_state(current: DataFrame, updates: DataFrame, key: str = "rowkey") ->
     return updates.select(*STATE_COLUMNS).unionByName(kept.select(*STATE_COLUMNS))
 
 
-def snapshot_diff(before: DataFrame, after: DataFrame, key: str = "rowkey") -> DataFrame:
-    """Classify every key of ``after`` as inserted, updated or unchanged against ``before``."""
-    old = before.select(*[F.col(c).alias(f"_old_{c}") for c in STATE_COLUMNS])
-    joined = after.join(old, after[key] == old[f"_old_{key}"], "left")
-    same = None
+def merge_changes(current: DataFrame, updates: DataFrame, key: str = "rowkey") -> DataFrame:
+    """What :func:`merge_state` does to each key: ``inserted``, ``updated`` or ``unchanged``, with both timestamps."""
+    old = current.select(*[F.col(c).alias(f"_old_{c}") for c in STATE_COLUMNS])
+    joined = updates.select(*STATE_COLUMNS).join(old, F.col(key) == F.col(f"_old_{key}"), "full")
+    same = F.lit(True)
     for c in STATE_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        same = eq if same is None else same & eq
-    change = F.when(F.col(f"_old_{key}").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    untouched = F.col(key).isNull()
+    change = F.when(F.col(f"_old_{key}").isNull(), "inserted").when(untouched | same, "unchanged").otherwise("updated")
     return joined.select(
-        key, change.alias("change"), F.col("_old_timestamp").alias("old_timestamp"),
-        F.col("timestamp").alias("new_timestamp"),
+        F.coalesce(key, f"_old_{key}").alias(key), change.alias("change"), F.col("_old_timestamp").alias("old_timestamp"),
+        F.when(untouched, F.col("_old_timestamp")).otherwise(F.col("timestamp")).alias("new_timestamp"),
     )
 
 

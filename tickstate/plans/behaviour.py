@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickstate.functions import utc_date
 from tickstate.operators import behaviour
 from tickstate.plans.activity import counted
 from tickstate.sinks.tables import write_table
@@ -25,7 +23,7 @@ def client_clustering(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
 
 
 def request_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    """Client minutes whose request count is far above that client's normal rate at that hour."""
-    msgs = counted(spark, base)
-    days = msgs.select(utc_date("timestamp").alias("d")).agg(F.count_distinct("d")).first()[0]
-    return behaviour.rate_anomalies(msgs, max(int(days), 1))
+    """Client minutes whose request count is far from that client's normal rate at that hour, floods and silences."""
+    work = new_work_dir(spark, "request_rate_anomalies")
+    per_minute = write_table(behaviour.minute_counts(counted(spark, base)), f"{work}/minutes")
+    return behaviour.rate_anomalies(spark.read.parquet(per_minute))

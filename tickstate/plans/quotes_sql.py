@@ -12,9 +12,9 @@ cleaned AS (
   FROM quote_files
 ),
 split AS (
-  SELECT file_name, line_no, list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+  SELECT file_name, line_no, list_transform(regexp_extract_all(',' || text, ',((?:[^",]|"[^"]*(?:"|$))*)', 1),
          lambda f: CASE WHEN regexp_full_match(f, '(?s)".*"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
-  FROM cleaned WHERE text <> '' AND text <> 'symbol,company_name,last_price,volume,trade_date'
+  FROM cleaned WHERE line_no > 1 AND text <> '' AND text <> 'symbol,company_name,last_price,volume,trade_date'
 ),
 quote_rows AS (
   SELECT file_name, line_no, nullif(fields[1], '') AS symbol, nullif(fields[2], '') AS company_name,
@@ -56,7 +56,7 @@ WITH c AS (
   FROM quote_files
 ), f AS (
   SELECT *, text <> '' AND text <> 'symbol,company_name,last_price,volume,trade_date' AND line_no > 1 AS is_data,
-         len(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) AS width
+         len(regexp_extract_all(',' || text, ',((?:[^",]|"[^"]*(?:"|$))*)', 1)) AS width
   FROM c
 )
 SELECT file_name,

@@ -7,7 +7,7 @@ very many versions costs no more than a small one after the exchange.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,3 +114,20 @@ def table_to_cells(table: DataFrame, key: str, family: str, version: int, column
         F.col("_key").cast("binary").alias("row_key"), F.lit(family).alias("family"), "qualifier",
         F.lit(version).cast("long").alias("version"), F.col("_text").cast("binary").alias("value"),
     )
+
+
+def cells_of_wide_rows(table: DataFrame, columns: Mapping[str, tuple[str, str]], key: str = "row_key") -> DataFrame:
+    """Cells of a wide table as live connectors deliver it: a row per key and a binary column per cell.
+
+    ``columns`` gives the family and qualifier of each cell column. A NULL is no cell, an empty
+    value is one. Such tables hold only newest values, so ``version`` is 0. Columns are taken
+    by position, because qualifiers may differ in case alone or hold dots.
+    """
+    plain = table.toDF(*[f"_{i}" for i in range(len(table.columns))])
+    cells = [
+        F.struct(F.lit(columns[c][0]).alias("family"), F.lit(columns[c][1]).alias("qualifier"),
+                 F.lit(0).cast("long").alias("version"), F.col(f"_{i}").cast("binary").alias("value"))
+        for i, c in enumerate(table.columns) if c in columns
+    ]
+    rows = plain.select(F.col(f"_{table.columns.index(key)}").alias("row_key"), F.explode(F.array(*cells)).alias("_cell"))
+    return rows.select("row_key", "_cell.*").filter(F.col("value").isNotNull())

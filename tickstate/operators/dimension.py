@@ -56,3 +56,29 @@ def validate_dimension(documents: DataFrame) -> DataFrame:
         docs.select("_id", "symbol", problems.alias("problems"))
         .filter(F.size("problems") > 0)
     )
+
+
+def listing_periods(history: DataFrame) -> DataFrame:
+    """Periods in which a document kept its symbol and company name, and what began each one.
+
+    ``history`` holds document versions; repeated rows count once. ``change`` is ``listed``
+    for a document's first period, else ``delisted`` (the symbol became NULL), ``moved``
+    (another symbol) or ``renamed``. The windows run over the versions of one document.
+    """
+    by_time = Window.partitionBy("_id").orderBy("UpdatedAt")
+    versions = history.select("_id", "UpdatedAt", "symbol", "CompanyName").distinct()
+    versions = versions.withColumn("_before", F.lag(F.struct("symbol", "CompanyName")).over(by_time))
+    moved = ~F.col("symbol").eqNullSafe(F.col("_before.symbol"))
+    change = (
+        F.when(F.col("_before").isNull(), "listed")
+        .when(moved & F.col("symbol").isNull(), "delisted")
+        .when(moved, "moved")
+        .when(~F.col("CompanyName").eqNullSafe(F.col("_before.CompanyName")), "renamed")
+    )
+    versions = versions.withColumn("change", change).withColumn("_period", F.count("change").over(by_time))
+    periods = versions.groupBy("_id", "_period").agg(
+        F.min("UpdatedAt").alias("valid_from"), F.max("symbol").alias("symbol"), F.max("CompanyName").alias("CompanyName"),
+        F.count(F.lit(1)).alias("versions"), F.max("change").alias("change"),
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("_id").orderBy("valid_from"))
+    return periods.select("_id", "valid_from", valid_to.alias("valid_to"), "symbol", "CompanyName", "versions", "change")

@@ -38,3 +38,22 @@ def per_channel_daily(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_distinct("source_ip").alias("clients"),
         F.count_distinct("stock_code").alias("symbols"),
     )
+
+
+def reconcile(logged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per UTC day and client: requests in the log, in the feed and in both.
+
+    Both inputs hold ``source_ip, stock_code, epoch_ms``; these three identify a request, which
+    counts once on each side. One grouping removes repeats and matches the sides.
+    """
+    sides = [df.select("source_ip", F.coalesce("stock_code", F.lit("")).alias("stock_code"), "epoch_ms",
+                       F.lit(in_log).alias("_logged"), F.lit(1 - in_log).alias("_delivered"))
+             for df, in_log in ((logged, 1), (delivered, 0))]
+    found = sides[0].unionByName(sides[1]).groupBy("source_ip", "stock_code", "epoch_ms").agg(
+        F.max("_logged").alias("_logged"), F.max("_delivered").alias("_delivered")
+    )
+    day = F.date_from_unix_date(F.floor(F.col("epoch_ms") / 86_400_000).cast("int"))
+    return found.groupBy(day.alias("day"), "source_ip").agg(
+        F.sum("_logged").alias("logged"), F.sum("_delivered").alias("delivered"),
+        F.sum(F.col("_logged") * F.col("_delivered")).alias("matched"),
+    )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickstate.functions import epoch_millis
+from tickstate.functions.times import epoch_seconds_in_range
 from tickstate.operators import activity, requests, sessions, sketches
-from tickstate.operators.messages import counted_messages, with_delay
+from tickstate.operators.messages import counted_messages, decode_messages, with_delay
 from tickstate.plans.feed import feed
 from tickstate.tables import read_table
 
@@ -110,3 +113,13 @@ def symbol_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
 def producer_retry_report(spark: SparkSession, base: str) -> DataFrame:
     """How often producers re-sent the same message under a new offset, per topic partition."""
     return activity.retry_report(feed(spark, base))
+
+
+def feed_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """The gateway's request log against the delivered feed, to find requests lost or added on the way."""
+    log = read_table(spark, base, "quote_requests", ["source_ip", "stock_code", "requested_at"])
+    sent = decode_messages(feed(spark, base))
+    return requests.reconcile(
+        log.withColumn("epoch_ms", epoch_millis("requested_at")),
+        sent.filter(epoch_seconds_in_range(F.floor(F.col("epoch_ms") / 1000))),
+    )

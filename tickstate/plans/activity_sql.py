@@ -133,3 +133,15 @@ WITH sends AS (
 SELECT topic, "partition", count(*) AS payloads, count(*) FILTER (WHERE sends > 1) AS retried_payloads,
        CAST(sum(sends - 1) AS BIGINT) AS extra_sends, max(sends) AS max_sends
 FROM sends GROUP BY 1, 2"""
+
+
+FEED_LOG_RECONCILIATION_SQL = "WITH" + DECODED_MESSAGES_CTE + """,
+found AS (
+  SELECT DISTINCT source_ip, coalesce(stock_code, '') AS code, epoch_us(requested_at) // 1000 AS ms, 1 AS l, 0 AS d FROM quote_requests
+  UNION ALL
+  SELECT DISTINCT source_ip, coalesce(stock_code, ''), epoch_ms, 0, 1 FROM decoded
+  WHERE epoch_ms BETWEEN -62135596800000 AND 253402300799999
+), r AS (SELECT source_ip, code, ms, sum(l) AS l, sum(d) AS d FROM found GROUP BY ALL)
+SELECT DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) AS day, source_ip, CAST(sum(l) AS BIGINT) AS logged,
+       CAST(sum(d) AS BIGINT) AS delivered, CAST(sum(l * d) AS BIGINT) AS matched
+FROM r GROUP BY 1, 2"""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstate.functions import epoch_millis, field_at, format_epoch, is_valid_text, utc_date
+from tickstate.functions import epoch_millis, field_at, format_epoch, is_valid_text, parse_long, text_to_bytes, utc_date
 from tickstate.functions.times import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
-from tickstate.operators.dimension import dedup_dimension, project_dimension, validate_dimension
+from tickstate.operators.dimension import dedup_dimension, listing_periods, project_dimension, validate_dimension
 from tickstate.operators.enrich import ARRIVAL_ORDER, STATE_COLUMNS, join_enrich, latest_state, project_state_row
 from tickstate.operators.latest import desc_nulls_last, latest_per_key
 from tickstate.operators.messages import (
@@ -120,6 +121,11 @@ def dimension_validate(spark: SparkSession, base: str) -> DataFrame:
     return validate_dimension(read_table(spark, base, "stock_docs", ["_id", "symbol", "CompanyName", "LastPrice", "Volume"]))
 
 
+def stock_listing_history(spark: SparkSession, base: str) -> DataFrame:
+    """When each stock document was listed, renamed, moved to another code or delisted."""
+    return listing_periods(read_table(spark, base, "stock_docs_history"))
+
+
 def unknown_symbol_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages and clients per symbol that no stock document carries."""
     msgs = drop_redeliveries(feed(spark, base).select("topic", "partition", "offset", *decoded_columns()))
@@ -197,6 +203,31 @@ def feed_reencode_clean(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def mended_messages(messages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Messages that find a known symbol, or a readable time, only without stray spaces and lower case.
+
+    ``symbols`` holds distinct document symbols in ``symbol``. Messages that need no mending
+    or cannot be mended give no row.
+    """
+    fields = payload_fields("value")
+    read = drop_redeliveries(messages.select("topic", "partition", "offset", "key", "value")).select(
+        "topic", "partition", "offset", "key", field_at(fields, 0).alias("_code"), parse_long(field_at(fields, 1)).alias("_ms"),
+        F.translate(F.trim(field_at(fields, 0)), ascii_lowercase, ascii_uppercase).alias("stock_code"),
+        parse_long(F.trim(field_at(fields, 1))).alias("epoch_ms"),
+    ).filter(F.col("epoch_ms").isNotNull())
+    known = symbols.select(F.col("symbol").alias("_code"), F.lit(True).alias("_known"))
+    broken = read.join(known, "_code", "left").filter(F.col("_known").isNull() | F.col("_ms").isNull())
+    mended = broken.join(symbols.select(F.col("symbol").alias("stock_code")), "stock_code")
+    return mended.select("topic", "partition", "offset", "key", text_to_bytes("stock_code", F.lit(","), "epoch_ms").alias("value"))
+
+
+def feed_repair_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Mend messages that missed enrichment through stray spaces or letter case, and publish them again to a folder."""
+    symbols = read_table(spark, base, "stock_docs", ["symbol"]).filter(F.col("symbol").isNotNull()).distinct()
+    path = publish(mended_messages(feed(spark, base), symbols), path=new_work_dir(spark, "feed_repair_replay"))
+    return spark.read.parquet(path)
+
+
 def requests_publish(spark: SparkSession, base: str) -> DataFrame:
     """Encode every logged quote request as a keyed feed message and publish it to a folder."""
     msgs = requests_as_messages(read_table(spark, base, "quote_requests", ["request_id", "source_ip", "stock_code", "requested_at"]))

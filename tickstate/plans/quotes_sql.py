@@ -95,3 +95,25 @@ QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY {ARRIVAL_ORDER_SQL}) = 1
 
 
 FEED_ENRICH_CSV_PRICES_SQL = _feed_enrich_csv_prices_sql()
+
+
+QUOTE_DAILY_BARS_SQL = "WITH" + TYPED_CTE + """,
+bars AS (
+  SELECT symbol, day, arg_min(price, (file_name, line_no)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (file_name, line_no)) AS close, count(*) AS quotes
+  FROM validated WHERE reason IS NULL AND price IS NOT NULL GROUP BY 1, 2
+), p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS prev_close FROM bars)
+SELECT *, CASE WHEN prev_close <> 0 AND isfinite(close) AND isfinite(prev_close) THEN (close - prev_close) / prev_close END AS change
+FROM p"""
+
+PRICE_SOURCE_CHECK_SQL = "WITH" + TYPED_CTE + """,
+c AS (
+  SELECT symbol, arg_max(price, (day, file_name, line_no)) AS csv_price, max(day) AS trade_day
+  FROM validated WHERE reason IS NULL AND price IS NOT NULL GROUP BY 1
+), d AS (
+  SELECT symbol, LastPrice AS doc_price, UpdatedAt AS updated_at FROM stock_docs WHERE symbol IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY UpdatedAt DESC NULLS LAST, _id DESC) = 1
+)
+SELECT symbol, doc_price, updated_at, csv_price, trade_day,
+       CASE WHEN doc_price <> 0 AND isfinite(doc_price) AND isfinite(csv_price) THEN (csv_price - doc_price) / doc_price END AS change
+FROM d FULL JOIN c USING (symbol)"""

@@ -127,3 +127,28 @@ SELECT CASE WHEN strpos(k, '|') > 0 THEN regexp_extract(k, '^(?s:(.*))\\|[^|]*$'
        count(*) FILTER (WHERE old AND new) AS kept, count(*) FILTER (WHERE NOT old) AS added,
        count(*) FILTER (WHERE NOT new) AS dropped
 FROM both_keys GROUP BY 1"""
+
+
+STOCK_LISTING_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT _id, UpdatedAt, symbol, CompanyName FROM stock_docs_history),
+b AS (SELECT *, row_number() OVER w AS n, lag(symbol) OVER w AS old_symbol, lag(CompanyName) OVER w AS old_name
+      FROM v WINDOW w AS (PARTITION BY _id ORDER BY UpdatedAt)),
+c AS (SELECT *, CASE WHEN n = 1 THEN 'listed' WHEN symbol IS NULL AND old_symbol IS NOT NULL THEN 'delisted'
+                     WHEN symbol IS DISTINCT FROM old_symbol THEN 'moved'
+                     WHEN CompanyName IS DISTINCT FROM old_name THEN 'renamed' END AS change FROM b),
+s AS (SELECT *, lead(n) OVER w AS next_n, lead(UpdatedAt) OVER w AS valid_to
+      FROM c WHERE change IS NOT NULL WINDOW w AS (PARTITION BY _id ORDER BY UpdatedAt)),
+m AS (SELECT _id, count(*) AS total FROM v GROUP BY 1)
+SELECT _id, UpdatedAt AS valid_from, valid_to, symbol, CompanyName, coalesce(next_n, total + 1) - n AS versions, change
+FROM s JOIN m USING (_id)"""
+
+
+FEED_REPAIR_REPLAY_SQL = "WITH" + DECODED_MESSAGES_CTE + """,
+m AS (
+  SELECT DISTINCT topic, "partition", "offset", key, stock_code, epoch_ms,
+         translate(trim(stock_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+         TRY_CAST(NULLIF(regexp_extract(trim(field1, ' '), '^([+-]?[0-9]+)(\\.[0-9]*)?$', 1), '') AS BIGINT) AS ms
+  FROM decoded
+), s AS (SELECT DISTINCT symbol FROM stock_docs WHERE symbol IS NOT NULL)
+SELECT topic, "partition", "offset", key, encode(code || ',' || CAST(ms AS VARCHAR)) AS value
+FROM m WHERE (epoch_ms IS NULL OR stock_code NOT IN (FROM s)) AND code IN (FROM s) AND ms IS NOT NULL"""

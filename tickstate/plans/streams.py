@@ -8,13 +8,16 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tickstate.operators.enrich import STATE_COLUMNS
+from tickstate.operators.latest import latest_per_key
 from tickstate.plans.feed import dimension
 from tickstate.sources.messages import read_message_stream
 from tickstate.streaming import enrich_upsert, feeds, sessions, windows
 from tickstate.streaming.runner import run_to_end
-from tickstate.tables import new_work_dir, table_path
+from tickstate.tables import new_work_dir, read_table, table_path
 
 # The declared schema of the quote-request log.
 REQUEST_LOG = StructType([
@@ -46,6 +49,22 @@ def feed_enrich_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     return enrich_upsert.read_enriched_state(spark, target)
 
 
+def state_upsert_live_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the stored state table up to date from the feed stream through a keyed sink.
+
+    The sink here is a folder per batch whose later rows replace earlier ones by rowkey; a
+    database connector takes its place through :func:`tickstate.sinks.upsert.connector_sink`.
+    """
+    work = new_work_dir(spark, "state_upsert_live_stream")
+    table = f"{work}/table"
+    read_table(spark, base, "stock_state").select(*STATE_COLUMNS).write.parquet(f"{table}/batch_id=-1")
+    run_to_end(enrich_upsert.start_enrich_upsert(
+        feed_stream(spark, base, max_files_per_trigger), lambda: dimension(spark, base), f"{work}/state", f"{work}/checkpoint",
+        sink=feeds.batch_folder_writer(table),
+    ))
+    return latest_per_key(spark.read.parquet(table), ["rowkey"], [F.col("batch_id").desc()]).select(*STATE_COLUMNS)
+
+
 def compacted_state(spark: SparkSession, target: str, work: str) -> DataFrame:
     """Compact an enrichment upsert target into a new snapshot target and read it."""
     new_target = enrich_upsert.compact_enriched_state(spark, target, f"{work}/compacted")

@@ -21,8 +21,9 @@ def read_cells(spark: SparkSession, path: str | None = None, fmt: str = "parquet
     """Every stored cell version, as ``row_key, family, qualifier, version, value``.
 
     A cell folder is read with the declared schema. A live table goes through a
-    connector format (for example ``org.apache.hadoop.hbase.spark``) whose column
-    mapping in ``options`` must yield the same five columns.
+    connector format (for example ``org.apache.hadoop.hbase.spark``), which delivers one
+    column per cell; turn those into cells with
+    :func:`tickstate.operators.cells.cells_of_wide_rows`.
     """
     reader = spark.read
     for k, v in (options or {}).items():

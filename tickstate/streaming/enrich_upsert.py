@@ -28,12 +28,16 @@ def enriched_state_batch(messages: DataFrame, dimension: DataFrame) -> DataFrame
 
 
 def start_enrich_upsert(stream: DataFrame, load_dimension: Callable[[], DataFrame], target: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the enrichment query over a message stream, upserting into ``target``.
 
     ``load_dimension`` is called once per micro-batch. A target that already holds
     batches cannot be paired with a checkpoint that has none, because batch ids
     would restart at zero and overwrite its history.
+
+    ``sink`` keeps a keyed database up to date besides (see
+    :func:`tickstate.sinks.upsert.connector_sink`). It gets each batch's state rows, at most
+    one per rowkey and none older than a row it got before, so replays change nothing.
     """
     spark = stream.sparkSession
     if upsert.batch_ids(spark, target) and not checkpoint_has_commits(spark, checkpoint):
@@ -42,6 +46,8 @@ def start_enrich_upsert(stream: DataFrame, load_dimension: Callable[[], DataFram
 
     def process(batch: DataFrame, batch_id: int) -> None:
         upsert.write_batch(enriched_state_batch(batch, load_dimension()), target, batch_id, ["rowkey"], order)
+        if sink is not None and batch_id in upsert.batch_ids(spark, target):
+            sink(upsert.current_rows_of_batch(spark, target, batch_id, ["rowkey"], order).select(*STATE_COLUMNS), batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

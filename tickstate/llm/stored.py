@@ -41,7 +41,7 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_CLEAN_UP, None)
     spark.conf.set(_CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         if before is None:
             spark.conf.unset(_CLEAN_UP)

@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstate.functions import composite_key, utc_date, utc_hour, utc_minute
+from tickstate.functions import composite_key, field_at, parse_long, utc_date, utc_hour, utc_minute
+from tickstate.operators.messages import payload_fields
 from tickstate.operators.ordered import nearest_rank_percentiles, with_previous
 
 
@@ -156,10 +157,12 @@ def retry_report(messages: DataFrame) -> DataFrame:
 
     A producer retry re-sends the same key and value under a new offset, while a
     redelivery repeats the same offset; sends are therefore distinct offsets per
-    (key, value). Both steps aggregate map-side, so a payload retried very often
+    (key, value). Payloads without an event time are left out, since separate requests
+    then look alike. Both steps aggregate map-side, so a payload retried very often
     costs no more than one sent once.
     """
-    sends = messages.select("topic", "partition", "offset", "key", "value").distinct().groupBy(
+    timed = messages.filter(parse_long(field_at(payload_fields("value"), 1)).isNotNull())
+    sends = timed.select("topic", "partition", "offset", "key", "value").distinct().groupBy(
         "topic", "partition", "key", "value"
     ).agg(F.count(F.lit(1)).alias("_sends"))
     return sends.groupBy("topic", "partition").agg(

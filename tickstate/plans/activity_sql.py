@@ -125,10 +125,10 @@ SYMBOL_HOURLY_PROFILE_SQL = "WITH" + COUNTED_CTE + """,
 h AS (SELECT stock_code, CAST(hour("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS messages FROM counted GROUP BY 1, 2)
 SELECT stock_code, hour, messages, messages / sum(messages) OVER (PARTITION BY stock_code) AS share FROM h"""
 
-PRODUCER_RETRY_REPORT_SQL = """
-WITH sends AS (
+PRODUCER_RETRY_REPORT_SQL = "WITH" + DECODED_MESSAGES_CTE + """,
+sends AS (
   SELECT topic, "partition", key, value, count(DISTINCT "offset") AS sends
-  FROM feed_messages GROUP BY topic, "partition", key, value
+  FROM decoded WHERE epoch_ms IS NOT NULL GROUP BY topic, "partition", key, value
 )
 SELECT topic, "partition", count(*) AS payloads, count(*) FILTER (WHERE sends > 1) AS retried_payloads,
        CAST(sum(sends - 1) AS BIGINT) AS extra_sends, max(sends) AS max_sends

@@ -76,14 +76,16 @@ def read_batches(spark: SparkSession, target: str) -> DataFrame:
 
 def start_publish_requests(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                            kafka_servers: str | None = None, topic: str | None = None) -> StreamingQuery:
-    """Publish a growing request log as keyed feed messages, exactly once per log line.
+    """Publish a growing request log as keyed feed messages.
 
-    With ``kafka_servers`` and ``topic`` the messages go to a Kafka topic; otherwise
-    they are appended to a folder through the exactly-once file sink.
+    Without a Kafka server they are appended to a folder, exactly once per log line. With
+    ``kafka_servers`` and ``topic`` they go to a Kafka topic, where a restart can repeat
+    messages; each carries its ``request_id`` as a header, so that consumers can drop repeats.
     """
     msgs = encode_messages(stream, epoch_ms=epoch_millis("requested_at"), carry=("request_id",))
     if kafka_servers:
-        writer = msgs.select("key", "value").writeStream.format("kafka")
+        request = F.struct(F.lit("request_id").alias("key"), F.col("request_id").cast("string").cast("binary").alias("value"))
+        writer = msgs.select("key", "value", F.array(request).alias("headers")).writeStream.format("kafka")
         writer = writer.option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
     else:
         writer = msgs.writeStream.format("parquet").option("path", path)

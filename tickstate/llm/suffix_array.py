@@ -88,10 +88,16 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     by_substring = rough[is_left[rough]]
     number = np.zeros(n, dtype=np.int64)
     number[leftmost] = np.arange(len(leftmost))
+    by_name = number[by_substring]
     names = np.zeros(len(leftmost), dtype=np.int64)
-    names[number[by_substring]] = np.cumsum(np.append(True, ~_same_substrings(text, leftmost, number[by_substring])))
-    ranked = _sort_names(names)
-    return _induce(text, smaller, starts, leftmost[ranked])
+    names[by_name] = np.cumsum(np.append(True, ~_same_substrings(text, leftmost, by_name)))
+    return _induce(text, smaller, starts, leftmost[_sort_names(names, by_name)])
+
+
+def _next_eight(text: np.ndarray, room: int) -> np.ndarray:
+    """The eight bytes from each place on as one number, first byte lowest; zeros follow the text for ``room`` more places."""
+    padded = np.concatenate([text, np.zeros(room + 8, dtype=np.uint8)])
+    return np.lib.stride_tricks.as_strided(padded, (len(text) + room, 8), (1, 1)).copy().view("<u8")[:, 0]
 
 
 def _same_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -100,37 +106,50 @@ def _same_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     a, b = order[:-1], order[1:]
     size = ends[a] - leftmost[a]
     same = (size == ends[b] - leftmost[b]) & (a != len(leftmost) - 1) & (b != len(leftmost) - 1)
+    eight = _next_eight(text, 0)
     open_pairs, step = np.flatnonzero(same), 0
     while len(open_pairs):
-        equal = text[leftmost[a[open_pairs]] + step] == text[leftmost[b[open_pairs]] + step]
+        differ = eight[leftmost[a[open_pairs]] + step] ^ eight[leftmost[b[open_pairs]] + step]
+        beyond = 8 * np.maximum(step + 8 - size[open_pairs], 0)
+        equal = differ << beyond.astype(np.uint64) == 0
         same[open_pairs[~equal]] = False
-        step += 1
+        step += 8
         open_pairs = open_pairs[equal & (size[open_pairs] > step)]
     return same
 
 
-def _sort_names(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a sequence of positive names; those still equal are sorted again at twice the length."""
-    rank, width = names, 1
+def _sort_names(names: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of a sequence of names, from their ``order`` by first name alone.
+
+    Suffixes still equal are sorted again at twice the length, within the places that they hold.
+    """
+    order, rank, width = order.copy(), np.empty(len(names), dtype=np.int64), 1
+    places, key = np.arange(len(names)), names[order]
     while True:
-        following = np.zeros(len(rank), dtype=np.int64)
-        following[: max(len(rank) - width, 0)] = rank[width:]
-        key = rank * (len(rank) + 1) + following
-        order = np.argsort(key, kind="stable")
-        new = np.cumsum(np.append(True, key[order][1:] != key[order][:-1]))
-        if new[-1] == len(rank):
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        begin = np.flatnonzero(new)
+        rank[order[places]] = np.repeat(places[begin], np.diff(np.append(begin, len(places)))) + 1
+        places = places[~(new & np.append(new[1:], True))]
+        if not len(places):
             return order
-        rank = np.empty_like(rank)
-        rank[order] = new
+        tied = order[places]
+        after = tied + width
+        inside = after < len(rank)
+        key = rank[tied] * (len(rank) + 1)
+        key[inside] += rank[after[inside]]
+        by = np.argsort(key)
+        order[places], key = tied[by], key[by]
         width *= 2
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """In text order: how many bytes, up to ``limit``, each suffix shares with the one sorted before it."""
+    """In text order: how many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it there.
+
+    ``order`` may leave suffixes out; theirs and that of the first one are 0.
+    """
     previous = np.full(len(text), -1, dtype=np.int64)
     previous[order[1:]] = order[:-1]
-    padded = np.concatenate([text, np.zeros(limit + 8, dtype=np.uint8)])
-    eight = np.lib.stride_tricks.as_strided(padded, (len(text) + limit, 8), (1, 1)).copy().view("<u8")[:, 0]
+    eight = _next_eight(text, limit)
     shared = np.zeros(len(text), dtype=np.int64)
     at = np.flatnonzero(previous >= 0)
     for step in range(0, limit, 8):
@@ -151,15 +170,12 @@ def later_copies(group: pd.DataFrame) -> pd.DataFrame:
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"\0".join(pieces), dtype=np.uint8)
     offsets = np.concatenate([[0], np.cumsum(sizes + 1)])[:-1]
-    order = suffix_array(text)
-    shared = common_prefixes(text, order, MIN_BYTES)
     starts = np.zeros(len(text), dtype=bool)
     for a, size in zip(offsets.tolist(), sizes.tolist()):
         starts[a : a + size - MIN_BYTES + 1] = True
-    same = np.cumsum(shared[order] < MIN_BYTES)
-    valid = starts[order]
-    order, same = order[valid], same[valid]
-    new = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
+    order = suffix_array(text)
+    order = order[starts[order]]
+    new = np.flatnonzero(common_prefixes(text, order, MIN_BYTES)[order] < MIN_BYTES)
     earliest = np.repeat(np.minimum.reduceat(order, new), np.diff(np.append(new, len(order))))
     later = np.zeros(len(text), dtype=bool)
     later[order[order != earliest]] = True

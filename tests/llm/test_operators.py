@@ -155,3 +155,11 @@ def test_page_text(spark):
     df = spark.createDataFrame([(i, "http://a.example/x", h) for i, h in rows], "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in pages.extract_text(df).collect()}
     assert found == {1: "T & t One bold two", 2: "T & t A B", 3: "", 4: ""}
+
+
+def test_each_page_of_a_host_keeps_its_own_article(spark):
+    # Made-up pages of one host and of none, built with and without an article element.
+    bodies = ["<article><p>{}</p></article><p>Around</p>", "<main><p>{}</p></main><p>Around</p>", "<div><p>{}</p></div>"]
+    rows = [(i, u, f"<body><nav>Menu</nav>{b.format(f'Text {i}')}</body>") for i, (u, b) in enumerate((u, b) for u in ("http://a.example/x", None) for b in bodies)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Text {i}" for i in range(6)}

@@ -140,17 +140,21 @@ def slots(pattern: list, path: tuple[str, ...] = ()) -> Iterator[str]:
 
 
 def main_slots(pattern: list) -> list[str]:
-    """The text slots that hold the article: outside all side matter, and inside an article if there is one."""
+    """The text slots that can hold the article: those outside all side matter."""
     def aside(step: str) -> bool:
         tag, *names = step.split(" ")
         return tag in ASIDE_TAGS or tag not in ("html", "body", *MAIN) and not ASIDE_NAMES.isdisjoint(names)
 
-    kept = [p for p in slots(pattern) if not any(map(aside, p.split("/")))]
+    return [p for p in slots(pattern) if not any(map(aside, p.split("/")))]
+
+
+def article_slots(present: set[str]) -> set[str]:
+    """Of the slots that one page fills, those inside its article, else inside its main element, else all."""
     for tag in MAIN:
-        inside = [p for p in kept if any(step.split(" ")[0] == tag for step in p.split("/"))]
+        inside = {p for p in present if any(step.split(" ")[0] == tag for step in p.split("/"))}
         if inside:
             return inside
-    return kept
+    return present
 
 
 def host(url: str = "url") -> Column:
@@ -188,12 +192,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def page_text(page: str | None, chosen: frozenset[str]) -> str:
-    """Text of the chosen slots: blocks in page order, joined by one space, with character references decoded."""
+    """Text of the article among the chosen slots: blocks in page order, joined by one space, with character references decoded.
+
+    Pages of one host can be built in different ways, so each page is asked for its own article element.
+    """
     blocks: list[str] = []
     fresh = True
-    for path, text, block in text_runs(page or ""):
+    runs = list(text_runs(page or ""))
+    article = article_slots({path for path, text, _ in runs if path in chosen and text.strip()})
+    for path, text, block in runs:
         fresh = fresh or block
-        if path in chosen:
+        if path in article:
             if fresh:
                 blocks.append("")
                 fresh = False

@@ -93,6 +93,20 @@ def test_vectors_link_at_the_threshold(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in odd)
 
 
+def test_links_in_a_dense_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 32)
+    monkeypatch.setattr(vectors, "_TAIL", 2)
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centre = unit(rng.standard_normal(64))
+    group = unit(np.sqrt(0.85) * centre + np.sqrt(0.15) * unit(rng.standard_normal((1000, 64))))
+    x = np.concatenate([group, unit(group + 0.3 * unit(rng.standard_normal((1000, 64)))), unit(rng.standard_normal((2000, 64)))])
+    classes = spark.createDataFrame([(i, 64, v.tolist()) for i, v in enumerate(x)], "class_id long, dim int, vector array<double>")
+    expected = set(zip(*(i.tolist() for i in np.nonzero(np.triu(x @ x.T >= 0.95, 1)))))
+    found = {tuple(r) for r in vectors.close_vectors(spark, classes, 0.95).collect()}
+    assert len(expected) > 900 and found <= expected and len(found) >= 0.98 * len(expected)
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)

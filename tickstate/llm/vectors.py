@@ -22,13 +22,17 @@ _TAIL = 64
 _PART_BITS = 33
 
 
-def passes_needed(n_vectors: int, threshold: float, recall: float = RECALL) -> int:
+def prefix_bits(n_vectors: int) -> int:
+    """Leading bits of a sort key that narrow evenly spread vectors down to less than a block."""
+    return math.ceil(max(0.0, math.log2(max(n_vectors, 1) / BLOCK))) + 1
+
+
+def passes_needed(bits: int, threshold: float, recall: float = RECALL) -> int:
     """Sorted passes needed for ``recall`` at the threshold.
 
-    Two vectors meet in a pass when they agree on the bits that narrow all vectors
-    down to one window; each random bit agrees with a chance set by their angle.
+    Two vectors meet in a pass when they agree on the first ``bits`` bits of their
+    keys; each random bit agrees with a chance set by their angle.
     """
-    bits = max(0.0, math.log2(max(n_vectors, 1) / BLOCK)) + 1
     meet = (1 - math.acos(threshold) / math.pi) ** bits
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - meet))) if meet < 1 else 1
 
@@ -70,7 +74,8 @@ def _compare(threshold: float):
             a, b = own["class_id"].to_numpy()[i], rows["class_id"].to_numpy()[j]
             differ = a != b
             out.append(pd.DataFrame({"a": np.minimum(a, b)[differ], "b": np.maximum(a, b)[differ], "block": -1}))
-            last = own[near[:, -_TAIL:].any(axis=1) & bool(rows["last"].iloc[-1])]
+            ahead = near[:, -_TAIL:].any(axis=1) | (own["prefix"] == rows["prefix"].iloc[-1]).to_numpy()
+            last = own[ahead & bool(rows["last"].iloc[-1])]
             out.append(pd.DataFrame({"a": last["class_id"], "b": last["place"], "block": last["place"] // BLOCK}))
         return pd.concat(out)
 
@@ -81,17 +86,20 @@ def close_vectors(spark: SparkSession, classes: DataFrame, threshold: float) ->
     """Pairs (a < b) of ``class_id`` whose vectors have a cosine of ``threshold`` or more.
 
     Every pass sorts all vectors by other random bits and cuts the order into blocks. A vector is
-    compared with the rest of its block and the next block. If it still finds links at
-    the end of that window, the window goes on over twice as many blocks each time, so
-    groups larger than a window stay whole while each task holds two blocks.
+    compared with the rest of its block and the next block. If that window ends among vectors that
+    share its key prefix, or still finds links at its end, it goes on over twice as many blocks each
+    time. So vectors with one prefix always meet, however many a dense group puts
+    there, while each task holds two blocks.
     """
-    passes = passes_needed(classes.count(), threshold)
+    bits = prefix_bits(classes.count())
+    passes = passes_needed(bits, threshold)
     keys = classes.select("class_id", "dim", "vector").mapInPandas(
         lambda batches: _sort_keys(batches, passes), "dim int, pass_no int, sort_key long, class_id long"
     )
     order = ["dim", "pass_no", "sort_key", "class_id"]
     placed = keys.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
-    placed = stored(spark, placed.select("class_id", "at"), "vectors")
+    prefix = F.xxhash64("dim", "pass_no", F.shiftright("sort_key", 64 - bits))
+    placed = stored(spark, placed.select("class_id", "at", prefix.alias("prefix")), "vectors")
     part = F.shiftright("at", _PART_BITS)
     sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
     before, starts = 0, []
@@ -100,7 +108,7 @@ def close_vectors(spark: SparkSession, classes: DataFrame, threshold: float) ->
         before += row["n"]
     first = spark.createDataFrame(starts, "part long, first long")
     rows = placed.join(F.broadcast(first), part == F.col("part")).select(
-        "class_id", (F.col("first") + F.col("at").bitwiseAND(F.lit((1 << _PART_BITS) - 1))).alias("place")
+        "class_id", "prefix", (F.col("first") + F.col("at").bitwiseAND(F.lit((1 << _PART_BITS) - 1))).alias("place")
     )
     rows = rows.withColumn("block", F.floor(F.col("place") / BLOCK)).join(classes.select("class_id", "dim", "vector"), "class_id")
     kind = "a long, b long, block long"

@@ -162,6 +162,16 @@ def test_leaked_items_are_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(0, 1)]
 
 
+def test_leaks_survive_one_changed_word(spark):
+    # Made-up items of 40 and 12 words; each copy has one word of its answer changed, the last copy has another answer.
+    long, short = [f"w{i}" for i in range(40)], [f"s{i}" for i in range(12)]
+    changed = lambda words, *at: " ".join("other" if i in at else w for i, w in enumerate(words))
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    docs = documents(spark, enumerate([f"before {changed(long, 35)} after", f"before {changed(short, 10)} after", changed(short, 9, 10, 11)]))
+    found = decontaminate.contaminated(docs, decontaminate.benchmark_items(benchmark)).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 2)]
+
+
 def test_page_text(spark):
     # Made-up pages of one host.
     page = "<html><body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>T &amp; t</h1>{}</article><div id=comments>No</div></body></html>"

@@ -48,7 +48,7 @@ class ItemIndex:
 
     def __init__(self, questions: list[list[str]], answers: list[list[str]]):
         items = [q + a for q, a in zip(questions, answers)]
-        self.parts = [(shingles(q), shingles(a)) for q, a in zip(questions, answers)]
+        self.parts = [((q, shingles(q)), (a, shingles(a))) for q, a in zip(questions, answers)]
         self.longest = max(map(len, items), default=1)
         postings: dict[str, dict[int, int]] = defaultdict(lambda: defaultdict(int))
         for i, words in enumerate(items):
@@ -111,12 +111,32 @@ class ItemIndex:
             here = words[a:b]
             grams = shingles(here)
             for item, score in hits:
-                overlaps = [_overlap(part, grams, here) for part in self.parts[item]]
-                if min(overlaps) >= MIN_OVERLAP:
+                overlaps = [_overlap(part, grams, here) for _, part in self.parts[item]]
+                sizes = [len(part) for _, part in self.parts[item]]
+                if sum(o * n for o, n in zip(overlaps, sizes)) < MIN_OVERLAP * sum(sizes):
+                    continue
+                for i, (part, _) in enumerate(self.parts[item]):
+                    if overlaps[i] < MIN_OVERLAP:
+                        changed = _changed_words(np.array([self.term[w] for w in part]), terms[a:b])
+                        if changed > max(len(part) > 2, (1 - MIN_OVERLAP) * len(part)):
+                            break
+                        overlaps[i] = max(overlaps[i], 1 - changed / len(part))
+                else:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *overlaps))
         return found
 
 
+def _changed_words(part: np.ndarray, words: np.ndarray) -> int:
+    """Fewest words to replace, add or leave out so that ``part`` stands in ``words`` as one stretch."""
+    at = np.arange(len(words) + 1)
+    row = np.zeros(len(words) + 1, dtype=np.int64)
+    for word in part:
+        below = row + 1
+        below[1:] = np.minimum(below[1:], row[:-1] + (words != word))
+        row = np.minimum.accumulate(below - at) + at
+    return int(row.min())
+
+
 def _overlap(part: set[str], grams: set[str], words: list[str]) -> float:
     """Share of a part's shingles in a passage; an empty part is always there, a short one is sought as it is."""
     if not part:
@@ -130,21 +150,28 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a test item that it repeats: (doc_id, item_id, score, question_overlap, answer_overlap).
 
     ``docs`` has ``doc_id`` and ``text``; ``items`` has ``item_id``, ``question`` and
-    ``answer``. A pair needs ``MIN_SCORE`` of the item's own BM25 score in one passage, and ``MIN_OVERLAP`` of the
-    shingles of the question and of the answer there. Words are runs of letters
-    and digits in lower case. Null texts hold nothing, items without words match nothing,
+    ``answer``. A pair needs ``MIN_SCORE`` of the item's own BM25 score in one passage, and ``MIN_OVERLAP`` of all the
+    item's shingles there. Question and answer must each be there too, by the same share of their
+    shingles or of their words in one stretch; a part of three words or more may always differ in one word, since
+    that alone can spoil every shingle of a short answer. The overlaps are the higher of the two shares. Words are
+    runs of letters and digits in lower case. Null texts hold nothing, items without words match nothing,
     and repeated rows give repeated pairs. Other columns are not read. Items are
     indexed ``ITEMS_AT_ONCE`` or so at a time, which bounds what a task holds.
     """
-    blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
-    keyed = items.select("item_id", "question", "answer", F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)).alias("block"))
-    parts = [_contaminated(docs, keyed.filter(F.col("block") == i).toPandas()) for i in range(blocks)]
+    parts = [_contaminated(docs, block) for block in _item_blocks(items)]
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)
     return whole
 
 
+def _item_blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
+    blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
+    keyed = items.select("item_id", "question", "answer", F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)).alias("block"))
+    for i in range(blocks):
+        yield keyed.filter(F.col("block") == i).toPandas()
+
+
 def _contaminated(docs: DataFrame, block: pd.DataFrame) -> DataFrame:
     words = [(i, split_words(q), split_words(a)) for i, q, a in zip(block["item_id"], block["question"], block["answer"])]
     words = [w for w in words if w[1] or w[2]]

@@ -187,3 +187,12 @@ def test_each_page_of_a_host_keeps_its_own_article(spark):
     rows = [(i, u, f"<body><nav>Menu</nav>{b.format(f'Text {i}')}</body>") for i, (u, b) in enumerate((u, b) for u in ("http://a.example/x", None) for b in bodies)]
     found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Text {i}" for i in range(6)}
+
+
+def test_text_that_all_pages_of_a_host_share_is_template(spark):
+    # Made-up pages without article elements or telling names; the second host has copies of one page only.
+    page = "<body><ul class=x1><li>Home<li>About</ul><section><p>We changed our terms</p></section><div><h1>{0}</h1><p>Text {0}</p></div></body>"
+    rows = [(i, f"http://{h}.example/{i}", page.format(t)) for i, (h, t) in enumerate([("a", 1), ("a", 2), ("a", 3), ("b", 4), ("b", 4)])]
+    found = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    alone = "Home About We changed our terms 4 Text 4"
+    assert found == {0: "1 Text 1", 1: "2 Text 2", 2: "3 Text 3", 3: alone, 4: alone}

@@ -5,12 +5,15 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstate.llm.stored import stored
 from tickstate.tables import read_table
 
 _TOKEN = re.compile(
@@ -139,24 +142,48 @@ def slots(pattern: list, path: tuple[str, ...] = ()) -> Iterator[str]:
             yield from slots(parts, (*path, name))
 
 
-def main_slots(pattern: list) -> list[str]:
-    """The text slots that can hold the article: those outside all side matter."""
+def is_aside(path: str) -> bool:
+    """Whether any element of the path is marked as side matter."""
     def aside(step: str) -> bool:
         tag, *names = step.split(" ")
         return tag in ASIDE_TAGS or tag not in ("html", "body", *MAIN) and not ASIDE_NAMES.isdisjoint(names)
 
-    return [p for p in slots(pattern) if not any(map(aside, p.split("/")))]
+    return any(map(aside, path.split("/")))
+
+
+def is_inside(path: str, tag: str) -> bool:
+    return any(step.split(" ")[0] == tag for step in path.split("/"))
+
+
+def main_slots(pattern: list, template: Collection[str] = ()) -> list[str]:
+    """The text slots that can hold the article: outside all side matter and not ``template`` text."""
+    return [p for p in slots(pattern) if p not in template and not is_aside(p)]
 
 
 def article_slots(present: set[str]) -> set[str]:
     """Of the slots that one page fills, those inside its article, else inside its main element, else all."""
     for tag in MAIN:
-        inside = {p for p in present if any(step.split(" ")[0] == tag for step in p.split("/"))}
+        inside = {p for p in present if is_inside(p, tag)}
         if inside:
             return inside
     return present
 
 
+def slot_digests(page: str | None) -> tuple[dict[str, int], int]:
+    """A digest of all text at each path outside side matter and marked articles, and one of all text outside side matter."""
+    texts: dict[str, list[str]] = defaultdict(list)
+    for path, text, _ in text_runs(page or ""):
+        if text.strip():
+            texts[path].append(" ".join(text.split()))
+    kept = {path: "\n".join(found) for path, found in texts.items() if not is_aside(path)}
+    open_text = {path: _digest(text) for path, text in kept.items() if not any(is_inside(path, tag) for tag in MAIN)}
+    return open_text, _digest("\n".join(kept.values())) if open_text else 0
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 def host(url: str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
@@ -167,12 +194,25 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Each page becomes a pattern with its repeats folded, so the pages of a host leave few different
     patterns, however many pages it has. Those are aligned one by one,
     first in parts of each host and then as a whole. ``wrapper`` is the result in JSON.
+
+    A slot whose text is the same on all pages that have it is template text, such as a menu or a notice, and
+    no main slot. That takes two pages with different text; copies of one page tell nothing. What a page marks
+    as its article stays whole, with any headings that all articles share.
     """
+    digests = ["text_low", "text_high", "page_low", "page_high"]
 
     def patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             found = pdf.assign(pattern=[json.dumps(page_pattern(p)) for p in pdf["html"]])
-            yield found[["host", "pattern"]].drop_duplicates()
+            yield found[["host", "pattern"]].drop_duplicates().assign(path=None, **dict.fromkeys(digests, 0))
+            texts = []
+            for name, page in zip(pdf["host"], pdf["html"]):
+                own, whole = slot_digests(page)
+                texts += [(name, None, path, text, text, whole, whole) for path, text in own.items()]
+            if texts:
+                rows = pd.DataFrame(texts, columns=["host", "pattern", "path", *digests])
+                ends = {d: "min" if d.endswith("low") else "max" for d in digests}
+                yield rows.groupby(["host", "path"], as_index=False).agg(ends).assign(pattern=None)[rows.columns]
 
     def aligned(group: pd.DataFrame) -> pd.DataFrame:
         whole = None
@@ -180,15 +220,21 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             whole = json.loads(pattern) if whole is None else align(whole, json.loads(pattern))
         return pd.DataFrame({"host": [group["host"].iloc[0]], "pattern": [json.dumps(whole)]})
 
-    distinct = pages.select("host", "html").mapInPandas(patterns, "host string, pattern string").distinct()
+    kind = "host string, pattern string, path string, " + ", ".join(f"{d} long" for d in digests)
+    seen = pages.select("host", "html").mapInPandas(patterns, kind).groupBy("host", "pattern", "path")
+    seen = stored(pages.sparkSession, seen.agg(*((F.min if d.endswith("low") else F.max)(d).alias(d) for d in digests)), "wrappers")
+    same = seen.filter("path is not null and text_low = text_high and page_low < page_high")
+    template = same.groupBy("host").agg(F.collect_set("path").alias("template"))
+    distinct = seen.filter("path is null").select("host", "pattern")
     parts = distinct.withColumn("part", F.pmod(F.xxhash64("pattern"), F.lit(32))).groupBy("host", "part")
     whole = parts.applyInPandas(aligned, "host string, pattern string").groupBy("host").applyInPandas(aligned, "host string, pattern string")
 
     @F.pandas_udf("array<string>")
-    def chosen(wrappers: pd.Series) -> pd.Series:
-        return wrappers.map(lambda w: main_slots(json.loads(w)))
+    def chosen(wrappers: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([main_slots(json.loads(w), () if t is None else set(t)) for w, t in zip(wrappers, templates)], dtype=object)
 
-    return whole.select("host", F.col("pattern").alias("wrapper"), chosen("pattern").alias("main_slots"))
+    whole = whole.join(template, "host", "left")
+    return whole.select("host", F.col("pattern").alias("wrapper"), chosen("pattern", "template").alias("main_slots"))
 
 
 def page_text(page: str | None, chosen: frozenset[str]) -> str:

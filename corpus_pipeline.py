@@ -26,12 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group; of rows with equal id and text, one stays."""
-    groups = simhash.near_duplicates(spark, docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    text_key = "_text_key"
-    return rows.withColumn(text_key, F.xxhash64("text")).dropDuplicates(["doc_id", text_key]).drop(text_key)
+    """The document with the least id of each group; null ids come last, and of rows with equal id and text, one stays."""
+    key = "_row_key"
+    named = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
+    rows = docs.withColumn(key, named)
+    groups = simhash.near_duplicates(spark, rows, id_col=key)
+    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    return rows.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +48,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
     items = decontaminate.benchmark_items(read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    leaks = decontaminate.contaminated(docs, items).select(F.col("doc_id").alias("leaked_id")).distinct()
-    leaks = stored(spark, leaks, "leaks")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    return decontaminate.without_leaks(docs, items)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

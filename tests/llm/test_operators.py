@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickstate.llm import bpe, chat, decontaminate, language_model, pages, repeats, simhash, suffix_array, suffix_tree, toxicity, vectors
 
 DOCS = "doc_id long, text string, kept string, row_no long"
@@ -189,6 +190,19 @@ def test_each_page_of_a_host_keeps_its_own_article(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Text {i}" for i in range(6)}
 
 
+def test_stages_judge_rows_with_null_and_repeated_ids_alone(spark, tmp_path):
+    # Made-up texts; a benchmark item stands in one row with a null id and in one with a repeated id.
+    item = "which river runs north of the old stone bridge answer the silver river beyond the hill"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    plain = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    docs = documents(spark, [(None, item), (None, plain[0]), (None, plain[0]), (None, plain[1]), (7, item), (7, plain[2]), (8, plain[2])])
+    left = lambda df: sorted((r["doc_id"] or 0, r["text"]) for r in df.collect())
+    assert left(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == sorted(
+        [(0, plain[0]), (0, plain[0]), (0, plain[1]), (7, plain[2]), (8, plain[2])])
+    assert left(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))) == sorted(
+        [(7, item), (0, plain[0]), (0, plain[1]), (7, plain[2])])
+
+
 def test_text_that_all_pages_of_a_host_share_is_template(spark):
     # Made-up pages without article elements or telling names; the second host has copies of one page only.
     page = "<body><ul class=x1><li>Home<li>About</ul><section><p>We changed our terms</p></section><div><h1>{0}</h1><p>Text {0}</p></div></body>"

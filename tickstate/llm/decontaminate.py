@@ -172,11 +172,36 @@ def _item_blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
         yield keyed.filter(F.col("block") == i).toPandas()
 
 
-def _contaminated(docs: DataFrame, block: pd.DataFrame) -> DataFrame:
+def _indexed(block: pd.DataFrame) -> tuple[list[int | None], ItemIndex]:
+    """Ids and index of the items that have words."""
     words = [(i, split_words(q), split_words(a)) for i, q, a in zip(block["item_id"], block["question"], block["answer"])]
     words = [w for w in words if w[1] or w[2]]
-    ids = [None if pd.isna(w[0]) else int(w[0]) for w in words]
-    index = docs.sparkSession.sparkContext.broadcast(ItemIndex([w[1] for w in words], [w[2] for w in words]))
+    return [None if pd.isna(w[0]) else int(w[0]) for w in words], ItemIndex([w[1] for w in words], [w[2] for w in words])
+
+
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose own text repeats none of the items, by the rules of :func:`contaminated`.
+
+    Each row is judged by its text alone, so null and repeated ids do no harm.
+    """
+    for block in _item_blocks(items):
+        docs = docs.filter(_repeats_none(docs.sparkSession, _indexed(block)[1])("text"))
+    return docs
+
+
+def _repeats_none(spark: SparkSession, items: ItemIndex):
+    index = spark.sparkContext.broadcast(items)
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not index.value.leaks(split_words(t)) for t in texts], dtype=bool)
+
+    return clean
+
+
+def _contaminated(docs: DataFrame, block: pd.DataFrame) -> DataFrame:
+    ids, items = _indexed(block)
+    index = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]

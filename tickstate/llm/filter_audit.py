@@ -13,6 +13,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstate.llm.stored import stored
 from tickstate.tables import read_table
 
 TEXT_FILTERS = "ABCDE"
@@ -151,9 +152,11 @@ def audit_text_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``docs`` holds doc_id, text and lang, ``labels`` doc_id, quality and toxic; other columns are not
     read. A null language counts as the empty one, a null text as an empty one; documents
     without a label are neither good nor toxic, and one with several labels has the greatest of each.
+    What the texts fail is stored, so they are read once.
     """
     rows = with_text_failures(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")))
     rows = rows.select("doc_id", "part", "failed", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+    rows = stored(docs.sparkSession, rows, "filter_failures")
     marks = labels.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstate.operators.ordered import with_previous
+from tickstate.operators.ordered import with_previous, with_running_total
 
 MICROS = 1_000_000
 
@@ -96,3 +96,27 @@ def merge_session_sets(parts: DataFrame, key: str = "source_ip", gap_seconds: in
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("messages").alias("messages"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     ).drop("_group")
+
+
+def visits(events: DataFrame, keys: tuple[str, ...] = ("source_ip", "stock_code"), ts: str = "timestamp", gap_seconds: int = 1800,
+           slice_seconds: int = 3600) -> DataFrame:
+    """Unbroken interest of each combination of ``keys``: ``begins`` and ``ends`` in microseconds, both included."""
+    times = events.select(F.struct(*keys).alias("_key"), F.unix_micros(ts).alias("_t")).distinct()
+    spans = _start_times(times, "_key", gap_seconds, slice_seconds).groupBy("_key", "_start").agg(F.max("_t").alias("ends"))
+    return spans.select("_key.*", F.col("_start").alias("begins"), "ends")
+
+
+def peak_overlap(spans: DataFrame, key: str, slice_seconds: int = 3600) -> DataFrame:
+    """Per ``key``: how many spans there are, the most that share a moment, and the earliest such moment.
+
+    Spans count up when they begin and down right after they end. Changes at the same moment are
+    summed first, then a running total over slices of time finds the peak without comparing spans.
+    """
+    changes = spans.select(key, F.inline(F.array(
+        F.struct(F.col("begins").alias("_t"), F.lit(1).alias("_change")), F.struct((F.col("ends") + 1).alias("_t"), F.lit(-1).alias("_change")),
+    )))
+    moments = changes.groupBy(key, "_t").agg(F.sum("_change").alias("_change"), F.count_if(F.col("_change") > 0).alias("_begun"))
+    levels = with_running_total(moments, [key], "_t", "_change", F.floor(F.col("_t") / (slice_seconds * MICROS)))
+    peak = F.max(F.struct("total", -F.col("_t")))
+    found = levels.groupBy(key).agg(F.sum("_begun").alias("visits"), peak.alias("_peak"))
+    return found.select(key, "visits", F.col("_peak.total").alias("peak"), F.timestamp_micros(-F.col("_peak.col2")).alias("peak_at"))

@@ -123,3 +123,9 @@ def feed_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         log.withColumn("epoch_ms", epoch_millis("requested_at")),
         sent.filter(epoch_seconds_in_range(F.floor(F.col("epoch_ms") / 1000))),
     )
+
+
+def stock_peak_audience(spark: SparkSession, base: str) -> DataFrame:
+    """How many clients follow each stock at the same moment at most, and when: what a live price push must bear."""
+    followed = sessions.visits(counted(spark, base).filter("source_ip is not null"))
+    return sessions.peak_overlap(followed, "stock_code").withColumnRenamed("peak", "peak_clients")

@@ -12,7 +12,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["feed_messages", "stock_docs", "stock_docs_history", "stock_state", "quote_requests", "emp_cells", "quote_files"]
+TABLES = ["feed_messages", "stock_docs", "stock_docs_history", "stock_doc_changes", "stock_state", "quote_requests", "gateway_messages",
+          "emp_cells", "quote_files"]
 
 
 def data_dir(scale: str) -> str:

@@ -21,19 +21,6 @@ def test_matches_sql(spark, odd, small, job, sql):
         assert_same_rows(rows_of(job(spark, folder)), duckdb_rows(sql, folder))
 
 
-def test_an_older_message_in_a_later_batch_is_not_handed_over(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from tickstate.operators.latest import desc_nulls_last
-    from tickstate.sinks import upsert
-
-    target, order = str(tmp_path / "t"), desc_nulls_last("offset")
-    for batch_id, rows in enumerate([[("a", 5), ("b", 1)], [("a", 3), ("b", 2), ("b", 4)]]):
-        upsert.write_batch(spark.createDataFrame(rows, "rowkey string, offset long"), target, batch_id, ["rowkey"], order)
-    handed = upsert.current_rows_of_batch(spark, target, 1, ["rowkey"], order)
-    assert [tuple(r) for r in handed.select("rowkey", F.col("offset")).collect()] == [("b", 4)]
-
-
 def test_wide_rows_feed_the_cell_report(spark):
     from tickstate.operators.cells import cells_of_wide_rows, extract_cells, newest_cells
 

@@ -2,14 +2,18 @@
 batches, across restarts and replays."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows, duckdb_rows, rows_of
+from pyspark.sql import functions as F
 
-from tickstate.plans import activity, activity_sql, feed, feed_sql, streams
-from tickstate.sources.messages import read_message_stream
-from tickstate.streaming import enrich_upsert, feeds, sessions, windows
+from tickstate.operators.enrich import STATE_COLUMNS
+from tickstate.plans import activity, activity_sql, feed, feed_sql, history_sql, streams
+from tickstate.sinks.upsert import connector_sink
+from tickstate.sources.messages import ENVELOPE, read_message_stream
+from tickstate.streaming import enrich_upsert, feeds, lateness, sessions, windows
 from tickstate.streaming.runner import run_to_end
 
 
@@ -99,15 +103,85 @@ def test_symbol_counts_stream_in_batches(spark, odd, tmp_path, slide, window):
     assert_same_rows(rows_of(got), duckdb_rows(sql, odd))
 
 
-def test_client_sessions_batch_and_stream(spark, odd, tmp_path):
+def test_sessions_are_appended_once_in_any_batches(spark, odd, tmp_path):
     expected = duckdb_rows(activity_sql.CLIENT_SESSIONS_SQL, odd)
     assert_same_rows(rows_of(activity.client_sessions(spark, odd)), expected)
-    src = split_feed(str(tmp_path / "feed"), odd, 3)
-    stream = read_message_stream(spark, src, max_files_per_trigger=1)
-    run_to_end(sessions.start_client_sessions(stream, str(tmp_path / "s"), str(tmp_path / "ck")))
-    assert_same_rows(rows_of(sessions.read_client_sessions(spark, str(tmp_path / "s"))), expected)
-    compacted = sessions.compact_client_sessions(spark, str(tmp_path / "s"), str(tmp_path / "s2"))
-    assert_same_rows(rows_of(sessions.read_client_sessions(spark, compacted)), expected)
+    raw = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    # Batches of neighbouring offsets, and batches that hold messages of the whole week each.
+    by_offset = split_feed(str(tmp_path / "feed"), odd, 3)
+    mixed = str(tmp_path / "mixed")
+    for i in range(3):
+        raw.filter(f"pmod(offset, 3) = {i}").coalesce(1).write.mode("append").parquet(mixed)
+    for n, src in enumerate((by_offset, mixed)):
+        stream = read_message_stream(spark, src, max_files_per_trigger=1)
+        assert_same_rows(rows_of(streams.run_client_sessions(spark, stream, str(tmp_path / f"work{n}"))), expected)
+
+
+def test_sessions_close_while_the_stream_runs(spark, tmp_path):
+    # Made-up messages of one client: two sessions, then another client's message a day later.
+    feed_dir, day = tmp_path / "feed", datetime(2026, 3, 2, tzinfo=timezone.utc)
+    times = [[0, 30, 61], [60 * 24], [60 * 24 + 1]]
+    stream = lambda: read_message_stream(spark, str(feed_dir), max_files_per_trigger=1)
+    seen = []
+    for i, minutes in enumerate(times):
+        rows = [(bytearray(b"b" if i else b"a"), bytearray(b"S,1"), "t", 0, m, day + timedelta(minutes=m), 0) for m in minutes]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(str(feed_dir))
+        run_to_end(sessions.start_client_sessions(stream(), str(tmp_path / "s"), str(tmp_path / "ck"), watermark_delay="1 hour"))
+        seen.append(spark.read.schema(sessions.SESSIONS).parquet(str(tmp_path / "s")).orderBy("session_start").select("source_ip", "messages").collect())
+    assert seen == [[], [("a", 2), ("a", 1)], [("a", 2), ("a", 1)]]
+
+
+def test_undelivered_requests_in_any_batches(spark, odd, small, tmp_path):
+    for folder in (odd, small):
+        assert_same_rows(rows_of(streams.undelivered_requests_stream(spark, folder)), duckdb_rows(history_sql.UNDELIVERED_REQUESTS_SQL, folder))
+    for table, key in (("quote_requests", "request_id"), ("gateway_messages", "offset")):
+        rows = spark.read.parquet(f"{odd}/{table}.parquet")
+        for i in range(3):
+            rows.filter(f"pmod({key}, 3) = {i}").coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+    log = read_message_stream(spark, str(tmp_path / "quote_requests"), schema=streams.REQUEST_LOG, max_files_per_trigger=1)
+    sent = read_message_stream(spark, str(tmp_path / "gateway_messages"), max_files_per_trigger=1)
+    assert_same_rows(rows_of(streams.run_undelivered_report(spark, log, sent, str(tmp_path / "w"))), duckdb_rows(history_sql.UNDELIVERED_REQUESTS_SQL, odd))
+
+
+def test_late_messages_have_their_own_table(spark, odd, tmp_path):
+    expected = duckdb_rows(history_sql.FEED_LATE_CAPTURE_SQL, odd)
+    assert_same_rows(rows_of(streams.feed_late_capture_stream(spark, odd)), expected)
+    src = split_feed(str(tmp_path / "feed"), odd, 4)
+    for _ in range(2):  # the second run finds nothing new
+        stream = read_message_stream(spark, src, max_files_per_trigger=1)
+        run_to_end(lateness.start_late_capture(stream, str(tmp_path / "t"), str(tmp_path / "ck")))
+        rows = lateness.read_on_time_and_late(spark, str(tmp_path / "t"))
+        assert_same_rows(rows_of(rows.drop("late").selectExpr("*", "false late")), expected)
+    assert 0 < rows.filter("late").count() < rows.count()
+
+
+def test_a_message_from_the_future_makes_no_other_late(spark, tmp_path):
+    # Made-up messages: offset, event minute and record minute.
+    day = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    for batch in [[(1, 60, 60), (2, 9000, 61)], [(3, 50, 62), (4, 49, 62), (5, 70, 71)], [(6, 59, 71)]]:
+        rows = [(bytearray(b"a"), bytearray(f"S,{int((day + timedelta(minutes=e)).timestamp() * 1000)}".encode()), "t", 0, o, day + timedelta(minutes=r), 0) for o, e, r in batch]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        run_to_end(lateness.start_late_capture(read_message_stream(spark, str(tmp_path / "feed")), str(tmp_path / "t"), str(tmp_path / "ck")))
+    late = lateness.read_on_time_and_late(spark, str(tmp_path / "t")).filter("late").collect()
+    assert sorted(r["offset"] for r in late) == [4, 6]
+
+
+def test_a_database_gets_each_touched_key_once_and_never_an_older_row(spark, odd, tmp_path):
+    src = split_feed(str(tmp_path / "feed"), odd, 4)
+    os.utime(os.path.join(src, "part-001.parquet"), (2_000_000, 2_000_000))  # the second quarter comes last
+    handed, write = [], connector_sink("parquet", {"path": str(tmp_path / "db")})
+
+    def sink(rows, batch_id):
+        write(rows.selectExpr("*", f"{batch_id} AS batch_id"), batch_id)
+        handed.append(batch_id)
+
+    for _ in range(2):  # the second run finds nothing new
+        stream = read_message_stream(spark, src, max_files_per_trigger=1)
+        run_to_end(enrich_upsert.start_state_updates(stream, lambda: feed.dimension(spark, odd), sink, str(tmp_path / "ck")))
+    rows = spark.read.parquet(str(tmp_path / "db"))
+    assert handed == [0, 1, 2, 3] and rows.groupBy("rowkey", "batch_id").count().filter("count > 1").count() == 0
+    last = rows.withColumn("n", F.expr("row_number() over (partition by rowkey order by batch_id desc)")).filter("n = 1")
+    assert_same_rows(rows_of(last.select(*STATE_COLUMNS)), duckdb_rows(feed_sql.FEED_STATE_BACKFILL_SQL, odd))
 
 
 def test_requests_publish_stream(spark, odd):
@@ -137,18 +211,6 @@ def test_upserts_continue_on_a_compacted_target(spark, odd, tmp_path):
                      duckdb_rows(feed_sql.FEED_STATE_BACKFILL_SQL, odd))
 
 
-def test_closed_sessions_are_those_past_the_gap(spark, odd, tmp_path):
-    from pyspark.sql import functions as F
-
-    stream = read_message_stream(spark, f"{odd}/feed_messages.parquet")
-    run_to_end(sessions.start_client_sessions(stream, str(tmp_path / "s"), str(tmp_path / "ck")))
-    every = sessions.read_client_sessions(spark, str(tmp_path / "s"))
-    closed = sessions.read_closed_sessions(spark, str(tmp_path / "s"))
-    last = every.agg(F.max("session_end")).first()[0]
-    open_now = every.filter(F.unix_micros("session_end") + F.lit(1800 * 10 ** 6) >= F.lit(int(last.timestamp() * 10 ** 6)))
-    assert rows_of(closed) + rows_of(open_now) == rows_of(every)
-
-
 def test_dimension_is_reloaded_for_every_batch(spark, odd, tmp_path):
     from pyspark.sql import functions as F
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickstate.functions import epoch_millis
 from tickstate.functions.times import epoch_seconds_in_range
-from tickstate.operators import activity, requests, sessions, sketches
+from tickstate.operators import activity, demand, requests, sessions, sketches
 from tickstate.operators.messages import counted_messages, decode_messages, with_delay
 from tickstate.plans.feed import feed
-from tickstate.tables import read_table
+from tickstate.sinks.tables import write_table
+from tickstate.tables import new_work_dir, read_table
 
 
 def counted(spark: SparkSession, base: str) -> DataFrame:
@@ -129,3 +130,10 @@ def stock_peak_audience(spark: SparkSession, base: str) -> DataFrame:
     """How many clients follow each stock at the same moment at most, and when: what a live price push must bear."""
     followed = sessions.visits(counted(spark, base).filter("source_ip is not null"))
     return sessions.peak_overlap(followed, "stock_code").withColumnRenamed("peak", "peak_clients")
+
+
+def request_demand_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Demand by day, channel and stock with all subtotals, from stored daily summaries that later days can join."""
+    path = new_work_dir(spark, "request_demand_cube")
+    write_table(demand.daily_summaries(read_table(spark, base, "quote_requests")), path, partition_by=["day"])
+    return demand.demand_cube(spark.read.schema(demand.SUMMARIES).parquet(path))

@@ -36,3 +36,22 @@ p AS (SELECT x.stock_code, x.a, count(*) AS clients
       FROM (SELECT DISTINCT stock_code, a FROM s) x JOIN s y ON x.stock_code = y.stock_code AND x.a BETWEEN y.a AND y.b GROUP BY 1, 2)
 SELECT stock_code, (SELECT count(*) FROM s WHERE s.stock_code = p.stock_code) AS visits, clients AS peak_clients, a AS peak_at
 FROM p QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY clients DESC, a) = 1"""
+
+_DELIVERIES_CTE = DECODED_MESSAGES_CTE.replace("feed_messages", "gateway_messages") + """,
+sent AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", source_ip, stock_code, epoch_ms FROM decoded),
+log AS (SELECT DISTINCT request_id, source_ip, stock_code, requested_at, channel, epoch_us(requested_at) // 1000 AS ms FROM quote_requests)"""
+
+UNDELIVERED_REQUESTS_SQL = "WITH" + _DELIVERIES_CTE + """
+SELECT request_id, source_ip, stock_code, requested_at, channel FROM log
+WHERE NOT EXISTS (FROM sent WHERE sent.source_ip IS NOT DISTINCT FROM log.source_ip AND sent.stock_code = coalesce(log.stock_code, '')
+                  AND epoch_ms = ms AND "timestamp" BETWEEN requested_at AND requested_at + INTERVAL 1 HOUR)"""
+
+FEED_LATE_CAPTURE_SQL = "WITH" + COUNTED_CTE + """
+SELECT topic, "partition", "offset", source_ip, stock_code, epoch_ms, "timestamp" AS record_time, false AS late
+FROM counted WHERE epoch_ms >= -62135596800000 AND epoch_ms < 253402300800000"""
+
+REQUEST_DEMAND_CUBE_SQL = """
+WITH log AS (SELECT DISTINCT request_id, source_ip, stock_code, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, channel FROM quote_requests)
+SELECT day, channel, stock_code, grouping(day) = 1 AS all_days, grouping(channel) = 1 AS all_channels, grouping(stock_code) = 1 AS all_stocks,
+       count(*) AS requests, count(DISTINCT source_ip) AS clients
+FROM log GROUP BY CUBE (day, channel, stock_code)"""

@@ -15,7 +15,8 @@ from tickstate.operators.enrich import STATE_COLUMNS
 from tickstate.operators.latest import latest_per_key
 from tickstate.plans.feed import dimension
 from tickstate.sources.messages import read_message_stream
-from tickstate.streaming import enrich_upsert, feeds, sessions, windows
+from tickstate.streaming import deliveries, enrich_upsert, feeds, lateness, sessions, windows
+from tickstate.streaming.closing import add_end_mark, run_and_close, with_end_marks
 from tickstate.streaming.runner import run_to_end
 from tickstate.tables import new_work_dir, read_table, table_path
 
@@ -58,9 +59,8 @@ def state_upsert_live_stream(spark: SparkSession, base: str, max_files_per_trigg
     work = new_work_dir(spark, "state_upsert_live_stream")
     table = f"{work}/table"
     read_table(spark, base, "stock_state").select(*STATE_COLUMNS).write.parquet(f"{table}/batch_id=-1")
-    run_to_end(enrich_upsert.start_enrich_upsert(
-        feed_stream(spark, base, max_files_per_trigger), lambda: dimension(spark, base), f"{work}/state", f"{work}/checkpoint",
-        sink=feeds.batch_folder_writer(table),
+    run_to_end(enrich_upsert.start_state_updates(
+        feed_stream(spark, base, max_files_per_trigger), lambda: dimension(spark, base), feeds.batch_folder_writer(table), f"{work}/checkpoint",
     ))
     return latest_per_key(spark.read.parquet(table), ["rowkey"], [F.col("batch_id").desc()]).select(*STATE_COLUMNS)
 
@@ -112,11 +112,45 @@ def symbol_counts_sliding_stream(spark: SparkSession, base: str) -> DataFrame:
     return _symbol_counts(spark, base, "symbol_counts_sliding_stream", "1 minute", "5 minutes")
 
 
+def run_client_sessions(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
+    """Sessionise a bounded message stream, close what is open at its end, and read the sessions."""
+    marks = f"{work}/end"
+    marked = with_end_marks(stream, marks)
+    run_and_close(lambda: sessions.start_client_sessions(marked, f"{work}/sessions", f"{work}/checkpoint"),
+                  lambda: add_end_mark(spark, stream.schema, marks, "timestamp"))
+    return spark.read.schema(sessions.SESSIONS).parquet(f"{work}/sessions")
+
+
 def client_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
     """Sessionise client activity from the feed stream with a thirty-minute inactivity gap."""
-    work = new_work_dir(spark, "client_sessions_stream")
-    run_to_end(sessions.start_client_sessions(feed_stream(spark, base), f"{work}/sessions", f"{work}/checkpoint"))
-    return sessions.read_client_sessions(spark, f"{work}/sessions")
+    return run_client_sessions(spark, feed_stream(spark, base), new_work_dir(spark, "client_sessions_stream"))
+
+
+def run_undelivered_report(spark: SparkSession, log: DataFrame, messages: DataFrame, work: str) -> DataFrame:
+    """Report the undelivered requests of two bounded streams, every request's time being over at their end."""
+    sides = {"log": (log, "requested_at"), "messages": (messages, "timestamp")}
+    marked = {name: with_end_marks(stream, f"{work}/end_{name}") for name, (stream, _) in sides.items()}
+
+    def mark() -> None:
+        for name, (stream, time_column) in sides.items():
+            add_end_mark(spark, stream.schema, f"{work}/end_{name}", time_column)
+
+    run_and_close(lambda: deliveries.start_undelivered_report(marked["log"], marked["messages"], f"{work}/lost", f"{work}/checkpoint"), mark)
+    return spark.read.schema(REQUEST_LOG).parquet(f"{work}/lost").select(*deliveries.REPORT_COLUMNS)
+
+
+def undelivered_requests_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Report every logged request that no message delivered within an hour, from the log and the messages as streams."""
+    log = read_message_stream(spark, table_path(base, "quote_requests"), schema=REQUEST_LOG)
+    messages = read_message_stream(spark, table_path(base, "gateway_messages"))
+    return run_undelivered_report(spark, log, messages, new_work_dir(spark, "undelivered_requests_stream"))
+
+
+def feed_late_capture_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Write messages on time to the decoded table and late ones to a table of their own."""
+    target = new_work_dir(spark, "feed_late_capture_stream")
+    run_to_end(lateness.start_late_capture(feed_stream(spark, base), target, f"{target}/checkpoint"))
+    return lateness.read_on_time_and_late(spark, target)
 
 
 def requests_publish_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -75,19 +75,11 @@ def compact(spark: SparkSession, target: str, new_target: str, keys: Sequence[st
     return new_target
 
 
-def current_rows_of_batch(spark: SparkSession, target: str, batch_id: int, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The rows of one batch that no earlier batch outranks: at most one per key."""
-    rows = spark.read.parquet(target)
-    touched = rows.filter(F.col(BATCH_COLUMN) == batch_id).select(*keys)
-    latest = latest_per_key(rows.join(touched, list(keys), "left_semi"), keys, list(order) + [F.col(BATCH_COLUMN).desc()])
-    return latest.filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-
-
 def connector_sink(fmt: str, options: dict[str, str] | None = None, mode: str = "append") -> Callable[[DataFrame, int], None]:
     """A sink that writes rows through a database connector named by its Spark format.
 
     Meant for stores where writing a row replaces the one with the same key, such as
-    wide-column databases. Tested with file formats only.
+    wide-column databases.
     """
     def write(rows: DataFrame, batch_id: int) -> None:
         rows.write.format(fmt).options(**(options or {})).mode(mode).save()

@@ -1,90 +1,41 @@
 """Live sessionisation of client activity from the message stream.
 
-Spark's session windows emit a session only after the watermark passes it, so the
-sessions still open when a bounded run ends would never appear, and late events
-would be dropped. This job keeps, per client, its list of sessions in a
-batch-versioned table instead: every micro-batch sessionises its own events,
-merges them with the stored sessions of the clients it touched, and writes those
-clients' new session lists under its batch id. The current sessions are each
-client's latest list, so any split into batches gives the batch sessions.
+Spark keeps every client's open sessions as streaming state and appends a session once the
+watermark has passed its end, so each is written once and a batch costs no more than its own events
+and the open sessions they touch. End marks (see :mod:`tickstate.streaming.closing`) close the last ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstate.operators.messages import MESSAGE_ID, decoded_columns
-from tickstate.operators.sessions import merge_session_sets, session_sets
-from tickstate.sinks import upsert
-from tickstate.streaming.feeds import deduplicated
 from tickstate.streaming.runner import with_trigger
 
-SESSION_COLUMNS = ["source_ip", "session_start", "session_end", "messages", "items"]
+SESSIONS = "source_ip string, session_start timestamp, session_end timestamp, messages long, symbols long"
 
 
-def _stored(spark: SparkSession, target: str, before_batch: int) -> DataFrame | None:
-    ids = [i for i in upsert.batch_ids(spark, target) if i < before_batch]
-    if not ids:
-        return None
-    rows = spark.read.parquet(target).filter(F.col(upsert.BATCH_COLUMN) < before_batch)
-    return _latest_lists(rows)
+def client_sessions(stream: DataFrame, gap_seconds: int = 1800, watermark_delay: str = "7 days") -> DataFrame:
+    """Sessions of each source IP by record time; a silence of exactly the gap continues one.
 
-
-def _latest_lists(rows: DataFrame) -> DataFrame:
-    newest = F.max(upsert.BATCH_COLUMN).over(Window.partitionBy("source_ip"))
-    return rows.withColumn("_newest", newest).filter(F.col(upsert.BATCH_COLUMN) == F.col("_newest")).select(*SESSION_COLUMNS)
+    ``watermark_delay`` is how much older than the newest message one may be when it arrives. Within it the
+    result does not depend on the order of arrival; a session is handed over that much after its end.
+    Redelivered copies within the delay count once.
+    """
+    events = stream.select(*MESSAGE_ID, "timestamp", *decoded_columns()).withWatermark("timestamp", watermark_delay)
+    events = events.dropDuplicatesWithinWatermark(MESSAGE_ID).filter((F.length("stock_code") > 0) & F.col("source_ip").isNotNull())
+    # The window ends before the gap is over, so it is one microsecond longer.
+    window = F.session_window("timestamp", f"{gap_seconds} seconds 1 microsecond")
+    return events.groupBy("source_ip", window.alias("_w")).agg(
+        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("messages"), F.size(F.collect_set("stock_code")).cast("long").alias("symbols"),
+    ).select("source_ip", F.col("_w.start").alias("session_start"), "session_end", "messages", "symbols")
 
 
 def start_client_sessions(stream: DataFrame, target: str, checkpoint: str, gap_seconds: int = 1800,
-                          watermark_delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Sessionise the de-duplicated message stream by source IP on record time."""
-    events = deduplicated(stream.select(*MESSAGE_ID, "timestamp", *decoded_columns()), watermark_delay)
-    events = events.filter(F.length("stock_code") > 0).filter(F.col("source_ip").isNotNull())
-    spark = stream.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parts = session_sets(batch, gap_seconds=gap_seconds)
-        stored = _stored(spark, target, batch_id)
-        if stored is not None:
-            touched = parts.select("source_ip").distinct()
-            parts = parts.unionByName(stored.join(touched, "source_ip", "left_semi"))
-        merged = merge_session_sets(parts, gap_seconds=gap_seconds)
-        merged.write.mode("overwrite").parquet(f"{target}/{upsert.BATCH_COLUMN}={batch_id}")
-
-    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+                          watermark_delay: str = "7 days", trigger: dict | None = None) -> StreamingQuery:
+    """Append every session to the folder ``target`` once it is closed."""
+    closed = client_sessions(stream, gap_seconds, watermark_delay)
+    writer = closed.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
-
-
-def read_client_sessions(spark: SparkSession, target: str) -> DataFrame:
-    """Every client's current sessions: start, end, messages and distinct symbols."""
-    latest = _latest_lists(spark.read.parquet(target))
-    return latest.select("source_ip", "session_start", "session_end", "messages", F.size("items").cast("long").alias("symbols"))
-
-
-def read_closed_sessions(spark: SparkSession, target: str, gap_seconds: int = 1800) -> DataFrame:
-    """The sessions that can no longer grow: those that ended more than the gap before the
-    latest event seen. Late events aside, a closed session is final, so consumers can
-    take each one once."""
-    current = read_client_sessions(spark, target)
-    latest = current.agg(F.max(F.unix_micros("session_end"))).first()[0]
-    if latest is None:
-        return current
-    return current.filter(F.unix_micros("session_end") + F.lit(gap_seconds * 1_000_000) < F.lit(latest))
-
-
-def compact_client_sessions(spark: SparkSession, target: str, new_target: str) -> str:
-    """Rewrite a session target as one snapshot batch holding every client's current list.
-
-    The snapshot takes the last batch id, so the stream, restarted on ``new_target``
-    with its checkpoint, reads only the snapshot and the batches after it.
-    """
-    ids = upsert.batch_ids(spark, target)
-    if not ids:
-        raise ValueError(f"nothing to compact in {target}")
-    if upsert.batch_ids(spark, new_target):
-        raise ValueError(f"{new_target} already holds batches")
-    current = _latest_lists(spark.read.parquet(target))
-    current.write.mode("errorifexists").parquet(f"{new_target}/{upsert.BATCH_COLUMN}={ids[-1]}")
-    return new_target

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickstate.functions import epoch_millis, field_at, format_epoch, is_valid_text, parse_long, text_to_bytes, utc_date
 from tickstate.functions.times import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
+from tickstate.operators import mixed_documents
 from tickstate.operators.dimension import dedup_dimension, listing_periods, project_dimension, validate_dimension
 from tickstate.operators.enrich import ARRIVAL_ORDER, STATE_COLUMNS, join_enrich, latest_state, project_state_row
 from tickstate.operators.latest import desc_nulls_last, latest_per_key
@@ -111,6 +112,24 @@ def dimension_load(spark: SparkSession, base: str) -> DataFrame:
     return dimension(spark, base)
 
 
+def documents_mixed_types_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load raw documents whose field types differ, and write every odd value to a report."""
+    columns = ["change_no", "_id", "op", "fields"]
+    work = new_work_dir(spark, "documents_mixed_types_load")
+    read = mixed_documents.read_fields(read_table(spark, base, "stock_doc_changes", columns).distinct())
+    loaded = spark.read.parquet(write_table(read, f"{work}/documents"))
+    write_table(mixed_documents.odd_values(loaded), f"{work}/odd_values")
+    return loaded.select(*columns[:3], *mixed_documents.FIELDS, F.col("odd.field").alias("odd_fields"))
+
+
+def dimension_apply_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Keep the stock dimension current by applying the collection's changes to its stored table."""
+    target = new_work_dir(spark, "dimension_apply_changes")
+    mixed_documents.start_dimension(read_table(spark, base, "stock_docs"), target)
+    mixed_documents.update_dimension(spark, target, read_table(spark, base, "stock_doc_changes"))
+    return mixed_documents.read_dimension(spark, target)
+
+
 def dimension_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One dimension row per exact symbol, so enrichment cannot multiply messages."""
     return dedup_dimension(read_table(spark, base, "stock_docs"))

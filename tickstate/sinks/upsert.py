@@ -42,6 +42,13 @@ def batch_ids(spark: SparkSession, target: str) -> list[int]:
     return sorted(ids)
 
 
+def finished_batch_ids(spark: SparkSession, target: str) -> list[int]:
+    """The batch ids whose folders were written to the end."""
+    fs, _ = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [i for i in batch_ids(spark, target) if fs.exists(path(f"{target}/{BATCH_COLUMN}={i}/_SUCCESS"))]
+
+
 def write_batch(batch: DataFrame, target: str, batch_id: int, keys: Sequence[str], order: Sequence[Column]) -> None:
     """Reduce one batch to its latest row per key and write it as batch ``batch_id``."""
     if batch.isEmpty():

@@ -15,6 +15,8 @@ CASES = [
     (history.enrich_as_of_document_time, history_sql.ENRICH_AS_OF_DOCUMENT_TIME_SQL),
     (history.symbol_claim_overlaps, history_sql.SYMBOL_CLAIM_OVERLAPS_SQL),
     (activity.stock_peak_audience, history_sql.STOCK_PEAK_AUDIENCE_SQL),
+    (activity.channel_delivery_report, history_sql.CHANNEL_DELIVERY_REPORT_SQL),
+    (history.price_move_alerts, history_sql.PRICE_MOVE_ALERTS_SQL),
 ]
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstate.functions import utc_date
+from tickstate.functions import epoch_millis, utc_date
+from tickstate.operators.messages import MESSAGE_ID, decoded_columns, drop_redeliveries, with_delay
+from tickstate.operators.ordered import nearest_rank_percentiles
 
 REQUEST_COLUMNS = ["request_id", "source_ip", "stock_code", "requested_at", "channel", "user_agent"]
 
@@ -57,3 +59,26 @@ def reconcile(logged: DataFrame, delivered: DataFrame) -> DataFrame:
         F.sum("_logged").alias("logged"), F.sum("_delivered").alias("delivered"),
         F.sum(F.col("_logged") * F.col("_delivered")).alias("matched"),
     )
+
+
+def delivery_report(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC day and channel: requests, how many were delivered, their messages, and percentiles of the delay.
+
+    A message belongs to every request of its client, symbol (null: empty) and millisecond, whatever its topic. A
+    request's delay is that of its earliest message. Repeated log lines and redelivered messages count once.
+    """
+    same = ["_client", "_code", "epoch_ms"]
+    client = F.coalesce(F.concat(F.lit("="), "source_ip"), F.lit("-")).alias("_client")
+    sent = with_delay(drop_redeliveries(messages.select(*MESSAGE_ID, "timestamp", *decoded_columns())))
+    sent = sent.groupBy(client, F.col("stock_code").alias("_code"), "epoch_ms").agg(F.count(F.lit(1)).alias("_sent"), F.min("delay_ms").alias("delay_ms"))
+    log = requests.select("request_id", "source_ip", "stock_code", "requested_at", "channel").distinct()
+    log = log.select(F.struct(utc_date("requested_at").alias("day"), "channel").alias("_group"), client,
+                     F.coalesce("stock_code", F.lit("")).alias("_code"), epoch_millis("requested_at").alias("epoch_ms"))
+    found = log.join(sent, same, "left")
+    moments = found.groupBy("_group", *same).agg(F.count(F.lit(1)).alias("_n"), F.max("_sent").alias("_sent"))
+    totals = moments.groupBy("_group").agg(
+        F.sum("_n").alias("requests"), F.coalesce(F.sum(F.when(F.col("_sent") > 0, F.col("_n"))), F.lit(0)).alias("delivered"),
+        F.coalesce(F.sum("_sent"), F.lit(0)).alias("messages"))
+    delays = nearest_rank_percentiles(found.filter("delay_ms is not null"), "_group", "delay_ms", [50, 99]).drop("messages")
+    return totals.join(delays, "_group", "left").select(
+        "_group.*", "requests", "delivered", "messages", F.col("p50").alias("p50_delay_ms"), F.col("p99").alias("p99_delay_ms"))

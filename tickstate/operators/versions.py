@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstate.functions import parse_state_time
 from tickstate.operators.intervals import points_in_intervals, with_last_before
 from tickstate.operators.ordered import with_previous
 
@@ -97,3 +98,29 @@ def overlap_messages(overlaps: DataFrame, counted: DataFrame) -> DataFrame:
     return overlaps.join(hits, key, "left").select(
         "first_id", "second_id", "symbol", F.timestamp_micros("since").alias("overlap_from"), F.timestamp_micros("until").alias("overlap_to"),
         F.coalesce("_n", F.lit(0)).alias("messages"))
+
+
+def first_price_moves(state: DataFrame, history: DataFrame, least: float = 0.05, buckets: int = 64) -> DataFrame:
+    """For each state row, the first later version of its stock whose price moved by ``least`` or more.
+
+    Versions are summed up per stock and stretch of time by their highest and lowest price. A row then looks only into the
+    stretch of its own time and the first later one whose extremes moved enough, not at all
+    versions since. Rows without a valid time or a finite price above zero, and versions without a finite price, count for nothing.
+    """
+    finite = lambda c: F.abs(c) < float("inf")
+    versions = history.filter(F.col("symbol").isNotNull() & finite("LastPrice")).select(
+        F.col("symbol").alias("stock_code"), "_id", F.unix_micros("UpdatedAt").alias("since"), F.col("LastPrice").alias("new_price")).distinct()
+    low, high = (v or 0 for v in versions.agg(F.min("since"), F.max("since")).first())
+    stretch = lambda c: F.greatest(F.floor((c - F.lit(low)) / F.lit((high - low) // buckets + 1)), F.lit(-1))
+    versions = versions.withColumn("_stretch", stretch(F.col("since")))
+    extremes = versions.groupBy("stock_code", "_stretch").agg(F.max("new_price").alias("_high"), F.min("new_price").alias("_low"))
+    held = state.select("rowkey", "stock_code", F.col("last_price").alias("old_price"), (parse_state_time("timestamp") * 1_000_000).alias("_since"))
+    held = held.filter((F.col("old_price") > 0) & finite("old_price") & F.col("_since").isNotNull()).withColumn("_own", stretch(F.col("_since")))
+    move = lambda price: (F.col(price) - F.col("old_price")) / F.col("old_price")
+    far = (F.col("_stretch") > F.col("_own")) & ((move("_high") >= least) | (move("_low") <= -least))
+    next_far = held.join(extremes, "stock_code").filter(far).groupBy("rowkey").agg(F.min("_stretch").alias("_next"))
+    looks = held.join(next_far, "rowkey", "left").withColumn("_stretch", F.explode(F.array_compact(F.array("_own", "_next"))))
+    moved = looks.join(versions, ["stock_code", "_stretch"]).withColumn("move", move("new_price"))
+    moved = moved.filter((F.col("since") > F.col("_since")) & (F.abs("move") >= least))
+    first = moved.groupBy("rowkey", "stock_code", "old_price").agg(F.min(F.struct("since", "_id", "new_price", "move")).alias("_first"))
+    return first.select("rowkey", "stock_code", "old_price", "_first.new_price", "_first.move", F.timestamp_micros("_first.since").alias("moved_at"))

@@ -137,3 +137,8 @@ def request_demand_cube(spark: SparkSession, base: str) -> DataFrame:
     path = new_work_dir(spark, "request_demand_cube")
     write_table(demand.daily_summaries(read_table(spark, base, "quote_requests")), path, partition_by=["day"])
     return demand.demand_cube(spark.read.schema(demand.SUMMARIES).parquet(path))
+
+
+def channel_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many logged requests of each day and channel reached the feed, and how fast."""
+    return requests.delivery_report(read_table(spark, base, "quote_requests"), read_table(spark, base, "gateway_messages"))

@@ -23,3 +23,8 @@ def symbol_claim_overlaps(spark: SparkSession, base: str) -> DataFrame:
     claims = spark.read.parquet(write_table(claims, f"{work}/claims"))
     overlaps = spark.read.parquet(write_table(versions.claim_overlaps(claims), f"{work}/overlaps"))
     return versions.overlap_messages(overlaps, counted(spark, base))
+
+
+def price_move_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """When the price of a stock that a client asked for first moved five percent from the price it last received."""
+    return versions.first_price_moves(read_table(spark, base, "stock_state"), read_table(spark, base, "stock_docs_history"))

@@ -55,3 +55,21 @@ WITH log AS (SELECT DISTINCT request_id, source_ip, stock_code, CAST(requested_a
 SELECT day, channel, stock_code, grouping(day) = 1 AS all_days, grouping(channel) = 1 AS all_channels, grouping(stock_code) = 1 AS all_stocks,
        count(*) AS requests, count(DISTINCT source_ip) AS clients
 FROM log GROUP BY CUBE (day, channel, stock_code)"""
+
+CHANNEL_DELIVERY_REPORT_SQL = "WITH" + _DELIVERIES_CTE + """,
+m AS (SELECT source_ip, stock_code, epoch_ms, count(*) AS sent, min(epoch_us("timestamp") // 1000 - epoch_ms) AS delay
+      FROM sent WHERE epoch_ms IS NOT NULL GROUP BY ALL),
+j AS (SELECT log.*, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, m.sent, m.delay,
+             row_number() OVER (PARTITION BY log.source_ip, coalesce(log.stock_code, ''), ms, channel) AS nth
+      FROM log LEFT JOIN m ON m.source_ip IS NOT DISTINCT FROM log.source_ip AND m.stock_code = coalesce(log.stock_code, '') AND m.epoch_ms = ms)
+SELECT day, channel, count(*) AS requests, count(sent) AS delivered, CAST(coalesce(sum(sent) FILTER (nth = 1), 0) AS BIGINT) AS messages,
+       list_sort(list(delay) FILTER (delay IS NOT NULL))[(count(delay) * 50 + 99) // 100] AS p50_delay_ms,
+       list_sort(list(delay) FILTER (delay IS NOT NULL))[(count(delay) * 99 + 99) // 100] AS p99_delay_ms
+FROM j GROUP BY day, channel"""
+
+PRICE_MOVE_ALERTS_SQL = """
+WITH s AS (SELECT *, TRY_CAST("timestamp" || '+00' AS TIMESTAMPTZ) AS asked_at FROM stock_state WHERE last_price > 0 AND isfinite(last_price)),
+m AS (SELECT rowkey, stock_code, last_price AS old_price, LastPrice AS new_price, (LastPrice - last_price) / last_price AS move, UpdatedAt AS moved_at, _id
+      FROM s JOIN stock_docs_history h ON h.symbol = stock_code AND UpdatedAt > asked_at WHERE isfinite(LastPrice))
+SELECT rowkey, stock_code, old_price, new_price, move, moved_at FROM m WHERE move >= 0.05 OR move <= -0.05
+QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY moved_at, _id) = 1"""

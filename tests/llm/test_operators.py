@@ -210,3 +210,23 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     found = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     alone = "Home About We changed our terms 4 Text 4"
     assert found == {0: "1 Text 1", 1: "2 Text 2", 2: "3 Text 3", 3: alone, 4: alone}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='site has-sidebar'><article><p>{0}</p></article><div class='sidebar'>Side</div></div>", "{0}"),
+    ("<div class='site has-sidebar'><h2>{0}</h2><p>Text {0}</p></div>", "{0} Text {0}"),
+    ("<div class=sidebar><p>{0}</p></div>", "{0}"),
+    ("<form><article><header><h1>{0}</h1></header><p class='share-price'>Up {0}</p><div class='share-buttons'>Tell</div></article></form>", "{0} Up {0}"),
+    ("<article><p>{0}</p><ol class='commentlist'><li>Nice {0}</ol><div class='responses'><p>So {0}</p></div></article>", "{0}"),
+    ("<article><p><a href=it's>{0}</a> and <a title='a > b' href=x'y\">more</a></p></article><p>Isn't it</p>", "{0} and more"),
+    ("<article><p id=p{0}>{0}</p></article><div id='site-footer'>{0}</div>", "{0}"),
+])
+def test_names_and_quotes_cost_no_article(spark, page, text):
+    # Made-up pages of one host.
+    rows = [(i, "http://a.example/x", f"<html><body><nav>Menu</nav>{page.format(f'word{i}')}</body></html>") for i in range(3)]
+    found = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: text.format(f"word{i}") for i in range(3)}
+
+
+def test_unclosed_tags_take_no_long_time():
+    assert [t for _, t, _ in pages.text_runs("<a " + "x='=" * 50_000)] == ["<a " + "x='=" * 50_000]

@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from tickstate.llm.stored import stored
 from tickstate.tables import read_table
 
+# Quotes hold a value only right after an equals sign; elsewhere they are ordinary characters.
+_ATTRIBUTES = r"((?>=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?|[^=>]++)*+)"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}>|<[!?][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements and name parts that mark what surrounds an article.
+#: Elements and names that mark what surrounds an article. A name counts if it consists of these words and of
+#: words for mere places and shapes, so ``site-footer`` does, but neither ``has-sidebar`` nor ``share-price``.
 ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog head object audio video canvas".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
-    "masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies share sharing sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies discussion disqus "
+    "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies responses share sharing "
+    "sidebar social sponsor sponsored subscribe widget".split()
+)
+PLACE_NAMES = frozenset(
+    "area article bar block bottom box buttons column container content form global inner item items left links list main outer page panel "
+    "post primary right row secondary section site slot top wrap wrapper".split()
 )
 MAIN = ("article", "main")
 #: An open element ends when one of these begins.
@@ -37,9 +44,9 @@ CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 
 
 def label(tag: str, attributes: str) -> str:
-    """Tag name, followed by the words of its class, id and role."""
+    """Tag name, followed by its class, id and role names; slashes would cut a path."""
     names = [a or b or c for a, b, c in _NAMES.findall(attributes)] if attributes else []
-    return " ".join([tag, *sorted({w for n in names for w in re.split(r"[\s_-]+", n.lower()) if w})])
+    return " ".join([tag, *sorted({w for n in names for w in n.lower().replace("/", "-").split()})])
 
 
 def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
@@ -54,20 +61,20 @@ def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
             yield path, page[at : token.start()], block
             block = False
         at = token.end()
-        if token[3] is None:
+        if token[4] is None:
             continue
-        tag = token[3].lower()
+        tag = token[4].lower()
         if tag in INLINE:
             continue
         block = True
-        if token[2]:
+        if token[3]:
             found = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if found is not None:
                 del open_tags[found:]
         elif tag not in VOID:
             if open_tags and open_tags[-1][0] in CLOSES.get(tag, ()):
                 open_tags.pop()
-            open_tags.append((tag, label(tag, token[4])))
+            open_tags.append((tag, label(tag, token[5])))
         path = "/".join(name for _, name in open_tags)
     if at < len(page):
         yield path, page[at:], block
@@ -142,13 +149,28 @@ def slots(pattern: list, path: tuple[str, ...] = ()) -> Iterator[str]:
             yield from slots(parts, (*path, name))
 
 
-def is_aside(path: str) -> bool:
-    """Whether any element of the path is marked as side matter."""
-    def aside(step: str) -> bool:
-        tag, *names = step.split(" ")
-        return tag in ASIDE_TAGS or tag not in ("html", "body", *MAIN) and not ASIDE_NAMES.isdisjoint(names)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role name says that its element is side matter."""
+    words = {w for w in re.split(r"[_\W\d]+", name) if w}
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACE_NAMES
+
+
+def is_aside(path: str, by_name: bool = True) -> bool:
+    """Whether the path leads through side matter, as far as elements and, with ``by_name``, their names tell.
+
+    What holds an article or main element is no side matter, whatever it is called, and the header of an
+    article belongs to it.
+    """
+    steps = [step.split(" ") for step in path.split("/")]
+    inner = max((i for i, step in enumerate(steps) if step[0] in MAIN), default=-1)
+    inside = any(step[0] == "article" for step in steps)
+
+    def aside(tag: str, *names: str) -> bool:
+        if tag == "header" and inside:
+            return False
+        return tag in ASIDE_TAGS or by_name and tag not in ("html", "body") and any(map(names_aside, names))
 
-    return any(map(aside, path.split("/")))
+    return any(aside(*step) for step in steps[inner + 1 :])
 
 
 def is_inside(path: str, tag: str) -> bool:
@@ -156,8 +178,12 @@ def is_inside(path: str, tag: str) -> bool:
 
 
 def main_slots(pattern: list, template: Collection[str] = ()) -> list[str]:
-    """The text slots that can hold the article: outside all side matter and not ``template`` text."""
-    return [p for p in slots(pattern) if p not in template and not is_aside(p)]
+    """The text slots that can hold the article: outside all side matter and not ``template`` text.
+
+    Names are hints only. If they would leave a host without any article, its elements alone decide.
+    """
+    own = [p for p in slots(pattern) if p not in template]
+    return [p for p in own if not is_aside(p)] or [p for p in own if not is_aside(p, by_name=False)]
 
 
 def article_slots(present: set[str]) -> set[str]:

@@ -230,3 +230,54 @@ def test_names_and_quotes_cost_no_article(spark, page, text):
 
 def test_unclosed_tags_take_no_long_time():
     assert [t for _, t, _ in pages.text_runs("<a " + "x='=" * 50_000)] == ["<a " + "x='=" * 50_000]
+
+
+def test_bpe_splits_every_character_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    library, own = Tokenizer.from_file(path), bpe.load_bpe(path)
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    for i in range(0, len(points), 50_000):
+        texts = [f"a{chr(c)}b1 {chr(c)}2{chr(c)}" for c in points[i : i + 50_000]]
+        codes = library.encode_batch_fast(texts, add_special_tokens=False)
+        assert [c.ids for c in codes] == [ids.tolist() for ids in own.encode_batch(texts)]
+
+
+def test_index_search_equals_scoring_every_item():
+    rng = np.random.default_rng(9)
+    items = [[f"w{i}" for i in rng.zipf(1.4, rng.integers(1, 40)) % 60] for _ in range(300)]
+    counts = decontaminate.ItemCounts().add(items)
+    mean = sum(map(len, items)) / len(items)
+
+    def weight(word, item):
+        having, tf = sum(word in i for i in items), item.count(word)
+        k = decontaminate.K1 * (1 - decontaminate.B + decontaminate.B * len(item) / mean)
+        return np.log(1 + (len(items) - having + 0.5) / (having + 0.5)) * tf * (decontaminate.K1 + 1) / (tf + k)
+
+    whole = decontaminate.ItemIndex(items, [[]] * len(items))
+    part = decontaminate.ItemIndex(items[:100], [[]] * 100, counts)
+    for _ in range(30):
+        query = {f"w{i}" for i in rng.integers(0, 70, 25)}
+        scores = [sum(weight(w, item) for w in query & set(item)) / sum(weight(w, item) for w in set(item)) for item in items]
+        for index, known in ((whole, scores), (part, scores[:100])):
+            found = dict(index.search([index.term[w] for w in query if w in index.term], 0.6))
+            assert found == pytest.approx({i: s for i, s in enumerate(known) if s >= 0.6})
+
+
+@pytest.mark.parametrize("at_once", [1, 20_000])
+def test_short_items_are_no_leaks_in_longer_texts(spark, monkeypatch, at_once):
+    # Made-up items; the answer does not depend on how many are indexed at once.
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", at_once)
+    long = "which river runs north of the old stone bridge answer the silver river beyond the hill"
+    items = decontaminate.benchmark_items(spark.createDataFrame([(1, "Paris"), (2, "to be or not"), (3, long)], "item_id long, text string"))
+    docs = documents(spark, enumerate(["We met in Paris", "paris!", "to be or not to be", "To be, or not?", f"so {long} then", None, ""]))
+    found = decontaminate.contaminated(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (3, 2), (4, 3)]
+    assert sorted(r["doc_id"] for r in decontaminate.without_leaks(docs, items).collect()) == [0, 2, 5, 6]
+
+
+def test_cuts_spare_replacement_characters(spark, tmp_path):
+    # Made-up texts that share a passage between two halves of characters; one holds a genuine replacement character.
+    shared = "".join(f"é{i}" for i in range(90))
+    docs = documents(spark, [(0, f"first {shared} end"), (1, f"price 5� ã{shared[1:]}ê tail")])
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_text(spark, docs, str(tmp_path)).collect()}
+    assert found == {0: f"first {shared} end", 1: "price 5� ãê tail"}

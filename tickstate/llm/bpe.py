@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickstate.tables import read_table
 
@@ -20,6 +22,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
 CHARS_AT_ONCE = 1 << 20
 _NOT_SPLIT_AT = regex.compile("[\x1c-\x1f]")
+# From the first character on that Python's Unicode tables do not know; most texts have none of these.
+_MAYBE_NEWER = re.compile(f"[{next(chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == 'Cn')}-\U0010ffff]")
 
 
 def byte_symbols() -> list[str]:
@@ -29,6 +33,19 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def newer_characters(path: str) -> tuple[str, dict[str, str]]:
+    """How the tokenizers library takes characters that are too new for Python's Unicode tables.
+
+    Returns those that ``regex`` counts as letters or numbers but the library does not, and the lower case of others.
+    """
+    library = Tokenizer.from_file(path)
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    newer = [c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn"]
+    unknown = [c for c in newer if len(library.pre_tokenizer.pre_tokenize_str("." + c)) == 1]
+    lower = {c: library.normalizer.normalize_str(c) for c in newer}
+    return "".join(unknown), {c: small for c, small in lower.items() if small != c}
+
+
 class WordBpe:
     """Encoder and decoder for a byte-level BPE vocabulary whose words end in a suffix."""
 
@@ -54,8 +71,27 @@ class WordBpe:
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(split)
+        self.path, self.split = path, split
         self._forget()
 
+    @cached_property
+    def newer(self) -> tuple[frozenset[str], dict[int, str]]:
+        unknown, lower = newer_characters(self.path)
+        return frozenset(unknown), {ord(c): small for c, small in lower.items()}
+
+    @cached_property
+    def strict_pieces(self) -> regex.Pattern:
+        """The split pattern with letters that the library does not know as what they are to it: other characters."""
+        points = sorted(map(ord, self.newer[0]))
+        starts = [c for c in points if chr(c - 1) not in self.newer[0]]
+        ends = [c for c in points if chr(c + 1) not in self.newer[0]]
+        unknown = "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends))
+        return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda m: f"[{m[0]}--[{unknown}]]", self.split), regex.V1)
+
+    def _find_pieces(self, chunk: str) -> list[str]:
+        strange = _MAYBE_NEWER.search(chunk) and not self.newer[0].isdisjoint(chunk)
+        return (self.strict_pieces if strange else self.pieces).findall(chunk)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat = np.zeros(0, dtype=np.int64)
@@ -98,7 +134,7 @@ class WordBpe:
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember the token ids of new stretches of text without white space."""
-        pieces = [self.pieces.findall(c) for c in chunks]
+        pieces = [self.pieces.findall(c) if c.isascii() else self._find_pieces(c) for c in chunks]
         words = [p.encode("utf-8", "surrogatepass") for found in pieces for p in found]
         ids, counts = self.merge_words(words) if words else (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
         ends = np.concatenate([[0], np.cumsum(counts)])
@@ -121,6 +157,8 @@ class WordBpe:
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                if _MAYBE_NEWER.search(part):
+                    part = part.translate(self.newer[1])
             part = part.lower()
             out += regex.findall(r"\S+", part) if _NOT_SPLIT_AT.search(part) else part.split()
         return out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -39,28 +39,44 @@ def shingles(words: list[str]) -> set[str]:
     return set(map(" ".join, zip(*(words[i:] for i in range(size)))))
 
 
+class ItemCounts:
+    """How many items there are, how long, and in how many each word occurs: what BM25 weights need to know of all items."""
+
+    def __init__(self) -> None:
+        self.items, self.words, self.having = 0, 0, Counter()
+
+    def add(self, items: list[list[str]]) -> "ItemCounts":
+        self.items += len(items)
+        self.words += sum(map(len, items))
+        for words in items:
+            self.having.update(set(words))
+        return self
+
+
 class ItemIndex:
     """Inverted index of test items with the highest BM25 part of each term and block of postings.
 
     Scores are shares of what the item would score against itself, so one threshold
-    suits long and short items.
+    suits long and short items. ``counts`` covers all items, of which this index may hold a part.
     """
 
-    def __init__(self, questions: list[list[str]], answers: list[list[str]]):
+    def __init__(self, questions: list[list[str]], answers: list[list[str]], counts: ItemCounts | None = None):
         items = [q + a for q, a in zip(questions, answers)]
+        counts = counts or ItemCounts().add(items)
         self.parts = [((q, shingles(q)), (a, shingles(a))) for q, a in zip(questions, answers)]
         self.longest = max(map(len, items), default=1)
         postings: dict[str, dict[int, int]] = defaultdict(lambda: defaultdict(int))
         for i, words in enumerate(items):
             for word in words:
                 postings[word][i] += 1
-        mean = max(sum(map(len, items)) / max(len(items), 1), 1.0)
+        mean = max(counts.words / max(counts.items, 1), 1.0)
         weights = {}
         best = np.zeros(len(items))
         for word, found in postings.items():
             at = np.array(list(found))
             tf = np.array(list(found.values()), dtype=float)
-            idf = np.log(1 + (len(items) - len(at) + 0.5) / (len(at) + 0.5))
+            having = counts.having[word]
+            idf = np.log(1 + (counts.items - having + 0.5) / (having + 0.5))
             length = np.array([len(items[i]) for i in at]) / mean
             weights[word] = at, idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length))
             best[at] += weights[word][1]
@@ -111,6 +127,9 @@ class ItemIndex:
             here = words[a:b]
             grams = shingles(here)
             for item, score in hits:
+                (question, _), (answer, _) = self.parts[item]
+                if len(question) + len(answer) < SHINGLE and words != question + answer:
+                    continue
                 overlaps = [_overlap(part, grams, here) for _, part in self.parts[item]]
                 sizes = [len(part) for _, part in self.parts[item]]
                 if sum(o * n for o, n in zip(overlaps, sizes)) < MIN_OVERLAP * sum(sizes):
@@ -153,30 +172,37 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``answer``. A pair needs ``MIN_SCORE`` of the item's own BM25 score in one passage, and ``MIN_OVERLAP`` of all the
     item's shingles there. Question and answer must each be there too, by the same share of their
     shingles or of their words in one stretch; a part of three words or more may always differ in one word, since
-    that alone can spoil every shingle of a short answer. The overlaps are the higher of the two shares. Words are
+    that alone can spoil every shingle of a short answer. The overlaps are the higher of the two shares. An item of fewer
+    words than a shingle is common speech, so only a text that consists of it repeats it. Words are
     runs of letters and digits in lower case. Null texts hold nothing, items without words match nothing,
     and repeated rows give repeated pairs. Other columns are not read. Items are
-    indexed ``ITEMS_AT_ONCE`` or so at a time, which bounds what a task holds.
+    indexed ``ITEMS_AT_ONCE`` or so at a time, which bounds what a task holds; all count for the weights.
     """
-    parts = [_contaminated(docs, block) for block in _item_blocks(items)]
+    parts = [_contaminated(docs, *index) for index in _indexes(items)]
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)
     return whole
 
 
-def _item_blocks(items: DataFrame) -> Iterator[pd.DataFrame]:
+def _item_blocks(items: DataFrame) -> Iterator[tuple[list[int | None], list[list[str]], list[list[str]]]]:
+    """Ids, questions and answers of the items that have words, ``ITEMS_AT_ONCE`` or so at a time."""
     blocks = -(-items.count() // ITEMS_AT_ONCE) or 1
     keyed = items.select("item_id", "question", "answer", F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)).alias("block"))
     for i in range(blocks):
-        yield keyed.filter(F.col("block") == i).toPandas()
+        block = keyed.filter(F.col("block") == i).toPandas()
+        words = [(i, split_words(q), split_words(a)) for i, q, a in zip(block["item_id"], block["question"], block["answer"])]
+        words = [w for w in words if w[1] or w[2]]
+        yield [None if pd.isna(w[0]) else int(w[0]) for w in words], [w[1] for w in words], [w[2] for w in words]
 
 
-def _indexed(block: pd.DataFrame) -> tuple[list[int | None], ItemIndex]:
-    """Ids and index of the items that have words."""
-    words = [(i, split_words(q), split_words(a)) for i, q, a in zip(block["item_id"], block["question"], block["answer"])]
-    words = [w for w in words if w[1] or w[2]]
-    return [None if pd.isna(w[0]) else int(w[0]) for w in words], ItemIndex([w[1] for w in words], [w[2] for w in words])
+def _indexes(items: DataFrame) -> Iterator[tuple[list[int | None], ItemIndex]]:
+    """Ids and index of the items, block by block, weighted by the words of all of them."""
+    counts = ItemCounts()
+    for _, questions, answers in _item_blocks(items):
+        counts.add([q + a for q, a in zip(questions, answers)])
+    for ids, questions, answers in _item_blocks(items):
+        yield ids, ItemIndex(questions, answers, counts)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -184,8 +210,8 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Each row is judged by its text alone, so null and repeated ids do no harm.
     """
-    for block in _item_blocks(items):
-        docs = docs.filter(_repeats_none(docs.sparkSession, _indexed(block)[1])("text"))
+    for _, index in _indexes(items):
+        docs = docs.filter(_repeats_none(docs.sparkSession, index)("text"))
     return docs
 
 
@@ -199,8 +225,7 @@ def _repeats_none(spark: SparkSession, items: ItemIndex):
     return clean
 
 
-def _contaminated(docs: DataFrame, block: pd.DataFrame) -> DataFrame:
-    ids, items = _indexed(block)
+def _contaminated(docs: DataFrame, ids: list[int | None], items: ItemIndex) -> DataFrame:
     index = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

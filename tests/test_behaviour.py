@@ -52,6 +52,10 @@ def test_floods_and_silences_are_flagged_and_steady_traffic_is_not(spark):
     got = sorted((r["source_ip"], int(r["minute"].timestamp()) // 60, r["messages"]) for r in behaviour.rate_anomalies(df).collect())
     assert got == [("flood", day + 2 * 1440 + m, 100) for m in range(550, 580)] + [("gap", day + 3 * 1440 + m, 0) for m in range(600, 620)]
     assert behaviour.rate_anomalies(df.limit(0)).count() == 0
+    # One message dated 1970 changes nothing.
+    stray = df.unionByName(spark.createDataFrame([("steady", 5, 1)], df.schema))
+    again = {(r["source_ip"], int(r["minute"].timestamp()) // 60) for r in behaviour.rate_anomalies(stray).collect()}
+    assert again == {(c, m) for c, m, _ in got}
 
 
 def test_rate_anomalies_against_a_dense_count(spark, small):

@@ -15,6 +15,8 @@ from tickstate.functions import utc_date, utc_hour, utc_minute
 
 # Six four-hour bands of the UTC day used as time-of-day features.
 DAY_BANDS = 6
+# A day with fewer messages than this share of the busiest day is no day of the feed.
+MIN_DAY_SHARE = 0.001
 FEATURES = ["log_messages", "log_symbols", "log_rate", "active_minute_share"] + [f"band_{i}" for i in range(DAY_BANDS)]
 
 
@@ -72,14 +74,17 @@ def rate_anomalies(per_minute: DataFrame, z: float = 4.0) -> DataFrame:
     baseline. The variance is at least that of random arrivals (the mean), plus one, so that a
     few messages of a quiet client are no anomaly. A minute is flagged when it lies more than
     ``z`` standard deviations above or below the mean; silent minutes have ``messages`` 0.
-    A feed of a single day has no other days and gives no rows.
+    Days with under ``MIN_DAY_SHARE`` of the busiest day's messages are left out: a few messages with a wrong date
+    must not turn the years between into silence. A feed of a single day has no other days and gives no rows.
     """
+    day_no = F.floor(F.col("minute_no") / 1440)
+    per_day = {r["day"]: r["n"] for r in per_minute.groupBy(day_no.alias("day")).agg(F.sum("messages").alias("n")).collect()}
+    days = [d for d, n in per_day.items() if n >= MIN_DAY_SHARE * max(per_day.values())]
+    per_minute = per_minute.filter(day_no.isin(days))
     first, last = per_minute.agg(F.min("minute_no"), F.max("minute_no")).first()
     first, last = first or 0, last or 0
-    # Minutes that the feed covers in each hour of the day, over all days.
-    covered = [0] * 24
-    for h in range(first // 60, last // 60 + 1):
-        covered[h % 24] += min(last, h * 60 + 59) - max(first, h * 60) + 1
+    # Minutes that the feed covers in each hour of the day, over all its days.
+    covered = [sum(max(0, min(last, d * 1440 + h * 60 + 59) - max(first, d * 1440 + h * 60) + 1) for d in days) for h in range(24)]
     covered_minutes = F.get(F.array(*[F.lit(n) for n in covered]), F.col("hour"))
     from_minute = F.greatest(F.lit(first), F.col("hour_no") * 60)
     to_minute = F.least(F.lit(last), F.col("hour_no") * 60 + 59)
@@ -102,8 +107,8 @@ def rate_anomalies(per_minute: DataFrame, z: float = 4.0) -> DataFrame:
 
     # Silence can only stand out where the mean exceeds z squared, so only those hours are filled with their silent minutes.
     busy = usual.filter(F.col("_all") > (covered_minutes - 60) * (z * z))
-    start = F.lit(first // 60) + F.pmod(F.col("hour") - F.lit(first // 60), F.lit(24))
-    busy = busy.withColumn("hour_no", F.explode(F.sequence(start.cast("long"), F.lit(last // 60).cast("long"), F.lit(24).cast("long"))))
+    busy = busy.withColumn("_day", F.explode(F.lit(days).cast("array<long>"))).withColumn("hour_no", F.col("_day") * 24 + F.col("hour")).drop("_day")
+    busy = busy.filter(F.col("hour_no").between(first // 60, last // 60))
     silent = scored(busy.join(hours, ["source_ip", "hour_no"], "left").withColumn("messages", F.lit(0).cast("long")))
     silent = silent.filter(F.col("z_score") < -z).withColumn(
         "minute_no", F.explode(F.sequence(from_minute.cast("long"), to_minute.cast("long")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without the 100-byte passages that earlier text holds; a character cut in two goes whole."""
     found = suffix_array.drop_repeated_bytes(spark, docs)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("row.text"))
+
+    @F.pandas_udf("string")
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
+
+    cut = F.col("n_removed") > 0
+    text = F.when(cut, whole_characters(F.when(cut, F.col("kept")))).otherwise(F.col("row.text"))
     new = found.select("row", text.alias("text"))
     columns = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return new.select(*(columns.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -38,9 +38,13 @@ def newer_characters(path: str) -> tuple[str, dict[str, str]]:
 
     Returns those that ``regex`` counts as letters or numbers but the library does not, and the lower case of others.
     """
-    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    # The vocabulary is not needed to split and lower text, and would fill memory.
+    library = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+    del spec
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    newer = [c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn"]
+    newer = [m[0] for m in regex.finditer(r"[\p{L}\p{N}]", everything) if unicodedata.category(m[0]) == "Cn"]
     unknown = [c for c in newer if len(library.pre_tokenizer.pre_tokenize_str("." + c)) == 1]
     lower = {c: library.normalizer.normalize_str(c) for c in newer}
     return "".join(unknown), {c: small for c, small in lower.items() if small != c}

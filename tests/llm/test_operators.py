@@ -57,6 +57,7 @@ def expected_words(rows):
 @pytest.mark.parametrize("limit", [10_000, 1])
 def test_repeated_text_goes(spark, passages, monkeypatch, limit):
     monkeypatch.setattr(repeats, "ANCHOR_LIMIT", limit)
+    monkeypatch.setattr(suffix_tree, "GROUP_SIZE", limit)
     docs = documents(spark, passages)
     left = lambda found: Counter((r["doc_id"], bytes(r["kept"])) for r in found.select("doc_id", "kept").collect())
     assert left(suffix_array.drop_repeated_bytes(spark, docs)) == expected_bytes(passages)
@@ -71,6 +72,37 @@ def test_suffix_arrays_are_sorted():
         assert suffix_array.suffix_array(text).tolist() == sorted(range(200), key=lambda i: raw[i:])
 
 
+def test_shared_prefixes_in_text_order():
+    rng = np.random.default_rng(3)
+    for high in (1, 2, 4, 256):
+        text = rng.integers(0, high, 150).astype(np.uint8)
+        raw, order = text.tobytes(), suffix_array.suffix_array(text)
+        found = suffix_array.permuted_prefixes(text, order)
+        assert found[order[0]] == 0
+        assert [found[b] for b in order[1:]] == [len(os.path.commonprefix([raw[a:], raw[b:]])) for a, b in zip(order, order[1:])]
+
+
+def test_maximal_repeats_of_a_tree():
+    rng = np.random.default_rng(6)
+    for high in (1, 2, 3, 30):
+        words = np.append(rng.integers(0, high, 80), -1)
+        at = lambda i, k: tuple(words[i : i + k])
+        times = Counter(at(i, k) for k in range(3, 81) for i in range(81 - k))
+        covered = {i + j for k in range(3, 81) for i in range(81 - k) if times[at(i, k)] > 1 for j in range(k)}
+        start, length = suffix_tree.maximal_repeats(words, 3)
+        assert {a + j for a, n in zip(start, length) for j in range(n)} == covered
+        assert all(times[at(a, n)] > 1 for a, n in zip(start, length))
+
+
+def test_anchors_of_long_texts_equal_those_of_their_parts(monkeypatch):
+    codes = np.tile(np.random.default_rng(7).integers(0, 1 << 60, 300).astype(np.uint64), 4)
+    monkeypatch.setattr(repeats, "_POSITION_BITS", 8)
+    anchor, first, last = repeats.anchors(codes, 35, 6)
+    of_window = np.repeat(anchor, last - first + 1)
+    assert first[0] == 0 and (first[1:] == last[:-1] + 1).all() and last[-1] == len(codes) - 35
+    assert (of_window[:300] == of_window[300:600]).all() and (of_window[:300] == of_window[600:900]).all()
+
+
 def test_simhash_groups(spark, passages):
     found = simhash.near_duplicates(spark, documents(spark, passages)).collect()
     prints = [r["fingerprint"] for r in found]

@@ -8,8 +8,7 @@ under one anchor. The steps are:
 1. count anchors and keep, for each document, those that occur again;
 2. cut out the stretch of each such anchor, and settle equal stretches by their digest,
    first within each document and then among all;
-3. compare the remaining different stretches in shards of bounded size;
-4. for anchors with very many different stretches, count single windows instead.
+3. compare the remaining different stretches in the way that the caller names.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ SHARD_BYTES = 2_000_000
 _POSITION_BITS = 28
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 KEY = ["doc_id", "version"]
+RANGES = "doc_id long, version int, begin int, end int"
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,18 @@ def run_hashes(codes: np.ndarray, size: int, multiplier: int = 0) -> np.ndarray:
 
 
 def anchors(codes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first window, last window) of each anchor of a text, in order."""
+    """(hash, first window, last window) of each anchor of a text, in order; very long texts go block by block."""
+    block = (1 << _POSITION_BITS) - window
+    if len(codes) <= block:
+        return _block_anchors(codes, window, gram)
+    parts = []
+    for start in range(0, len(codes) - window + 1, block):
+        anchor, first, last = _block_anchors(codes[start : start + block + window - 1], window, gram)
+        parts.append((anchor, first + start, last + start))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _block_anchors(codes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(codes) - window + 1
     if n <= 0:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
@@ -93,12 +104,13 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_first: bool,
-                    shard: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+                    compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Ranges (doc_id, version, begin, end) in units, covered by windows that occur again.
 
     With ``keep_first``, the earliest occurrence (by doc_id, then place) is left out.
-    ``shard`` compares different stretches: it gets doc_id, version, first, last and
-    the bytes of each ``stretch``, and returns ranges of the same form as the result.
+    ``compare`` finds repeats among different stretches: it gets ``anchor``, doc_id, version, first, last,
+    the bytes of each ``stretch`` and ``kinds``, the number of different stretches of its anchor. It
+    returns ranges of the same form as the result.
     """
     window, gram = units.window, units.gram
 
@@ -164,14 +176,22 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame, units: Units, keep_fi
     first_places = classes.join(variety, "anchor").select("anchor", "digest", "earliest", "kinds")
     compared = pieces.join(first_places, ["anchor", "digest"]).filter(place == F.col("earliest")).filter("kinds > 1")
     compared = pieces_found.stored(compared.drop("earliest", "digest"))
-    total = compared.agg(F.sum(F.length("stretch"))).first()[0] or 0
-    shards = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_BYTES + 1))
-    few = compared.filter(F.col("kinds") <= ANCHOR_LIMIT).groupBy(shards.alias("shard"))
-    result = "doc_id long, version int, begin int, end int"
-    many = _by_window(compared.filter(F.col("kinds") > ANCHOR_LIMIT), units, keep_first)
-    parts = [stored(spark, part.distinct(), "repeats") for part in (ranges, few.applyInPandas(shard, result), many)]
+    parts = [stored(spark, part.distinct(), "repeats") for part in (ranges, compare(compared))]
     pieces_found.clear()
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return parts[0].unionByName(parts[1])
+
+
+def in_shards(pieces: DataFrame, label: list[str], compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Ranges that ``compare`` finds in shards of about ``SHARD_BYTES``; rows with one ``label`` share a shard."""
+    total = pieces.agg(F.sum(F.length("stretch"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64(*label), F.lit(total // SHARD_BYTES + 1))
+    return pieces.groupBy(shard.alias("shard")).applyInPandas(compare, RANGES)
+
+
+def by_anchor(pieces: DataFrame, units: Units, keep_first: bool, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Ranges from shards of whole anchors; for anchors with very many different stretches, single windows are counted instead."""
+    few = in_shards(pieces.filter(F.col("kinds") <= ANCHOR_LIMIT), ["anchor"], compare)
+    return few.unionByName(_by_window(pieces.filter(F.col("kinds") > ANCHOR_LIMIT), units, keep_first))
 
 
 class _Columns:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstate.llm.repeats import Units, covered, keyed, repeated_ranges, without_ranges
+from tickstate.llm.repeats import Units, by_anchor, covered, keyed, repeated_ranges, without_ranges
 from tickstate.tables import read_table
 
 MIN_BYTES = 100
@@ -142,25 +142,33 @@ def _sort_names(names: np.ndarray, order: np.ndarray) -> np.ndarray:
         width *= 2
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """In text order: how many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it there.
+def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """In text order: how many bytes each suffix shares with the one before it in ``order``, the order of all suffixes.
 
-    ``order`` may leave suffixes out; theirs and that of the first one are 0.
+    If the same byte comes before both, the pair one place earlier are neighbours too and share
+    one byte more. So only the other suffixes are compared, and their shared lengths add up to
+    no more than about n log n.
     """
-    previous = np.full(len(text), -1, dtype=np.int64)
+    n = len(text)
+    previous = np.full(n, -1, dtype=np.int64)
     previous[order[1:]] = order[:-1]
-    eight = _next_eight(text, limit)
-    shared = np.zeros(len(text), dtype=np.int64)
-    at = np.flatnonzero(previous >= 0)
-    for step in range(0, limit, 8):
+    derived = np.zeros(n, dtype=bool)
+    derived[1:] = (previous[1:] > 0) & (text[:-1] == text[previous[1:] - 1])
+    shared = np.zeros(n, dtype=np.int64)
+    eight = _next_eight(text, 0)
+    at, step = np.flatnonzero(~derived & (previous >= 0)), 0
+    room = n - np.maximum(np.arange(n), previous)
+    while len(at):
         differ = eight[at + step] ^ eight[previous[at] + step]
         part = differ != 0
         lowest = differ[part] & (~differ[part] + np.uint64(1))
         shared[at[part]] = step + (np.log2(lowest.astype(float)).astype(np.int64) >> 3)
-        at = at[~part]
-    shared[at] = limit
-    room = len(text) - np.maximum(np.arange(len(text)), previous)
-    return np.minimum(np.minimum(shared, limit), room)
+        at, step = at[~part], step + 8
+        shared[at] = step
+        at = at[room[at] > step]
+    shared = np.minimum(shared, room)
+    source = np.maximum.accumulate(np.where(derived, 0, np.arange(n)))
+    return shared[source] - (np.arange(n) - source)
 
 
 def later_copies(group: pd.DataFrame) -> pd.DataFrame:
@@ -174,8 +182,11 @@ def later_copies(group: pd.DataFrame) -> pd.DataFrame:
     for a, size in zip(offsets.tolist(), sizes.tolist()):
         starts[a : a + size - MIN_BYTES + 1] = True
     order = suffix_array(text)
-    order = order[starts[order]]
-    new = np.flatnonzero(common_prefixes(text, order, MIN_BYTES)[order] < MIN_BYTES)
+    shared = permuted_prefixes(text, order)[order]
+    wanted = np.flatnonzero(starts[order])
+    between = np.minimum.reduceat(shared[: wanted[-1] + 1], wanted[:-1] + 1) if len(wanted) > 1 else shared[:0]
+    order = order[wanted]
+    new = np.flatnonzero(np.append(True, between < MIN_BYTES))
     earliest = np.repeat(np.minimum.reduceat(order, new), np.diff(np.append(new, len(order))))
     later = np.zeros(len(text), dtype=bool)
     later[order[order != earliest]] = True
@@ -208,7 +219,8 @@ def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     text. A null id comes back as the least long. Other columns stay in ``row``.
     """
     texts = keyed(docs, id_col, text_col)
-    return without_ranges(texts, repeated_ranges(spark, texts, BYTES, True, later_copies), BYTES, b"")
+    ranges = repeated_ranges(spark, texts, BYTES, True, lambda pieces: by_anchor(pieces, BYTES, True, later_copies))
+    return without_ranges(texts, ranges, BYTES, b"")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Language-model scores: a hidden Markov model over frequent words with exact counts for all others."""
+"""Language-model scores: a hidden Markov model over words, with exact counts for the rarest."""
 
 from __future__ import annotations
 
@@ -16,16 +16,16 @@ from tickstate.llm.stored import stored
 from tickstate.tables import read_table
 
 STATES = 8
-#: Words that the hidden states emit by name; every other word is one symbol there.
-SYMBOLS = 20_000
-#: Words whose counts are sent to all tasks; counts of rarer words are joined.
-LOOKED_UP = 500_000
-#: Documents used to find the first parameters, before the passes over the whole corpus.
-START_DOCS = 1500
+#: Words that the hidden states emit by name, and whose counts are sent to all tasks. Rarer words are one symbol there, and their counts are joined.
+NAMED = 500_000
+#: Stretches, drawn from all places of all texts, that give the first parameters before the passes over the whole corpus.
+START_STRETCHES = 2000
 START_ROUNDS = 25
 CORPUS_ROUNDS = 2
 #: Training cuts texts into stretches of this many tokens; scoring never does.
 STRETCH = 256
+#: Occurrences by which each word's states are drawn towards those of all text.
+LEAN = 4
 _DISTINCT_AT_ONCE = 1_000_000
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
 
@@ -47,17 +47,18 @@ class Lexicon:
     tokens: int
     types: int
 
-    @property
-    def n_symbols(self) -> int:
-        return int((self.symbols < SYMBOLS).sum()) + 1
+    def shares(self) -> np.ndarray:
+        """Smoothed share of each symbol in the training text; the last symbol stands for all words without a name."""
+        counts = np.empty(len(self.keys) + 1)
+        counts[self.symbols], counts[-1] = self.counts, self.tokens - self.counts.sum()
+        return (counts + 0.5) / (self.tokens + 0.5 * len(counts))
 
     def log_total(self) -> float:
         return float(np.log10(self.tokens + 0.5 * (self.types + 1)))
 
     def log_other_total(self) -> float:
         """The same for the words that the states do not name."""
-        named = self.symbols < SYMBOLS
-        return float(np.log10(self.tokens - self.counts[named].sum() + 0.5 * (self.types - named.sum() + 1)))
+        return float(np.log10(self.tokens - self.counts.sum() + 0.5 * (self.types - len(self.keys) + 1)))
 
 
 def build_lexicon(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, Lexicon]:
@@ -81,12 +82,11 @@ def build_lexicon(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, Lex
     counts = texts.filter("not held_out").select("text").mapInPandas(tally, "word_key long, n long")
     counts = stored(spark, counts.groupBy("word_key").agg(F.sum("n").alias("n")), "language_model")
     sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("types")).toPandas().sort_values("n", ascending=False)
-    fitting = sizes[sizes["types"].cumsum() <= LOOKED_UP]
+    fitting = sizes[sizes["types"].cumsum() <= NAMED]
     least = int(fitting["n"].min()) if len(fitting) else int(sizes["n"].max() if len(sizes) else 0) + 1
-    top = counts.filter(F.col("n") >= least).toPandas().sort_values(["n", "word_key"], ascending=[False, True])
-    symbols = np.minimum(np.arange(len(top)), SYMBOLS)
+    top = counts.filter(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "word_key"], ascending=[False, True])
     order = np.argsort(top["word_key"].to_numpy())
-    lexicon = Lexicon(top["word_key"].to_numpy()[order], top["n"].to_numpy()[order], symbols[order],
+    lexicon = Lexicon(top["word_key"].to_numpy()[order], top["n"].to_numpy()[order], order,
                       int((sizes["n"] * sizes["types"]).sum()), int(sizes["types"].sum()))
     return counts, lexicon
 
@@ -95,20 +95,19 @@ def encode(spark: SparkSession, texts: DataFrame, lexicon: Lexicon) -> DataFrame
     """Each text as HMM symbols, with the sums over the words in the lexicon and the keys of all others."""
     shared = spark.sparkContext.broadcast(lexicon)
 
-    @F.pandas_udf("symbols binary, n_tokens long, n_found long, all_sum double, other_sum double, missing array<long>")
+    @F.pandas_udf("symbols binary, n_tokens long, n_found long, all_sum double, missing array<long>")
     def coded(texts: pd.Series) -> pd.DataFrame:
-        known, other = shared.value, shared.value.n_symbols - 1
+        known = shared.value
         out = []
         for text in texts:
             keys = word_keys(text)
             at = np.minimum(np.searchsorted(known.keys, keys), max(len(known.keys) - 1, 0))
             found = known.keys[at] == keys if len(known.keys) else np.zeros(len(keys), dtype=bool)
             at = at[found]
-            logs = np.log10(known.counts[at] + 0.5)
-            symbols = np.full(len(keys), other, dtype=np.uint16)
-            symbols[found] = np.minimum(known.symbols[at], other)
-            out.append((symbols.tobytes(), len(keys), int(found.sum()), logs.sum(), logs[symbols[found] == other].sum(), keys[~found]))
-        return pd.DataFrame(out, columns=["symbols", "n_tokens", "n_found", "all_sum", "other_sum", "missing"])
+            symbols = np.full(len(keys), len(known.keys), dtype=np.uint32)
+            symbols[found] = known.symbols[at]
+            out.append((symbols.tobytes(), len(keys), int(found.sum()), np.log10(known.counts[at] + 0.5).sum(), keys[~found]))
+        return pd.DataFrame(out, columns=["symbols", "n_tokens", "n_found", "all_sum", "missing"])
 
     coded_rows = texts.withColumn("coded", coded("text")).select("doc_id", "held_out", "coded.*")
     return stored(spark, coded_rows.withColumn("row_no", F.monotonically_increasing_id()), "language_model")
@@ -127,7 +126,7 @@ class Hmm:
         """
         order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
         lengths = np.array([len(sequences[i]) for i in order])
-        flat = np.concatenate([np.zeros(0, dtype=np.uint16), *(sequences[i] for i in order)]).astype(np.int64)
+        flat = np.concatenate([np.zeros(0, dtype=np.uint32), *(sequences[i] for i in order)]).astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(lengths)])[:-1]
         emit, total = np.ascontiguousarray(self.emit.T), np.zeros(len(order))
         alpha = np.tile(self.first, (len(order), 1))
@@ -168,8 +167,13 @@ class Hmm:
 
 
 def maximised(first: np.ndarray, moves: np.ndarray, emitted: np.ndarray, shares: np.ndarray) -> Hmm:
-    """Parameters from expected counts; each state leans on the overall symbol ``shares`` with the weight of 100 tokens."""
-    emit = emitted + 100 * shares
+    """Parameters from expected counts.
+
+    How a symbol spreads over the states leans on how all text does, with the weight of ``LEAN`` more
+    occurrences, so a rare word tells little about its state. Its overall weight is its share in ``shares``.
+    """
+    states = emitted.sum(axis=1, keepdims=True) / emitted.sum()
+    emit = shares * (emitted + LEAN * states) / (emitted.sum(axis=0) + LEAN)
     return Hmm((first + 1) / (first + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
 
 
@@ -186,23 +190,29 @@ def _stretches(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _symbols(values) -> list[np.ndarray]:
-    return [np.frombuffer(v, dtype=np.uint16) for v in values]
+    return [np.frombuffer(v, dtype=np.uint32) for v in values]
+
 
+def _start_sample(rows: DataFrame) -> list[np.ndarray]:
+    """Up to ``START_STRETCHES`` stretches of symbols; each stretch of each text is as likely as any other."""
+    places = rows.select("row_no", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(STRETCH))).alias("at"))
+    drawn = places.orderBy(F.xxhash64("row_no", "at"), "row_no", "at").limit(START_STRETCHES)
+    stretch = F.substr("symbols", (4 * F.col("at") + 1).cast("int"), F.lit(4 * STRETCH))
+    return _symbols(sorted(bytes(row[0]) for row in rows.join(F.broadcast(drawn), "row_no").select(stretch).collect()))
 
-def train(spark: SparkSession, coded: DataFrame, n_symbols: int) -> Hmm:
+
+def train(spark: SparkSession, coded: DataFrame, shares: np.ndarray) -> Hmm:
     """Baum-Welch: first parameters from a bounded sample, then rounds over all training texts.
 
     In a corpus round every task adds up the expected counts of its texts, and Spark sums
-    them by symbol. Only sums reach the driver: one row for each symbol.
+    them by symbol. Only sums reach the driver: one row for each symbol. ``shares`` are those of the symbols in
+    the training text.
     """
-    rows = coded.filter("not held_out").select("symbols", "row_no")
-    sample = _symbols(row[0] for row in rows.orderBy(F.xxhash64("row_no")).limit(START_DOCS).select("symbols").collect())
-    sample = [s[: 20 * STRETCH] for s in sample]
-    uniform = np.full(n_symbols, 1 / n_symbols)
+    n_symbols = len(shares)
+    rows = coded.filter("not held_out").select("symbols", "row_no", "n_tokens")
+    sample = _start_sample(rows)
     if not sample:
-        return Hmm(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 1 / STATES), np.tile(uniform, (STATES, 1)))
-    shares = np.bincount(np.concatenate(sample), minlength=n_symbols) + 0.5
-    shares /= shares.sum()
+        return Hmm(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 1 / STATES), np.tile(shares, (STATES, 1)))
     noise = np.random.default_rng(0).gamma(1.0, size=(STATES, n_symbols))
     move = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
     model = Hmm(np.full(STATES, 1 / STATES), move, shares * noise / (shares * noise).sum(axis=1, keepdims=True))
@@ -224,12 +234,10 @@ def train(spark: SparkSession, coded: DataFrame, n_symbols: int) -> Hmm:
             yield pd.DataFrame(total[used], columns=names).assign(symbol=used)
 
         sums = rows.select("symbols").mapInPandas(expected, ", ".join(f"{n} double" for n in names) + ", symbol int")
-        found = sums.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
+        found = sums.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in names)).toArrow().to_pandas()
         total = np.zeros((n_symbols + STATES + 1, STATES))
         total[found["symbol"].to_numpy()] = found[names].to_numpy()
-        emitted = total[:n_symbols].T
-        shares = (emitted.sum(axis=0) + 0.5) / (emitted.sum() + 0.5 * n_symbols)
-        model = maximised(total[-1], total[n_symbols:-1], emitted, shares)
+        model = maximised(total[-1], total[n_symbols:-1], total[:n_symbols].T, shares)
     return model
 
 
@@ -238,7 +246,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under smoothed word counts) and ``score`` (log10
-    probability under the model). The hidden states emit frequent words by name
+    probability under the model). The hidden states emit up to ``NAMED`` words by name
     and one symbol for all others, which smoothed counts then tell apart, so the
     model is a distribution over all words. Null texts are empty: one end token.
     Repeated rows and null ids are scored like any row. Other columns are not read.
@@ -246,7 +254,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "held_out", F.col("text").cast("binary").alias("text"))
     counts, lexicon = build_lexicon(spark, texts)
     coded = encode(spark, texts, lexicon)
-    shared = spark.sparkContext.broadcast(train(spark, coded, lexicon.n_symbols))
+    shared = spark.sparkContext.broadcast(train(spark, coded, lexicon.shares()))
 
     @F.pandas_udf("double")
     def likelihood(symbols: pd.Series) -> pd.Series:
@@ -254,21 +262,15 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     rare = coded.select("row_no", F.explode("missing").alias("word_key")).join(counts, "word_key", "left")
     rare = rare.groupBy("row_no").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum"), F.count("n").alias("n_rare"))
-    other = lexicon.n_symbols - 1
-
-    @F.pandas_udf("long")
-    def unnamed(symbols: pd.Series) -> pd.Series:
-        return pd.Series([int((s == other).sum()) for s in _symbols(symbols)])
-
-    scored = coded.select("row_no", "doc_id", "held_out", "n_tokens", "n_found", "all_sum", "other_sum",
-                          likelihood("symbols").alias("hidden"), unnamed("symbols").alias("n_other")).join(rare, "row_no", "left")
+    scored = coded.select("row_no", "doc_id", "held_out", "n_tokens", "n_found", "all_sum",
+                          likelihood("symbols").alias("hidden")).join(rare, "row_no", "left")
     rare_sum = F.coalesce("rare_sum", F.lit(0.0))
     return scored.select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_found") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         (F.col("all_sum") + rare_sum - F.col("n_tokens") * lexicon.log_total()).alias("base_score"),
-        (F.col("hidden") + F.col("other_sum") + rare_sum - F.col("n_other") * lexicon.log_other_total()).alias("score"),
+        (F.col("hidden") + rare_sum - (F.col("n_tokens") - F.col("n_found")) * lexicon.log_other_total()).alias("score"),
     )
 
 

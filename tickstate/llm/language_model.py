@@ -234,7 +234,7 @@ def train(spark: SparkSession, coded: DataFrame, shares: np.ndarray) -> Hmm:
             yield pd.DataFrame(total[used], columns=names).assign(symbol=used)
 
         sums = rows.select("symbols").mapInPandas(expected, ", ".join(f"{n} double" for n in names) + ", symbol int")
-        found = sums.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in names)).toArrow().to_pandas()
+        found = stored(spark, sums.groupBy("symbol").agg(*(F.sum(n).alias(n) for n in names)), "language_model").toArrow().to_pandas()
         total = np.zeros((n_symbols + STATES + 1, STATES))
         total[found["symbol"].to_numpy()] = found[names].to_numpy()
         model = maximised(total[-1], total[n_symbols:-1], total[:n_symbols].T, shares)

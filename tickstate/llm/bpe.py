@@ -76,7 +76,7 @@ class WordBpe:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(split)
         self.path, self.split = path, split
-        self._forget()
+        self.forget()
 
     @cached_property
     def newer(self) -> tuple[frozenset[str], dict[int, str]]:
@@ -96,7 +96,8 @@ class WordBpe:
         strange = _MAYBE_NEWER.search(chunk) and not self.newer[0].isdisjoint(chunk)
         return (self.strict_pieces if strange else self.pieces).findall(chunk)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words remembered so far."""
         self.known: dict[str, int] = {}
         self.flat = np.zeros(0, dtype=np.int64)
         self.bounds = np.zeros(1, dtype=np.int64)
@@ -173,7 +174,7 @@ class WordBpe:
         seen = set().union(*chunked)
         new = seen.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self._forget()
+            self.forget()
             new = seen
         if new:
             specials = [c for c in new if c[0] == " "]
@@ -225,6 +226,9 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "text")
                 [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.concat_arrays(decoded or [pa.array([], type=pa.string())])],
                 names=["token_ids", "decoded"],
             )
+        # Spark keeps the Python process for later stages, which need the memory.
+        bpe.forget()
+        pa.default_memory_pool().release_unused()
 
     new = docs.withColumn("token_ids", coded(F.coalesce(F.col(text_col), F.lit(""))))
     return new.withColumn("decoded", F.col("token_ids.decoded")).withColumn("token_ids", F.col("token_ids.token_ids"))

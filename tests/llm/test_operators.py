@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -313,3 +314,8 @@ def test_cuts_spare_replacement_characters(spark, tmp_path):
     docs = documents(spark, [(0, f"first {shared} end"), (1, f"price 5� ã{shared[1:]}ê tail")])
     found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_text(spark, docs, str(tmp_path)).collect()}
     assert found == {0: f"first {shared} end", 1: "price 5� ãê tail"}
+
+
+def test_chat_is_formatted_few_rows_at_a_time():
+    parts = list(chat._slices(iter([pd.DataFrame({"conv_id": range(1000)}), pd.DataFrame({"conv_id": [1000]})])))
+    assert max(map(len, parts)) <= chat.SLICE and [i for p in parts for i in p["conv_id"]] == list(range(1001))

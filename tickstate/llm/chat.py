@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, BODY, END = "<|im_start|>", "<|im_body|>", "<|im_end|>"
+SLICE = 128
 _TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_body\|>(.*?)<\|im_end\|>", re.S)
 _ESCAPED = re.compile(r"\\(.)", re.S)
 
@@ -54,6 +55,13 @@ def masked_texts(formatted: str, offsets: np.ndarray, mask: np.ndarray) -> list[
     return [unescape(formatted[a:b]) for a, b in zip(starts, ends)]
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, few at a time, since tokens take many times the memory of their text."""
+    for pdf in batches:
+        for start in range(0, len(pdf), SLICE):
+            yield pdf.iloc[start:start + SLICE]
+
+
 def format_conversations(rows: DataFrame, tokenizer_file: str, learn_role: str = "assistant") -> DataFrame:
     """Render, tokenize and mask each conversation of (conv_id, turn, role, text) rows.
 
@@ -77,15 +85,15 @@ def format_conversations(rows: DataFrame, tokenizer_file: str, learn_role: str =
         tokenizer.no_padding()
         tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
         tokenizer.add_special_tokens([START, BODY, END])
-        for pdf in batches:
+        for pdf in _slices(batches):
             texts = [render(list(zip(r, t))) for r, t in zip(pdf["role"], pdf["text"])]
             out = []
             for text in texts:
                 code = tokenizer.encode(text, add_special_tokens=False)
-                offsets = np.array(code.offsets, dtype=np.int64).reshape(-1, 2)
+                offsets = np.array(code.offsets, dtype=np.int32).reshape(-1, 2)
                 spans = [(a, b) for role, _, a, b in parse(text) if role == learn_role and a < b]
                 mask = token_mask(offsets, np.array(spans, dtype=np.int64).reshape(-1, 2))
-                out.append((np.array(code.ids), offsets[:, 0], offsets[:, 1], mask))
+                out.append((np.array(code.ids, dtype=np.int32), offsets[:, 0], offsets[:, 1], mask))
             columns = list(zip(*out)) if out else [[], [], [], []]
             yield pd.DataFrame({"conv_id": pdf["conv_id"], "formatted": texts, "token_ids": columns[0],
                                 "token_starts": columns[1], "token_ends": columns[2], "loss_mask": columns[3]})
@@ -103,7 +111,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """
 
     def restored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _slices(batches):
             turns = [parse(t) for t in pdf["formatted"]]
             loss = [
                 "".join(masked_texts(t, np.column_stack([a, b]), np.asarray(m, dtype=bool)))
@@ -117,7 +125,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 "formatted_chars": [len(t) for t in pdf["formatted"]],
             })
 
-    return formatted.mapInPandas(
+    return formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss_mask").mapInPandas(
         restored, "conv_id long, n_turns long, turns_text string, loss_text string, formatted_chars long"
     )
 

@@ -295,3 +295,11 @@ def test_stream_jobs_match_sql(spark, odd, job, sql):
     from tickstate.plans import streams_sql
 
     assert_same_rows(rows_of(getattr(streams, job)(spark, odd)), duckdb_rows(getattr(streams_sql, sql), odd))
+
+
+def test_landing_does_not_sort(spark, small, monkeypatch):
+    name, held = "spark.sql.maxConcurrentOutputFileWriters", []
+    monkeypatch.setattr(streams, "run_to_end", lambda query: (held.append(int(spark.conf.get(name))), run_to_end(query)))
+    before = spark.conf.get(name)
+    assert streams.feed_raw_landing_stream(spark, small).count() == spark.read.parquet(f"{small}/feed_messages.parquet").count()
+    assert held == [16] and spark.conf.get(name) == before

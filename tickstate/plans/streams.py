@@ -81,7 +81,8 @@ def foreach_batch_write(spark: SparkSession, base: str) -> DataFrame:
 def feed_raw_landing_stream(spark: SparkSession, base: str) -> DataFrame:
     """Land the raw feed stream, exactly once, in a folder partitioned by UTC day."""
     work = new_work_dir(spark, "feed_raw_landing_stream")
-    run_to_end(feeds.start_raw_landing(feed_stream(spark, base), f"{work}/landed", f"{work}/checkpoint"))
+    with feeds.unsorted_writes(spark):
+        run_to_end(feeds.start_raw_landing(feed_stream(spark, base), f"{work}/landed", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/landed").select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "day"
     )

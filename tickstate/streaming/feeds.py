@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstate.functions import epoch_millis, utc_date
 from tickstate.operators.messages import MESSAGE_ID, decode_messages, encode_messages
-from tickstate.streaming.runner import with_trigger
+from tickstate.streaming.runner import settings, with_trigger
 
 ENVELOPE_OUT = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -20,12 +21,22 @@ def start_raw_landing(stream: DataFrame, path: str, checkpoint: str, trigger: di
 
     The file sink's commit log makes the landing exactly-once across restarts;
     read the folder with ``spark.read.parquet(path)`` to see only committed files.
+    Run it within :func:`unsorted_writes` to spare the sort by day.
     """
     landed = stream.withColumn("day", utc_date("timestamp"))
     writer = landed.writeStream.format("parquet").partitionBy("day").option("path", path)
     return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
+def unsorted_writes(spark: SparkSession, open_files: int = 16) -> AbstractContextManager[None]:
+    """Within this block partitioned writes take rows as they come: a task keeps up to ``open_files`` files open.
+
+    Otherwise a task first sorts all its rows by partition, which takes memory for all of them. Rows
+    of further partitions still are.
+    """
+    return settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)})
+
+
 def deduplicated(stream: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     """The stream with redelivered copies removed (one row per topic, partition, offset).
 

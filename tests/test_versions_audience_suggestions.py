@@ -102,3 +102,18 @@ def test_suggestions_keep_to_the_clients_own_group(spark, tmp_path, neighbours):
         ranks, stocks, scores = zip(*suggested[client]) if suggested[client] else ((), (), ())
         assert set(stocks) <= reachable and len(set(stocks)) == len(stocks) == min(5, len(reachable))
         assert list(ranks) == list(range(1, len(ranks) + 1)) and list(scores) == sorted(scores, reverse=True)
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_audience_moves_visits_and_changes_once(spark, small):
+    assert _exchanges(activity.stock_peak_audience(spark, small)) <= 4
+
+
+def test_visits_go_on_across_slices(spark):
+    times = [0, 1799, 3599, 5399, 7200, 7200, 9001]
+    rows = spark.createDataFrame([("c", "s", t) for t in times], "source_ip string, stock_code string, t long")
+    found = sessions.visits(rows.withColumn("timestamp", F.timestamp_seconds("t")))
+    assert sorted((r["begins"] // 10**6, r["ends"] // 10**6) for r in found.collect()) == [(0, 5399), (7200, 7200), (9001, 9001)]

@@ -105,18 +105,3 @@ def rank_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     ranked = inner.join(sizes, [*keys, slice_name]).withColumn("rank", F.col("_before") + F.col("_in"))
     dropped = ["_in", "_before"] + (["_slice"] if slice_name == "_slice" else [])
     return ranked.drop(*dropped)
-
-
-def with_running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, slice_col: Column) -> DataFrame:
-    """Add ``total``: the sum of ``value`` over a key's rows up to each one, in ascending ``order``.
-
-    ``order`` must be unique within a key and ``slice_col`` non-decreasing in it. Sums run inside
-    each slice and start from the sum of the slices before.
-    """
-    sliced = df.withColumn("_slice", slice_col)
-    running = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = sliced.withColumn("_in", F.sum(value).over(running))
-    sums = inner.groupBy(*keys, "_slice").agg(F.sum(value).alias("_sum"))
-    before = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    sums = sums.select(*keys, "_slice", F.coalesce(before, F.lit(0)).alias("_before"))
-    return inner.join(sums, [*keys, "_slice"]).withColumn("total", F.col("_before") + F.col("_in")).drop("_slice", "_in", "_before")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstate.operators.ordered import with_previous, with_running_total
+from tickstate.operators.ordered import with_previous
 
 MICROS = 1_000_000
 
@@ -98,25 +98,37 @@ def merge_session_sets(parts: DataFrame, key: str = "source_ip", gap_seconds: in
     ).drop("_group")
 
 
-def visits(events: DataFrame, keys: tuple[str, ...] = ("source_ip", "stock_code"), ts: str = "timestamp", gap_seconds: int = 1800,
-           slice_seconds: int = 3600) -> DataFrame:
-    """Unbroken interest of each combination of ``keys``: ``begins`` and ``ends`` in microseconds, both included."""
-    times = events.select(F.struct(*keys).alias("_key"), F.unix_micros(ts).alias("_t")).distinct()
-    spans = _start_times(times, "_key", gap_seconds, slice_seconds).groupBy("_key", "_start").agg(F.max("_t").alias("ends"))
-    return spans.select("_key.*", F.col("_start").alias("begins"), "ends")
+def visits(events: DataFrame, keys: tuple[str, ...] = ("source_ip", "stock_code"), ts: str = "timestamp", gap_seconds: int = 1800) -> DataFrame:
+    """Unbroken interest of each combination of ``keys``: ``begins`` and ``ends`` in microseconds, both included.
+
+    Events in the same slice of time as long as the gap always belong together, so they
+    are merged first and the busiest key is left with one row a slice.
+    """
+    gap = gap_seconds * MICROS
+    times = events.select(*keys, F.unix_micros(ts).alias("_t")).filter("_t is not null")
+    pieces = times.groupBy(*keys, F.floor(F.col("_t") / gap).alias("_s")).agg(F.min("_t").alias("_from"), F.max("_t").alias("_to"))
+    in_order = Window.partitionBy(*keys).orderBy("_s")
+    before = F.lag("_to").over(in_order)
+    pieces = pieces.withColumn("_new", F.when(before.isNull() | (F.col("_from") - before > gap), F.col("_from")))
+    pieces = pieces.withColumn("begins", F.max("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return pieces.groupBy(*keys, "begins").agg(F.max("_to").alias("ends"))
 
 
 def peak_overlap(spans: DataFrame, key: str, slice_seconds: int = 3600) -> DataFrame:
     """Per ``key``: how many spans there are, the most that share a moment, and the earliest such moment.
 
-    Spans count up when they begin and down right after they end. Changes at the same moment are
-    summed first, then a running total over slices of time finds the peak without comparing spans.
+    Spans count up when they begin and down right after they end. Changes are dealt by key and slice of
+    time once. Each slice is summed up by its total and its highest level, and a running
+    total over the slices then finds the peak without comparing spans.
     """
     changes = spans.select(key, F.inline(F.array(
         F.struct(F.col("begins").alias("_t"), F.lit(1).alias("_change")), F.struct((F.col("ends") + 1).alias("_t"), F.lit(-1).alias("_change")),
-    )))
-    moments = changes.groupBy(key, "_t").agg(F.sum("_change").alias("_change"), F.count_if(F.col("_change") > 0).alias("_begun"))
-    levels = with_running_total(moments, [key], "_t", "_change", F.floor(F.col("_t") / (slice_seconds * MICROS)))
-    peak = F.max(F.struct("total", -F.col("_t")))
-    found = levels.groupBy(key).agg(F.sum("_begun").alias("visits"), peak.alias("_peak"))
-    return found.select(key, "visits", F.col("_peak.total").alias("peak"), F.timestamp_micros(-F.col("_peak.col2")).alias("peak_at"))
+    ))).withColumn("_slice", F.floor(F.col("_t") / (slice_seconds * MICROS))).repartition(key, "_slice")
+    moments = changes.groupBy(key, "_slice", "_t").agg(F.sum("_change").alias("_change"), F.count_if(F.col("_change") > 0).alias("_begun"))
+    level = F.sum("_change").over(Window.partitionBy(key, "_slice").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0))
+    slices = moments.withColumn("_level", level).groupBy(key, "_slice").agg(
+        F.sum("_change").alias("_sum"), F.sum("_begun").alias("_begun"), F.max(F.struct("_level", (-F.col("_t")).alias("_back"))).alias("_top"))
+    before = F.sum("_sum").over(Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.withColumn("_peak", F.struct((F.coalesce(before, F.lit(0)) + F.col("_top._level")).alias("level"), F.col("_top._back").alias("back")))
+    found = slices.groupBy(key).agg(F.sum("_begun").alias("visits"), F.max("_peak").alias("_peak"))
+    return found.select(key, "visits", F.col("_peak.level").alias("peak"), F.timestamp_micros(-F.col("_peak.back")).alias("peak_at"))

@@ -19,6 +19,15 @@ def counted(spark: SparkSession, base: str) -> DataFrame:
     return counted_messages(feed(spark, base))
 
 
+def asked(spark: SparkSession, base: str) -> DataFrame:
+    """Client, symbol and record time of each message with a non-empty symbol and a known client.
+
+    Redelivered copies stay in, for results that they do not change; removing them would move every message.
+    """
+    sent = decode_messages(feed(spark, base), carry=("timestamp",)).select("source_ip", "stock_code", "timestamp")
+    return sent.filter((F.length("stock_code") > 0) & F.col("source_ip").isNotNull())
+
+
 def requests_per_symbol_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily demand per stock: messages and distinct clients per symbol and UTC day."""
     return activity.per_symbol_daily(counted(spark, base))
@@ -128,7 +137,7 @@ def feed_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def stock_peak_audience(spark: SparkSession, base: str) -> DataFrame:
     """How many clients follow each stock at the same moment at most, and when: what a live price push must bear."""
-    followed = sessions.visits(counted(spark, base).filter("source_ip is not null"))
+    followed = sessions.visits(asked(spark, base))
     return sessions.peak_overlap(followed, "stock_code").withColumnRenamed("peak", "peak_clients")
 
 

@@ -8,7 +8,7 @@ from conftest import assert_same_rows, duckdb_rows, rows_of
 from pyspark.sql import functions as F
 
 from tickstate.operators import intervals, sessions, versions
-from tickstate.operators.suggestions import suggest_items
+from tickstate.operators.suggestions import _best, suggest_items
 from tickstate.plans import activity, history, history_sql
 
 CASES = [
@@ -108,6 +108,14 @@ def _exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_scores_are_summed_where_the_basket_lies(spark):
+    rows = spark.createDataFrame([("c", "s")], "source_ip string, stock_code string")
+    similar = spark.createDataFrame([("s", "t", 0.5)], "item string, other string, similarity double")
+    best = _best(rows, similar, "source_ip", "stock_code", 5, small=True)
+    assert [tuple(r) for r in best.collect()] == [("c", 1, "t", 0.5)]
+    assert _exchanges(best.select("source_ip")) <= 2  # the baskets, and the items that they hold
+
+
 def test_audience_moves_visits_and_changes_once(spark, small):
     assert _exchanges(activity.stock_peak_audience(spark, small)) <= 4
 

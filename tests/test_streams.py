@@ -131,6 +131,20 @@ def test_sessions_close_while_the_stream_runs(spark, tmp_path):
     assert seen == [[], [("a", 2), ("a", 1)], [("a", 2), ("a", 1)]]
 
 
+def test_open_sessions_are_carried_over_batches_in_files(spark, tmp_path):
+    # Made-up messages of one client, two minutes in each batch: a session of five hours, a redelivered copy, and a new session.
+    day, seen = datetime(2026, 3, 2, tzinfo=timezone.utc), []
+    for batch in [[0, 30], [60, 90], [90, 120], [150, 180], [210, 240], [270, 300], [500, 501], [700, 701]]:
+        rows = [(bytearray(b"a"), bytearray(f"S{m % 60},1".encode()), "t", 0, m, day + timedelta(minutes=m), 0) for m in batch]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        stream = read_message_stream(spark, str(tmp_path / "feed"))
+        run_to_end(sessions.start_client_sessions(stream, str(tmp_path / "s"), str(tmp_path / "ck"), watermark_delay="1 hour"))
+        found = sessions.read_client_sessions(spark, str(tmp_path / "s")).orderBy("session_start").collect()
+        seen.append([((r["session_end"] - r["session_start"]).seconds // 60, r["messages"], r["symbols"]) for r in found])
+    assert seen == [[]] * 6 + [[(300, 11, 2)], [(300, 11, 2), (1, 2, 2)]]
+    assert not (tmp_path / "ck/state").exists()  # nothing is held in memory between batches
+
+
 def test_undelivered_requests_in_any_batches(spark, odd, small, tmp_path):
     for folder in (odd, small):
         assert_same_rows(rows_of(streams.undelivered_requests_stream(spark, folder)), duckdb_rows(history_sql.UNDELIVERED_REQUESTS_SQL, folder))

@@ -8,7 +8,7 @@ many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstate.operators.ordered import with_previous
@@ -98,6 +98,42 @@ def merge_session_sets(parts: DataFrame, key: str = "source_ip", gap_seconds: in
     ).drop("_group")
 
 
+def slice_of(ts: str, gap_seconds: int) -> Column:
+    """The beginning (microseconds) of the slice of time, as long as the gap, that ``ts`` lies in."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(gap_seconds * MICROS))
+
+
+def activity_slices(events: DataFrame, key: str = "source_ip", ts: str = "timestamp", item: str = "stock_code", gap_seconds: int = 1800) -> DataFrame:
+    """What each ``key`` did in each :func:`slice_of` time: first and last time (microseconds), number of events and the set of items.
+
+    Events in one slice always share a session, so the busiest key is left with one row a slice.
+    """
+    times = events.select(key, slice_of(ts, gap_seconds).alias("_slice"), F.unix_micros(ts).alias("_t"), item)
+    return times.groupBy(key, "_slice").agg(
+        F.min("_t").alias("_from"), F.max("_t").alias("_to"), F.count(F.lit(1)).alias("_n"), F.collect_set(item).alias("_items"))
+
+
+def with_session_bounds(slices: DataFrame, key: str = "source_ip", gap_seconds: int = 1800) -> DataFrame:
+    """Add the first and last time (``_begins``, ``_ends``, microseconds) of its session to each of the :func:`activity_slices`.
+
+    A slice may come in several rows.
+    """
+    in_order = Window.partitionBy(key).orderBy("_from", "_to")
+    before = F.max("_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = slices.withColumn("_new", F.when(before.isNull() | (F.col("_from") - before > gap_seconds * MICROS), F.col("_from")))
+    marked = marked.withColumn("_begins", F.max("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+    return marked.withColumn("_ends", F.max("_to").over(Window.partitionBy(key, "_begins")))
+
+
+def sessions_of_slices(slices: DataFrame, key: str = "source_ip") -> DataFrame:
+    """One row per session: start, end, number of events and of distinct items, from slices :func:`with_session_bounds`."""
+    items = slices.select(key, "_begins", "_ends", "_n", F.posexplode("_items").alias("_pos", "_item"))
+    found = items.groupBy(key, "_begins", "_ends", "_item").agg(F.sum(F.when(F.col("_pos") == 0, F.col("_n")).otherwise(0)).alias("_n"))
+    found = found.groupBy(key, "_begins", "_ends").agg(F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("symbols"))
+    return found.select(key, F.timestamp_micros("_begins").alias("session_start"), F.timestamp_micros("_ends").alias("session_end"), "messages", "symbols")
+
+
 def visits(events: DataFrame, keys: tuple[str, ...] = ("source_ip", "stock_code"), ts: str = "timestamp", gap_seconds: int = 1800) -> DataFrame:
     """Unbroken interest of each combination of ``keys``: ``begins`` and ``ends`` in microseconds, both included.
 

@@ -5,8 +5,7 @@ source ends, its watermark stops, and the last results would wait for ever. An e
 dated after all events, read from a folder beside the source. It moves the watermark past them, so they
 come out of the same query, through the same sink, once. A quiet source can be kept moving in the same way.
 
-Spark moves filters on other columns before the watermark, where they would drop the mark. A step
-that needs all rows, such as removing duplicates, must stand between the two.
+Filters on other columns would drop the mark, so they belong behind the watermark.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 def with_end_marks(stream: DataFrame, marks: str) -> DataFrame:
     """``stream`` and the rows of the folder ``marks``, which is made if it does not exist."""
     spark = stream.sparkSession
-    spark.createDataFrame([], stream.schema).write.mode("append").parquet(marks)
+    spark.createDataFrame([], stream.schema).coalesce(1).write.mode("append").parquet(marks)
     return stream.unionByName(spark.readStream.schema(stream.schema).parquet(marks))
 
 

@@ -13,7 +13,7 @@ from tickstate.operators.enrich import STATE_COLUMNS
 from tickstate.plans import activity, activity_sql, feed, feed_sql, history_sql, streams
 from tickstate.sinks.upsert import connector_sink
 from tickstate.sources.messages import ENVELOPE, read_message_stream
-from tickstate.streaming import enrich_upsert, feeds, lateness, sessions, windows
+from tickstate.streaming import deliveries, enrich_upsert, feeds, lateness, sessions, windows
 from tickstate.streaming.runner import run_to_end
 
 
@@ -145,6 +145,23 @@ def test_open_sessions_are_carried_over_batches_in_files(spark, tmp_path):
     assert not (tmp_path / "ck/state").exists()  # nothing is held in memory between batches
 
 
+def test_undelivered_requests_are_reported_as_their_time_passes(spark, tmp_path):
+    # Made-up requests (id, minute) and messages (minute of the request, record minute); the clocks are an hour apart at most.
+    day, seen = datetime(2026, 3, 2, tzinfo=timezone.utc), []
+    at = lambda minute: day + timedelta(minutes=minute)
+    for log, sent in [([(1, 0), (2, 5)], [(0, 60)]), ([(3, 100), (2, 5)], [(7, 130)]), ([(4, 300)], [(100, 161), (300, 300)]), ([(5, 600)], [(600, 600)])]:
+        rows = [(i, "a", "S", at(m), "web", None) for i, m in log]
+        spark.createDataFrame(rows, streams.REQUEST_LOG).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        rows = [(bytearray(b"a"), bytearray(f"S,{int(at(m).timestamp() * 1000)}".encode()), "t", 0, r, at(r), 0) for m, r in sent]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(str(tmp_path / "sent"))
+        requests = read_message_stream(spark, str(tmp_path / "log"), schema=streams.REQUEST_LOG)
+        run_to_end(deliveries.start_undelivered_report(requests, read_message_stream(spark, str(tmp_path / "sent")), str(tmp_path / "lost"),
+                                                       str(tmp_path / "ck"), watermark_delay="30 minutes"))
+        seen.append(sorted(r["request_id"] for r in deliveries.read_undelivered_requests(spark, str(tmp_path / "lost")).collect()))
+    assert seen == [[], [2], [2, 3], [2, 3]]
+    assert not (tmp_path / "ck/state").exists()  # nothing is held in memory between batches
+
+
 def test_undelivered_requests_in_any_batches(spark, odd, small, tmp_path):
     for folder in (odd, small):
         assert_same_rows(rows_of(streams.undelivered_requests_stream(spark, folder)), duckdb_rows(history_sql.UNDELIVERED_REQUESTS_SQL, folder))

@@ -137,7 +137,7 @@ def run_undelivered_report(spark: SparkSession, log: DataFrame, messages: DataFr
             add_end_mark(spark, stream.schema, f"{work}/end_{name}", time_column)
 
     run_and_close(lambda: deliveries.start_undelivered_report(marked["log"], marked["messages"], f"{work}/lost", f"{work}/checkpoint"), mark)
-    return spark.read.schema(REQUEST_LOG).parquet(f"{work}/lost").select(*deliveries.REPORT_COLUMNS)
+    return deliveries.read_undelivered_requests(spark, f"{work}/lost")
 
 
 def undelivered_requests_stream(spark: SparkSession, base: str) -> DataFrame:

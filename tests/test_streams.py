@@ -59,6 +59,19 @@ def test_enrich_upsert_in_batches_restart_and_replay(spark, odd, tmp_path):
     assert_same_rows(rows_of(enrich_upsert.read_enriched_state(spark, target)), expected)
 
 
+def test_a_batch_is_sorted_once_and_a_snapshot_not_at_all(spark, tmp_path):
+    from tickstate.sinks import upsert
+
+    order, read = [F.col("n").desc()], lambda at: upsert.read_state(spark, str(tmp_path / at), ["k"], order)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for i in range(2):
+        upsert.write_batch(spark.range(6).selectExpr(f"cast(id % 3 + {i} as string) k", f"id + {i} n"), str(tmp_path / "old"), i, ["k"], order)
+    assert plan(read("old")).count("Sort [") == 1
+    upsert.compact(spark, str(tmp_path / "old"), str(tmp_path / "new"), ["k"], order)
+    assert rows_of(read("new")) == rows_of(read("old")) == {("0", 3): 1, ("1", 4): 1, ("2", 5): 1, ("3", 6): 1}
+    assert "Sort [" not in plan(read("new")) and "Exchange" not in plan(read("new"))
+
+
 def test_new_checkpoint_rejected_for_used_target(spark, odd, tmp_path):
     src = split_feed(str(tmp_path / "feed"), odd, 2)
     target = streams.run_enrich_upsert(spark, src, odd, str(tmp_path / "a"), max_files_per_trigger=1)

@@ -49,18 +49,31 @@ def finished_batch_ids(spark: SparkSession, target: str) -> list[int]:
     return [i for i in batch_ids(spark, target) if fs.exists(path(f"{target}/{BATCH_COLUMN}={i}/_SUCCESS"))]
 
 
+def _newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The latest row per key of rows whose keys seldom repeat.
+
+    They are dealt by key first and sorted once. Sorting them before that as well would remove few. A hash
+    leads the sort, because long keys with the same beginning are slow to compare.
+    """
+    dealt = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+    return latest_per_key(dealt, ["_hash", *keys], order).drop("_hash")
+
+
 def write_batch(batch: DataFrame, target: str, batch_id: int, keys: Sequence[str], order: Sequence[Column]) -> None:
     """Reduce one batch to its latest row per key and write it as batch ``batch_id``."""
     if batch.isEmpty():
         return
-    latest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+    _newest_rows(batch, keys, order).write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_state(spark: SparkSession, target: str, keys: Sequence[str], order: Sequence[Column],
                columns: Sequence[str] | None = None) -> DataFrame:
-    """The current state: the latest row per key over every batch of ``target``."""
+    """The current state: the latest row per key over every batch of ``target``.
+
+    One batch alone, such as a fresh snapshot, has one row per key already and is read as it is.
+    """
     rows = spark.read.parquet(target)
-    state = latest_per_key(rows, keys, list(order) + [F.col(BATCH_COLUMN).desc()])
+    state = rows if len(batch_ids(spark, target)) == 1 else _newest_rows(rows, keys, list(order) + [F.col(BATCH_COLUMN).desc()])
     return state.select(*(columns or [c for c in rows.columns if c != BATCH_COLUMN]))
 
 
@@ -77,7 +90,7 @@ def compact(spark: SparkSession, target: str, new_target: str, keys: Sequence[st
     if batch_ids(spark, new_target):
         raise ValueError(f"{new_target} already holds batches")
     rows = spark.read.parquet(target)
-    snapshot = latest_per_key(rows, keys, list(order) + [F.col(BATCH_COLUMN).desc()]).drop(BATCH_COLUMN)
+    snapshot = _newest_rows(rows, keys, list(order) + [F.col(BATCH_COLUMN).desc()]).drop(BATCH_COLUMN)
     snapshot.write.mode("errorifexists").parquet(f"{new_target}/{BATCH_COLUMN}={ids[-1]}")
     return new_target
 
